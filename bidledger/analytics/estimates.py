@@ -61,6 +61,8 @@ def frequent_bidders(rows: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(bidder_name, {counters})").alias("sketch"),
             F.count("*").alias("row_count"),
         )
+        # A global aggregate would run even without rows, and no sketches cannot be combined.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("row_count").alias("total_rows"),

@@ -39,6 +39,7 @@ def buyer_segments(rows: DataFrame, segments: int = 8, starts: int = 3) -> DataF
     if not seen["buyers"]:
         return profiles.drop("features").withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005)
+    # Only the row solver copes with fewer distinct profiles than segments.
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, solver="row")
     models = [kmeans.setSeed(seed).fit(profiles) for seed in range(starts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")

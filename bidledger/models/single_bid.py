@@ -1,6 +1,6 @@
 """Which lots will draw only one bid, judged from what is known when the call goes out."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from bidledger.functions.money import money
 from bidledger.models import LAST_TRAINING_YEAR
 from bidledger.models.features import category, log_band, with_features
 from bidledger.operators.entities import LOT_KEY, collapse
-from bidledger.storage.workspace import materialize_measuring
+from bidledger.storage.workspace import materialize_measuring, new_folder
 
 FEATURE_WIDTH = 2**13
 KNOWN_AT_CALL = (
@@ -44,7 +44,10 @@ def predict_single_bid(rows: DataFrame, last_training_year: int = LAST_TRAINING_
 
     described = with_features(lots, _predictors(), FEATURE_WIDTH)
     training = described.where(is_earlier).withColumn("label", F.col("single_bid").cast("double"))
-    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
+    # Scoring uses the stored model, which is free of the training summary that tasks cannot be sent.
+    folder = new_folder(rows.sparkSession, "single-bid-model")
+    LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training).save(folder)
+    model = LogisticRegressionModel.load(folder)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return model.transform(described.where(~is_earlier)).select(*LOT_KEY, "single_bid", score)
 
