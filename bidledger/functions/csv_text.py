@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from bidledger.schema import AMOUNT, INT, TEXT, TIMESTAMP
 
-# Every repetition is possessive, so matching takes linear time and no stack however long a field is.
+# The patterns pass over text without quotes in one step, and need no stack however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^;]*+'
-_UP_TO_OPEN_QUOTE = rf'(?:{_FIELD};)*+"{_QUOTED_TEXT}\z'
+# After a semicolon: one quoted field, a stretch of fields without quotes, or one field with a plain quote.
+_STRETCH = rf';("{_QUOTED_TEXT}"?+[^;]*+|[^"]*(?=;|\z)|[^;]*+)'
+# A quote is left over after taking all other text, closed quoted fields and quotes that start no field.
+_HAS_OPEN_QUOTE = rf'^(?:[^"]++|(?<![^;])"{_QUOTED_TEXT}"|(?<=[^;])")*+"'
 
 # Spark's casts alone would also take padded numbers, '1d', 'Infinity' and five-digit years, and would so
 # read the values of a shifted record as if they were sound.
@@ -30,20 +32,21 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields as an array of unquoted strings, empty ones included."""
-    fields = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ";"))
+    stretches = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_STRETCH), 1)
+    fields = F.flatten(F.transform(stretches, _fields_of))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ";"))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, f'^"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, f'^"{_QUOTED_TEXT}"?', "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _fields_of(stretch: Column) -> Column:
+    inside = F.replace(F.regexp_extract(stretch, f'^"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(stretch, f'^"{_QUOTED_TEXT}"?', "")
+    return F.when(stretch.startswith('"'), F.array(F.concat(inside, after))).otherwise(F.split(stretch, ";"))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a line, given whether one was at its start."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(f"^{_UP_TO_OPEN_QUOTE}")).otherwise(starts_inside)
+    return F.when(line.contains('"'), text.rlike(_HAS_OPEN_QUOTE)).otherwise(starts_inside)
 
 
 def header_names(header: Column) -> Column:

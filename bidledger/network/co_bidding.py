@@ -111,21 +111,23 @@ def bidding_communities(rows: DataFrame) -> DataFrame:
     lots, and ``inside_share`` is the part of them from its own community. Large communities are markets; a
     small one whose ``community_inside_share`` is near 1 over many encounters is a candidate bidding ring.
     """
-    lot = F.struct(*LOT_KEY).alias("group")
-    memberships = materialize(lot_entries(rows).select(lot, F.col("bidder_id").alias("member"), "lot_size"))
-    labelled = lookup_join(memberships, find_communities(memberships.drop("lot_size")), ["member"])
+    entries = materialize(lot_entries(rows).withColumn("member", F.xxhash64("bidder_id")))
+    # The search shuffles hashes instead of long ids. At worst a collision puts two firms together.
+    memberships = entries.select(F.xxhash64(*LOT_KEY).alias("group"), "member")
+    labelled = lookup_join(entries, find_communities(memberships), ["member"])
+    faction = [*LOT_KEY, "community"]
     firms = materialize(
-        lookup_join(labelled, labelled.groupBy("group", "community").count(), ["group", "community"])
-        .groupBy("member", "community")
+        lookup_join(labelled, labelled.groupBy(*faction).count(), faction)
+        .groupBy("bidder_id", "community")
         .agg(F.sum(F.col("lot_size") - 1).alias("encounters"), F.sum(F.col("count") - 1).alias("inside"))
     )
     communities = firms.groupBy("community").agg(
-        F.min("member").alias("community_id"),
+        F.min("bidder_id").alias("community_id"),
         F.count("*").alias("community_size"),
         (F.sum("inside") / F.sum("encounters")).alias("community_inside_share"),
     )
     return lookup_join(firms, communities, ["community"]).select(
-        F.col("member").alias("bidder_id"),
+        "bidder_id",
         "community_id",
         "community_size",
         "encounters",

@@ -31,46 +31,50 @@ def similar_names(rows: DataFrame, min_length: int = 8) -> DataFrame:
     forms = names.groupBy(*form_key).agg(F.count("*").alias("spellings"))
     forms = materialize(forms.withColumn("id", F.monotonically_increasing_id()))
 
-    equal = forms.where("spellings > 1").selectExpr("id", "id AS other_id", "spellings", "0 AS distance")
-    close = _one_edit_apart(forms).withColumn("distance", F.lit(1))
+    pairs = forms.where("spellings > 1").selectExpr("id", "id AS other_id").union(_candidate_forms(forms))
+    pairs = pairs.join(forms.selectExpr("id AS other_id", "spellings"), "other_id")
     spellings = lookup_join(names, forms, form_key)
-    first = equal.unionByName(close).join(spellings.drop("spellings"), "id")
-    second = spellings.selectExpr("id AS other_id", "bidder_name AS other_name", "spellings")
+    first = pairs.join(spellings.drop("spellings"), "id")
+    second = spellings.withColumnsRenamed({name: f"other_{name}" for name in ("id", *names.columns)})
     return (
         tiled_join(first, second, ["other_id"], "spellings")
-        .where("distance = 1 OR bidder_name < other_name")
+        .withColumn("distance", F.levenshtein("form", "other_form", threshold=1))
+        .where("bidder_country = other_bidder_country")
+        .where("distance = 1 OR (distance = 0 AND bidder_name < other_bidder_name)")
         .select(
             "bidder_country",
-            F.least("bidder_name", "other_name").alias("name_a"),
-            F.greatest("bidder_name", "other_name").alias("name_b"),
+            F.least("bidder_name", "other_bidder_name").alias("name_a"),
+            F.greatest("bidder_name", "other_bidder_name").alias("name_b"),
             "distance",
         )
     )
 
 
-def _one_edit_apart(forms: DataFrame) -> DataFrame:
-    """Each two forms at distance 1, once: ``id``, ``other_id`` and the other's number of ``spellings``.
+def _candidate_forms(forms: DataFrame) -> DataFrame:
+    """The ``id`` and ``other_id`` of each two forms that are one edit apart, once.
 
     Two forms differ by a replacement if deleting the same position from both leaves the same text, and by an
-    insertion if a deletion from one leaves the other. Both are equality joins whose every match is a result,
-    so a common word like "holding" draws no candidates. A 128-bit digest stands for each text, which keeps
-    the shuffle linear in the length of a name.
+    insertion if a deletion from one leaves the other. That is an equality join in which a common word like
+    "holding" draws no candidates. A hash stands for each text, which keeps the shuffle linear in the length
+    of a name; the rare collision only adds a candidate.
     """
-
-    def digest(text: str) -> Column:
-        return F.expr(f"unhex(md5(concat({text}, ' ', bidder_country)))").alias("digest")
-
-    # Deleting any one of a run of equal letters leaves the same text; the first stands for the run.
-    starts_run = F.expr("position = 1 OR substr(form, position, 1) <> substr(form, position - 1, 1)")
-    deletions = forms.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("form")))).select(
-        "id", "spellings", "position", starts_run.alias("starts_run"), digest("overlay(form, '', position, 1)")
+    # Deleting any letter of a run of equal ones leaves the same text, so a run is one row: first to last.
+    deletions = (
+        forms.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("form"))))
+        .withColumn("letter", F.expr("substr(form, first, 1)"))
+        .where("first = 1 OR letter <> substr(form, first - 1, 1)")
+        .selectExpr(
+            "xxhash64(bidder_country, overlay(form, '', first, 1)) AS text",
+            "first",
+            "length(form) - length(trim(LEADING letter FROM substr(form, first))) AS last",
+            "id",
+        )
     )
-    first = deletions.drop("spellings")
-    replaced = first.join(deletions.withColumnRenamed("id", "other_id"), ["digest", "position"])
-    shorter = forms.select(F.col("id").alias("other_id"), "spellings", digest("form"))
-    inserted = first.where("starts_run").join(shorter, "digest")
-    pair = ["id", "other_id", "spellings"]
-    return replaced.where("id < other_id").select(*pair).union(inserted.select(*pair))
+    texts = deletions.union(forms.selectExpr("xxhash64(bidder_country, form)", "0", "0", "id"))
+    is_edit = "if(b.first = 0, a.first > 0, a.id < b.id AND a.first <= b.last AND b.first <= a.last)"
+    # Spark cannot foresee how much the explosion adds, and might otherwise broadcast it.
+    matches = texts.alias("a").join(texts.hint("merge").alias("b"), "text").where(is_edit)
+    return matches.selectExpr("a.id", "b.id AS other_id")
 
 
 def identity_clusters(rows: DataFrame) -> DataFrame:

@@ -52,18 +52,20 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salts = F.when(key_hash.isin(hot_hashes), 4 * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", every_slot(salts))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """A many-to-many inner join in which no task gets more than a tile of a large group.
 
     On both sides, the column ``size`` must hold the same estimate of how many rows ``right`` has for
-    the key. These are cut into tiles of about ``TILE_ROWS``, and each left row visits every tile.
+    the key. These are cut into tiles of about ``TILE_ROWS``, and each left row visits every tile. The join
+    is always shuffled, as a broadcast would leave a group's whole output with the task that holds it.
     """
     tiles = slots_for(F.col(size), TILE_ROWS)
     cut = right.withColumn("_tile", F.pmod(F.hash(*right.columns), tiles)).drop(size)
-    return left.withColumn("_tile", every_slot(tiles)).join(cut, [*keys, "_tile"]).drop("_tile")
+    visiting = left.withColumn("_tile", every_slot(tiles))
+    return visiting.join(cut.hint("merge"), [*keys, "_tile"]).drop("_tile")
 
 
 def slots_for(rows: Column, rows_per_slot: int) -> Column:

@@ -3,11 +3,9 @@
 Raw text is parsed exactly once. Every report reads the Parquet snapshot, and only the columns it needs.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from bidledger.concurrency import side_by_side
 from bidledger.operators.curation import curate
 from bidledger.reports.spending import PUBLISHED
 from bidledger.sinks.catalog import ensure_namespace, publish_table, read_published
@@ -26,20 +24,10 @@ def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | No
 
 
 def publish(spark: SparkSession, snapshot: str, namespace: str) -> None:
-    """Replace the six published tables from the stored snapshot alone.
-
-    The reports run side by side, so that the short last stage of one does not leave the cluster idle.
-    """
+    """Replace the six published tables from the stored snapshot alone."""
     curated = read_snapshot(spark, snapshot)
     ensure_namespace(spark, namespace)
-
-    def publish_report(name: str) -> None:
-        publish_table(PUBLISHED[name].build(curated), namespace, name)
-
-    with ThreadPoolExecutor(len(PUBLISHED)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(publish_report), name) for name in PUBLISHED]
-    for run in runs:
-        run.result()
+    side_by_side(spark, lambda name: publish_table(PUBLISHED[name].build(curated), namespace, name), PUBLISHED)
 
 
 def published_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:

@@ -1,12 +1,15 @@
 """Checks on the fields of the typed export: are they filled, consistent and in a possible order?"""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.functions.fields import FIRST_CALL, tender_year
 from bidledger.operators.joins import lookup_join
 from bidledger.operators.totals import filter_not_null
-from bidledger.schema import AMOUNT, RAW_COLUMNS, TEXT
+from bidledger.schema import AMOUNT, RAW_COLUMNS, TEXT, RawColumn
 
 # The tender-level fields that feed the curated snapshot.
 SNAPSHOT_FIELDS = (
@@ -28,33 +31,39 @@ STAGE_ORDER_RULES = {
     "completion_before_start": ("tender_estimatedcompletiondate", "tender_estimatedstartdate"),
 }
 
+COLUMNS_PER_SCAN = 46
 _IS_BLANK = {TEXT: "ltrim({}) = ''", AMOUNT: "isnan({})"}
 
 
 def column_completeness(rows: DataFrame) -> DataFrame:
     """Per country and column, the rows that are null or blank, and the share that is neither.
 
-    All columns are counted side by side in one pass, and only the per-country result is unpivoted.
+    Columns are counted side by side, and only the per-country result is unpivoted. Each column is read
+    once, in one of a few scans that are narrow enough for Spark to compile whole.
     """
+    starts = range(0, len(RAW_COLUMNS), COLUMNS_PER_SCAN)
+    scans = (_count_values(rows, RAW_COLUMNS[start : start + COLUMNS_PER_SCAN]) for start in starts)
+    total, present = F.col("total_rows"), F.col("present_rows")
+    return reduce(DataFrame.union, scans).select(
+        "tender_country",
+        "column_name",
+        total,
+        (total - present).alias("null_rows"),
+        "blank_rows",
+        ((present - F.col("blank_rows")) / total).alias("filled_share"),
+    )
 
+
+def _count_values(rows: DataFrame, columns: Sequence[RawColumn]) -> DataFrame:
     def counts_of(name: str, column_type: str) -> str:
         blank = f"count_if({_IS_BLANK[column_type].format(name)})" if column_type in _IS_BLANK else "0L"
         return f"struct('{name}' AS column_name, count({name}) AS present_rows, {blank} AS blank_rows)"
 
-    counts = ", ".join(counts_of(column.name, column.type) for column in RAW_COLUMNS)
-    total, present = F.col("total_rows"), F.col("present_rows")
+    counts = ", ".join(counts_of(column.name, column.type) for column in columns)
     return (
         rows.groupBy("tender_country")
         .agg(F.count("*").alias("total_rows"), F.expr(f"array({counts})").alias("counts"))
-        .select("tender_country", total, F.inline("counts"))
-        .select(
-            "tender_country",
-            "column_name",
-            total,
-            (total - present).alias("null_rows"),
-            "blank_rows",
-            ((present - F.col("blank_rows")) / total).alias("filled_share"),
-        )
+        .select("tender_country", "total_rows", F.inline("counts"))
     )
 
 

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidledger.concurrency import side_by_side
 from bidledger.operators.entities import BID_KEY, LOT_KEY, TENDER_KEY, collapse
 from bidledger.operators.totals import filter_not_null
 from bidledger.schema import columns_with_prefix
@@ -35,7 +36,7 @@ def split_hierarchy(rows: DataFrame, folder: str) -> dict[str, DataFrame]:
     for name, (prefix, key) in HIERARCHY.items():
         attributes = [column for column in columns_with_prefix(prefix) if column not in key]
         tables[name] = collapse(rows, key, *attributes)
-    return {name: stored(table, f"{folder}/{name}") for name, table in tables.items()}
+    return side_by_side(rows.sparkSession, lambda name: stored(tables[name], f"{folder}/{name}"), tables)
 
 
 def hierarchy_counts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

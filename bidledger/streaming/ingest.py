@@ -8,6 +8,7 @@ from bidledger.operators.curation import curate
 from bidledger.schema import AMOUNT, RAW_COLUMNS, RAW_NAMES, UPDATE_SCHEMA
 from bidledger.storage import folders
 from bidledger.streaming.feeds import start
+from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 
 COMPACT_AFTER_BATCHES = 50
@@ -38,7 +39,7 @@ def merge_updates(
         if snapshot.pending_batches() >= compact_after:
             snapshot.compact()
 
-    return start(updates.writeStream.foreachBatch(merge), f"{snapshot.root}/checkpoint", every)
+    return start(curate_stamped(updates).writeStream.foreachBatch(merge), f"{snapshot.root}/checkpoint", every)
 
 
 def append_first_copies(
@@ -53,13 +54,8 @@ def append_first_copies(
     folders.make_folder(updates.sparkSession, table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("exported_at").cast("string"), F.max("exported_at").cast("string")).first()
-        same_exports = F.col("exported_at").between(F.lit(first), F.lit(last))
-        seen = read_first_copies(batch.sparkSession, table).where(same_exports & (F.col("batch_id") < batch_id))
-        unique = batch.groupBy("exported_at", *RAW_NAMES).agg(F.min("landed_at").alias("landed_at"))
-        unique = unique.withColumn("fingerprint", _fingerprint())
-        fresh = unique.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        earlier = read_first_copies(batch.sparkSession, table).where(F.col("batch_id") < batch_id)
+        _first_copies(batch, earlier).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return start(updates.writeStream.foreachBatch(append), checkpoint, every)
 
@@ -69,6 +65,20 @@ def read_first_copies(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(_FIRST_COPIES_SCHEMA).parquet(table)
 
 
+def _first_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each distinct row of ``batch`` that ``earlier`` lacks. Copies merge before the one shuffle."""
+    bounds = batch.agg(F.min("exported_at").cast("string"), F.max("exported_at").cast("string")).first()
+    seen = earlier.where(F.col("exported_at").between(*bounds)).select("fingerprint")
+    return (
+        batch.select(_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
+        .groupBy("fingerprint")
+        .agg(F.min_by("row", "row.landed_at").alias("row"))
+        .join(seen.withColumn("seen", F.lit(True)), "fingerprint", "left")
+        .where(F.col("seen").isNull())
+        .select("row.*", "fingerprint")
+    )
+
+
 def _fingerprint() -> Column:
     """The SHA-256 digest of all that makes a row itself. Adding zero turns -0.0 into the equal 0.0."""
     content = (f"{c.name} + 0D" if c.type == AMOUNT else c.name for c in RAW_COLUMNS)

@@ -11,6 +11,7 @@ from bidledger.sources.tables import csv_lines, table_path, tender_rows
 from bidledger.storage.workspace import new_folder
 from bidledger.streaming import ingest, totals
 from bidledger.streaming.feeds import csv_feed, parquet_feed
+from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 
 
@@ -46,7 +47,7 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot after all deliveries were merged in as they landed."""
     snapshot = MergedSnapshot(spark, new_folder(spark, "snapshot"))
-    snapshot.replace(tender_rows(spark, data_dir))
+    snapshot.replace(curate_stamped(tender_rows(spark, data_dir)))
     ingest.merge_updates(_update_feed(spark, data_dir), snapshot).awaitTermination()
     return amounts_as_doubles(snapshot.read().drop("landed_at"))
 

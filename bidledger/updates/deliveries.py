@@ -8,11 +8,13 @@ never wins by arriving late.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidledger.operators.curation import curate
+from bidledger.operators.curation import CURATED_SCHEMA, curate
 from bidledger.operators.joins import sized_join
 from bidledger.operators.totals import filter_not_null
 from bidledger.schema import STAMPS, TIMESTAMP
 
+STAMPED_SCHEMA = f"{CURATED_SCHEMA}, exported_at {TIMESTAMP}, landed_at {TIMESTAMP}"
+
 
 def curate_stamped(raw: DataFrame) -> DataFrame:
     """The curated columns and both stamps, which are null for rows of the first, full export."""
@@ -48,6 +50,12 @@ def rows_of_tenders(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return sized_join(stored, tender_ids(deliveries), ["tender_id"], "left_semi")
 
 
+def with_replaced_flag(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``stored`` with the column ``replaced``: whether ``deliveries`` are about the row's tender."""
+    delivered = tender_ids(deliveries).withColumn("replaced", F.lit(True))
+    return sized_join(stored, delivered, ["tender_id"], "left").fillna(False, "replaced")
+
+
 def replace_tenders(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``stored`` with each delivered tender replaced whole, or added. Rows without a tender id stay."""
     return sized_join(stored, tender_ids(deliveries), ["tender_id"], "left_anti").unionByName(deliveries)

@@ -8,7 +8,7 @@ from bidledger.operators.joins import sized_join
 from bidledger.schema import STAMPS
 from bidledger.storage.editions import Edition, Editions
 from bidledger.updates.deliveries import (
-    curate_stamped,
+    STAMPED_SCHEMA,
     newest_deliveries,
     newest_stamps,
     replace_tenders,
@@ -22,7 +22,7 @@ class MergedSnapshot:
     Each change adds an edition, which becomes visible all at once, so a stopped merge leaves the table as
     it was and can simply be run again. ``merge`` writes the whole table. That would be too much for every
     micro-batch, so ``merge_batch`` writes only the rows that win; readers lay these over the last whole
-    edition until ``compact`` folds them in.
+    edition until ``compact`` folds them in. All rows go in and come out as ``curate_stamped`` gives them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -30,12 +30,9 @@ class MergedSnapshot:
         self._spark = spark
         self._editions = Editions(spark, root)
 
-    def exists(self) -> bool:
-        return self._editions.latest() is not None
-
     def replace(self, rows: DataFrame) -> None:
-        """Start over from the raw rows of a full export."""
-        self._commit(curate_stamped(rows), whole=True)
+        """Start over from the rows of a full export."""
+        self._commit(rows, whole=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -47,19 +44,19 @@ class MergedSnapshot:
         return compared.where(F.col("newest").isNull() | (F.col("newest") == stamps())).drop("newest")
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply raw rows that make up whole deliveries. Merging the same rows again changes nothing."""
+        """Apply rows that make up whole deliveries. Merging the same rows again changes nothing."""
         current = self.read()
-        merged = replace_tenders(current, newest_deliveries(curate_stamped(updates), current))
+        merged = replace_tenders(current, newest_deliveries(updates, current))
         self._commit(merged, whole=True, updates=updates)
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw rows, unless it was applied before.
+        """Apply one micro-batch of rows, unless it was applied before.
 
         A delivery may be spread over batches, so rows stamped like the stored delivery add to it.
         """
         if batch_id <= self._last_batch_id():
             return
-        winners = newest_deliveries(curate_stamped(updates), self._rows_of(self._live_editions()))
+        winners = newest_deliveries(updates, self._rows_of(self._live_editions()))
         self._commit(winners, whole=False, updates=updates, batch_id=batch_id)
 
     def compact(self) -> None:
@@ -71,9 +68,9 @@ class MergedSnapshot:
         return len(self._live_editions()) - 1
 
     def unidentified(self) -> DataFrame:
-        """The raw update rows that each merge set aside for having no tender id."""
+        """The update rows that each merge set aside for having no tender id."""
         merges = [edition for edition in self._editions.newest_first() if edition.note["merged"]]
-        return self._spark.read.parquet(*(f"{edition.folder}/unidentified" for edition in merges))
+        return self._rows_of(merges, "unidentified")
 
     def _commit(
         self, rows: DataFrame, whole: bool, updates: DataFrame | None = None, batch_id: int = -1
@@ -97,5 +94,6 @@ class MergedSnapshot:
                 return live
         raise FileNotFoundError(f"There is no snapshot at {self.root}")
 
-    def _rows_of(self, editions: list[Edition]) -> DataFrame:
-        return self._spark.read.parquet(*(f"{edition.folder}/rows" for edition in editions))
+    def _rows_of(self, editions: list[Edition], table: str = "rows") -> DataFrame:
+        paths = (f"{edition.folder}/{table}" for edition in editions)
+        return self._spark.read.schema(STAMPED_SCHEMA).parquet(*paths)

@@ -1,34 +1,28 @@
 """A curated snapshot in folders by country and year, of which an update rewrites only those it touches."""
 
-import posixpath
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidledger.functions.money import amounts_as_doubles
-from bidledger.operators.curation import CURATED_SCHEMA
 from bidledger.operators.entities import COUNTRY_YEAR
-from bidledger.schema import TIMESTAMP
 from bidledger.storage.workspace import materialize
-from bidledger.updates.deliveries import curate_stamped, newest_deliveries, replace_tenders, rows_of_tenders
+from bidledger.updates.deliveries import STAMPED_SCHEMA, newest_deliveries, with_replaced_flag
 
 FOLDER = ("country", "year")
-_SCHEMA = f"{CURATED_SCHEMA}, exported_at {TIMESTAMP}, landed_at {TIMESTAMP}, country string, year string"
 
 
 def write_partitioned(rows: DataFrame, path: str) -> None:
-    """Replace the snapshot at ``path`` with the raw ``rows``, curated, in ``country=../year=..`` folders."""
-    _write_folders(_with_folder(curate_stamped(rows)), path, "static")
+    """Replace the snapshot at ``path`` with stamped curated ``rows``, in ``country=../year=..`` folders."""
+    _write_folders(_with_folder(rows), path, "static")
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot's rows. Filter on ``country`` and ``year`` to read only some of the folders."""
-    return spark.read.schema(_SCHEMA).parquet(path)
+    return spark.read.schema(f"{STAMPED_SCHEMA}, country string, year string").parquet(path)
 
 
 def refresh_changed_folders(updates: DataFrame, path: str) -> DataFrame:
-    """Apply raw ``updates`` to the snapshot, and return each folder's row counts before and after.
+    """Apply stamped curated ``updates`` to the snapshot, and return each folder's rows before and after.
 
     A folder is rewritten if a delivered tender had or now has a row in it; the files of all others stay
     as they are. Folders are swapped one by one at the end of the write. Use ``MergedSnapshot`` instead
@@ -36,53 +30,44 @@ def refresh_changed_folders(updates: DataFrame, path: str) -> DataFrame:
     """
     spark = updates.sparkSession
     before = read_partitioned(spark, path)
-    deliveries = materialize(_with_folder(newest_deliveries(curate_stamped(updates), before)))
-    changed_rows = rows_of_tenders(before, deliveries).unionByName(deliveries)
-    touched = changed_rows.select(*FOLDER, *COUNTRY_YEAR).distinct().withColumn("rewritten", F.lit(True))
-    counted = before.groupBy(*FOLDER, *COUNTRY_YEAR, F.col("_metadata.file_path")).agg(
-        F.count("*").alias("rows_before")
+    deliveries = materialize(_with_folder(newest_deliveries(updates, before)))
+    old_rows = with_replaced_flag(before, deliveries).withColumn("added", F.lit(False))
+    rows = old_rows.unionByName(deliveries.withColumns({"replaced": F.lit(False), "added": F.lit(True)}))
+    replaced, added = F.col("replaced"), F.col("added")
+    ledger = materialize(
+        rows.groupBy(*FOLDER, *COUNTRY_YEAR).agg(
+            F.count_if(~added).alias("rows_before"),
+            F.bool_or(replaced | added).alias("rewritten"),
+            F.bool_and(replaced).alias("emptied"),
+        )
     )
-    ledger = materialize(counted.unionByName(touched, allowMissingColumns=True))
 
-    # There is one folder per country and year, however large the table; as literals they prune the scan.
-    names = [row[0] for row in ledger.where("rewritten").select(_folder_name()).collect()]
-    _write_folders(replace_tenders(before.where(_folder_name().isin(names)), deliveries), path, "dynamic")
-
-    # A dynamic overwrite passes over folders that get no rows, so these still hold their old files.
-    old_files = ledger.where(_folder_name().isin(names) & F.col("file_path").isNotNull())
-    after = read_partitioned(spark, path)
-    surviving = after.select("_metadata.file_path").distinct().join(old_files, "file_path", "left_semi")
-    emptied = {posixpath.dirname(unquote(row.file_path)) for row in surviving.collect()}
-    for folder in emptied:
-        deliveries.drop(*FOLDER).limit(0).write.mode("overwrite").parquet(folder)
-    return _summary(ledger, read_partitioned(spark, path) if emptied else after)
+    # There is one folder per country and year, however large the table. As literals they prune the scan.
+    folder = F.format_string("country=%s/year=%s", *FOLDER)
+    is_emptied = dict(ledger.where("rewritten").select(folder, "emptied").collect())
+    remaining = rows.where(folder.isin(list(is_emptied)) & ~replaced).drop(replaced, added)
+    _write_folders(remaining, path, "dynamic")
+    # A dynamic overwrite passes over the folders that get no rows.
+    for name in filter(is_emptied.get, is_emptied):
+        deliveries.drop(*FOLDER).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
+    return _summary(ledger, read_partitioned(spark, path))
 
 
 def _summary(ledger: DataFrame, after: DataFrame) -> DataFrame:
-    totals = after.groupBy(*COUNTRY_YEAR).agg(
-        F.count("*").alias("rows_after"), F.sum("final_price").alias("amount_after")
-    )
+    totals = after.groupBy(*FOLDER).agg(F.count("*").alias("rows"), F.sum("final_price").alias("amount_after"))
+    rows_after = F.zeroifnull("rows").alias("rows_after")
+    folders = ledger.join(totals, list(FOLDER), "left")
     return amounts_as_doubles(
-        ledger.unionByName(totals, allowMissingColumns=True)
-        .groupBy(*COUNTRY_YEAR)
-        .agg(
-            F.zeroifnull(F.sum("rows_before")).alias("rows_before"),
-            F.zeroifnull(F.sum("rows_after")).alias("rows_after"),
-            F.sum("amount_after").alias("amount_after"),
-            (F.count("rewritten") > 0).alias("rewritten"),
-        )
+        folders.select(*COUNTRY_YEAR, "rows_before", rows_after, "amount_after", "rewritten")
     )
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    """Add the folder columns. Spark alone would file an empty country together with the null one."""
-    country = F.when(F.col("tender_country") == "", "(empty)").otherwise(F.url_encode("tender_country"))
+    """Add the folder columns. Any text that is no short code, even an empty one, gets a safe name."""
+    code = F.col("tender_country")
+    country = F.when(code.rlike(r"^\w{1,8}\z"), code).otherwise(F.concat(F.lit("other-"), F.md5(code)))
     folder = {"country": country, "year": F.col("tender_year").cast("string")}
-    return rows.withColumns({name: F.coalesce(value, F.lit("(unknown)")) for name, value in folder.items()})
-
-
-def _folder_name() -> Column:
-    return F.concat_ws("/", *FOLDER)
+    return rows.withColumns({name: F.coalesce(value, F.lit("not-known")) for name, value in folder.items()})
 
 
 def _write_folders(rows: DataFrame, path: str, overwrite_mode: str) -> None:

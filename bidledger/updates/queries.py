@@ -6,6 +6,7 @@ from bidledger.functions.money import amounts_as_doubles
 from bidledger.sources.tables import tender_rows, tender_updates
 from bidledger.storage.workspace import new_folder, stored
 from bidledger.updates import history, restated_totals
+from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from bidledger.updates.partitioned_snapshot import refresh_changed_folders, write_partitioned
 
@@ -13,16 +14,16 @@ from bidledger.updates.partitioned_snapshot import refresh_changed_folders, writ
 def merge_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot after upserting the later exports, with the export each row came from."""
     snapshot = MergedSnapshot(spark, new_folder(spark, "snapshot"))
-    snapshot.replace(tender_rows(spark, data_dir))
-    snapshot.merge(tender_updates(spark, data_dir))
+    snapshot.replace(curate_stamped(tender_rows(spark, data_dir)))
+    snapshot.merge(curate_stamped(tender_updates(spark, data_dir)))
     return amounts_as_doubles(snapshot.read().drop("landed_at"))
 
 
 def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country and year folder before and after the updates, and whether it had to be rewritten."""
     snapshot = new_folder(spark, "snapshot")
-    write_partitioned(tender_rows(spark, data_dir), snapshot)
-    return refresh_changed_folders(tender_updates(spark, data_dir), snapshot)
+    write_partitioned(curate_stamped(tender_rows(spark, data_dir)), snapshot)
+    return refresh_changed_folders(curate_stamped(tender_updates(spark, data_dir)), snapshot)
 
 
 def tender_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def line_table(spark, files):
 
 def random_lines(seed, count):
     draw = random.Random(seed)
-    return ["".join(draw.choices('"";; a\\', k=draw.randint(0, 7))) for _ in range(count)]
+    return ["".join(draw.choices('"";; a\\𝒜', k=draw.randint(0, 7))) for _ in range(count)]
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from bidledger.sinks.catalog import read_published
 from bidledger.sources.tables import tender_rows
 from bidledger.streaming import duckdb_sql, ingest, totals
 from bidledger.streaming.feeds import csv_feed, parquet_feed
+from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from tests.support import ROWS, UPDATES, assert_same_rows, duckdb_result, read_table, write_csv, write_parquet
 
@@ -55,7 +56,7 @@ def test_totals_count_every_row_once(spark, odd_dir, tmp_path, namespace, follow
 
 def test_merged_deliveries_equal_the_batch_merge(spark, odd_dir, tmp_path):
     snapshot = MergedSnapshot(spark, str(tmp_path))
-    snapshot.replace(tender_rows(spark, odd_dir))
+    snapshot.replace(curate_stamped(tender_rows(spark, odd_dir)))
 
     def start_job(feed):
         return ingest.merge_updates(feed, snapshot, compact_after=3)

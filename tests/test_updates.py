@@ -1,9 +1,11 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from bidledger.storage import folders
 from bidledger.updates import restated_totals
+from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from bidledger.updates.partitioned_snapshot import read_partitioned, refresh_changed_folders, write_partitioned
 from tests.support import UPDATES, assert_same_rows, frame, year
@@ -24,6 +26,10 @@ def delivery(exported_in, landed_in, *rows):
     return [fields | stamps for fields in rows]
 
 
+def stamped(spark, rows):
+    return curate_stamped(frame(spark, rows, UPDATES))
+
+
 def bidders(table):
     return sorted(name for (name,) in table.select("bidder_name").collect())
 
@@ -31,23 +37,23 @@ def bidders(table):
 @pytest.fixture
 def snapshot(spark, tmp_path):
     snapshot = MergedSnapshot(spark, str(tmp_path))
-    snapshot.replace(frame(spark, [row("t1", "old a"), row("t1", "old b"), row(None, "no id")]))
+    snapshot.replace(stamped(spark, [row("t1", "old a"), row("t1", "old b"), row(None, "no id")]))
     return snapshot
 
 
 def test_a_merge_replaces_tenders_whole_and_can_be_repeated(spark, snapshot):
     updates = delivery(8, 8, row("t1", "new"), row("t1", "new"), row("t2", "added"), row(None, "stray"))
-    snapshot.merge(frame(spark, updates, UPDATES))
+    snapshot.merge(stamped(spark, updates))
     assert bidders(snapshot.read()) == ["added", "new", "new", "no id"]
     assert bidders(snapshot.unidentified()) == ["stray"]
 
-    snapshot.merge(frame(spark, updates, UPDATES))
+    snapshot.merge(stamped(spark, updates))
     assert bidders(snapshot.read()) == ["added", "new", "new", "no id"]
 
 
 def test_an_older_export_does_not_win_by_being_merged_later(spark, snapshot):
-    snapshot.merge(frame(spark, delivery(8, 8, row("t1", "August")), UPDATES))
-    snapshot.merge(frame(spark, delivery(7, 12, row("t1", "July")), UPDATES))
+    snapshot.merge(stamped(spark, delivery(8, 8, row("t1", "August"))))
+    snapshot.merge(stamped(spark, delivery(7, 12, row("t1", "July"))))
     assert bidders(snapshot.read()) == ["August", "no id"]
 
 
@@ -55,7 +61,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, snapshot, monkeypatch):
     def stop(*_):
         raise ConnectionError
 
-    updates = frame(spark, delivery(8, 8, row("t1", "new")), UPDATES)
+    updates = stamped(spark, delivery(8, 8, row("t1", "new")))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(folders, "write_marker", stop)
         snapshot.merge(updates)
@@ -66,7 +72,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, snapshot, monkeypatch):
 
 
 def test_a_delivery_adds_up_over_batches_and_replays_change_nothing(spark, snapshot):
-    half = frame(spark, delivery(8, 8, row("t1", "half")), UPDATES)
+    half = stamped(spark, delivery(8, 8, row("t1", "half")))
     snapshot.merge_batch(half, 0)
     snapshot.merge_batch(half, 0)
     assert (bidders(snapshot.read()), snapshot.pending_batches()) == (["half", "no id"], 1)
@@ -76,17 +82,19 @@ def test_a_delivery_adds_up_over_batches_and_replays_change_nothing(spark, snaps
     assert snapshot.pending_batches() == 0
 
     snapshot.merge_batch(half, 1)
-    snapshot.merge_batch(frame(spark, delivery(7, 12, row("t1", "stale")), UPDATES), 2)
+    snapshot.merge_batch(stamped(spark, delivery(7, 12, row("t1", "stale"))), 2)
     assert bidders(snapshot.read()) == ["half", "half", "no id"]
 
 
 def test_only_touched_folders_are_rewritten_and_an_emptied_one_keeps_no_rows(spark, tmp_path):
     start = [row("t1", "moves", "a/b %"), row("t2", "stays", "XB"), row("t3", "apart", None), row("t4", "", "")]
-    write_partitioned(frame(spark, start), str(tmp_path))
-    untouched = {path: path.stat().st_mtime_ns for path in tmp_path.glob("country=(*/*/*.parquet")}
+    write_partitioned(stamped(spark, start), str(tmp_path))
+    apart = read_partitioned(spark, str(tmp_path)).where("tender_id IN ('t3', 't4')")
+    files = [uri.removeprefix("file:") for (uri,) in apart.select("_metadata.file_path").collect()]
+    untouched = {path: path.stat().st_mtime_ns for path in map(Path, files)}
     assert len(untouched) == 2
 
-    updates = frame(spark, delivery(8, 8, row("t1", "moved", "XB", 2.0)), UPDATES)
+    updates = stamped(spark, delivery(8, 8, row("t1", "moved", "XB", 2.0)))
     summary = refresh_changed_folders(updates, str(tmp_path))
 
     assert_same_rows(
@@ -100,7 +108,7 @@ def test_only_touched_folders_are_rewritten_and_an_emptied_one_keeps_no_rows(spa
     )
     assert untouched == {path: path.stat().st_mtime_ns for path in untouched}
 
-    late = refresh_changed_folders(frame(spark, delivery(7, 12, row("t1", "stale")), UPDATES), str(tmp_path))
+    late = refresh_changed_folders(stamped(spark, delivery(7, 12, row("t1", "stale"))), str(tmp_path))
     assert late.where("rewritten").isEmpty()
     assert bidders(read_partitioned(spark, str(tmp_path))) == ["", "apart", "moved", "stays"]
 
