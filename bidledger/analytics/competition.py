@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidledger.functions.fields import FIRST_CALL, market, tender_year
+from bidledger.functions.fields import FIRST_CALL, is_winning, market, tender_year
 from bidledger.functions.money import amounts_as_doubles, final_price, money, positive, ratio
 from bidledger.operators.entities import (
     BID_KEY,
@@ -94,6 +94,23 @@ def bid_spread_screen(rows: DataFrame, min_bids: int = 3) -> DataFrame:
     )
 
 
+def lowest_bid_lost(rows: DataFrame) -> DataFrame:
+    """Lots to be awarded on price alone on which a losing bid was cheaper than every winning one."""
+    price = F.col("price")
+    on_price_alone = rows.where(F.col("lot_selectionmethod") == "LOWEST_PRICE")
+    lots = (
+        collapse(on_price_alone, BID_KEY, price=positive(money("bid_price_eur")), won=is_winning())
+        .groupBy(*LOT_KEY)
+        .agg(
+            F.count(price).alias("bids"),
+            F.min(price).alias("lowest_price"),
+            F.min(F.when(F.col("won"), price)).alias("winning_price"),
+        )
+        .withColumn("extra_cost", F.col("winning_price") - F.col("lowest_price"))
+    )
+    return amounts_as_doubles(lots.where(F.col("extra_cost") > 0))
+
+
 def repeat_purchase_runs(rows: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Runs of tenders by one buyer in one market in quick succession, a sign of contract splitting."""
     keys = ["buyer_id", "market"]

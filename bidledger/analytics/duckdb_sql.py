@@ -207,6 +207,19 @@ SELECT tender_id, lot_row_nr, count(*) AS bids, min(price) AS lowest_price,
 FROM bids GROUP BY ALL HAVING count(*) >= 3
 """
 
+LOWEST_BID_LOST = f"""
+WITH bids AS (
+    SELECT tender_id, lot_row_nr, max({_BID_PRICE}) AS price, bool_or(bid_iswinning = 'yes') AS won
+    FROM tender_rows
+    WHERE (tender_id || lot_row_nr || bid_row_nr) IS NOT NULL AND lot_selectionmethod = 'LOWEST_PRICE'
+    GROUP BY tender_id, lot_row_nr, bid_row_nr
+)
+SELECT tender_id, lot_row_nr, count(*) AS bids, min(price)::DOUBLE AS lowest_price,
+       (min(price) FILTER (won))::DOUBLE AS winning_price,
+       (min(price) FILTER (won) - min(price))::DOUBLE AS extra_cost
+FROM bids WHERE price > 0 GROUP BY ALL HAVING extra_cost > 0
+"""
+
 REPEAT_PURCHASE_RUNS = f"""
 WITH {TENDERS}, purchases AS (
     SELECT buyer_id, {MARKET} AS market, call_date, price,
@@ -227,9 +240,9 @@ WITH {TENDERS}, texts AS (
     FROM (SELECT tender_id, COLUMNS('^tender_indicator_') FROM tender_rows)
     UNPIVOT INCLUDE NULLS (score_text FOR indicator IN (COLUMNS('^tender_indicator_')))
 ), scores AS (
-    SELECT tender_id, indicator, max(TRY_CAST(score_text AS DOUBLE))
-               FILTER (score_text SIMILAR TO '[0-9]+(\.[0-9]+)?' AND TRY_CAST(score_text AS DOUBLE) <= 100) AS score
-    FROM texts GROUP BY ALL
+    SELECT tender_id, indicator,
+           max(number) FILTER (score_text SIMILAR TO '[0-9]+(\.[0-9]+)?' AND number <= 100) AS score
+    FROM (SELECT *, TRY_CAST(score_text AS DOUBLE) AS number FROM texts) GROUP BY ALL
 )
 SELECT tender_country, replace(indicator, 'tender_indicator_', '') AS indicator_name, count(*) AS tenders,
        count(score) AS scored_tenders, avg(score) AS mean_score

@@ -88,6 +88,11 @@ def bid_spread_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.bid_spread_screen(tender_rows(spark, data_dir))
 
 
+def lowest_bid_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-price lots that did not go to the lowest bid, and what that cost."""
+    return competition.lowest_bid_lost(tender_rows(spark, data_dir))
+
+
 def repeat_purchase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenders by one buyer in one market at most 30 days apart."""
     return competition.repeat_purchase_runs(tender_rows(spark, data_dir))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidledger.functions.fields import tender_year
 from bidledger.functions.money import amounts_as_doubles, final_price, ratio
 from bidledger.operators.curation import curate
 from bidledger.operators.entities import COUNTRY_YEAR, per_tender

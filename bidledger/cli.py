@@ -15,6 +15,10 @@ from bidledger.session import build_session
 from bidledger.sources.archives import read_downloads
 from bidledger.sources.countries import read_country_list
 from bidledger.sources.snapshot import read_snapshot, register_view
+from bidledger.streaming.feeds import csv_feed
+from bidledger.streaming.ingest import append_curated
+from bidledger.updates.deliveries import curate_stamped
+from bidledger.updates.merged_snapshot import MergedSnapshot
 
 SHOWN_ROWS = 50
 
@@ -25,6 +29,11 @@ _OPTIONS = {
     "snapshot": "folder of the curated Parquet snapshot",
     "namespace": "catalog namespace of the published tables",
     "run_folder": "record progress here; calling again with the same folder resumes the run",
+    "store": "folder of the snapshot that updates are merged into",
+    "updates": "Parquet table of export rows with exported_at and landed_at",
+    "export": "Parquet table of a full export, to start the store over from",
+    "checkpoint": "folder in which the stream remembers its progress",
+    "every": "keep running and look for files at this interval, such as '10 minutes'",
     "statement": "SQL over the view 'data'",
     "name": "a name from the 'list' command",
     "data_dir": "folder of the Parquet input tables",
@@ -62,6 +71,26 @@ def rebuild(
         refresh.refresh_from_csv(spark, raw_zone, snapshot, namespace)
 
 
+def merge(
+    spark: SparkSession, store: str, updates: str, export: str | None = None, namespace: str | None = None
+) -> None:
+    """Merge later exports into a stored snapshot, and publish from it if a namespace is given."""
+    snapshot = MergedSnapshot(spark, store)
+    deliveries = curate_stamped(spark.read.parquet(updates))
+    if export:
+        snapshot.replace(curate_stamped(spark.read.parquet(export)))
+    snapshot.merge(deliveries)
+    if namespace:
+        refresh.publish_reports(snapshot.read(), namespace)
+
+
+def follow(
+    spark: SparkSession, raw_zone: str, snapshot: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Append the files that have arrived in the raw zone to a snapshot, each exactly once."""
+    append_curated(csv_feed(spark, raw_zone), snapshot, checkpoint, every).awaitTermination()
+
+
 def sql(spark: SparkSession, snapshot: str, statement: str, output: str | None = None) -> None:
     """Answer an SQL statement over the snapshot."""
     register_view(read_snapshot(spark, snapshot))
@@ -77,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bidledger", description="Spark jobs for procurement exports.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
-    for job in (monthly, land, transform, publish, rebuild, sql, query):
+    for job in (monthly, land, transform, publish, rebuild, merge, follow, sql, query):
         _add_options(commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__), job)
     options = vars(parser.parse_args(argv))
 

@@ -2,7 +2,7 @@
 
 
 def money(column: str) -> str:
-    """Going through text rounds an amount's shortest decimal form rather than its binary value."""
+    """Cents, by way of text so that the shortest decimal form counts rather than the binary value."""
     return f"TRY_CAST(CAST({column} AS VARCHAR) AS DECIMAL(18, 2))"
 
 

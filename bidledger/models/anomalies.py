@@ -73,4 +73,5 @@ def _aspects() -> dict[str, tuple[Column, Column]]:
 
 def _band(value: Column, base: float) -> Column:
     """Logarithmic bands, and one each for zero and for negative values."""
-    return F.when(value < 0, "negative").when(value == 0, "zero").otherwise(log_band(value, base).cast("string"))
+    magnitude = log_band(value, base).cast("string")
+    return F.when(value < 0, "negative").when(value == 0, "zero").otherwise(magnitude)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from bidledger.functions.money import positive
 
 
+def dated_up_to(year: int) -> Column:
+    """Whether the calendar ``tender_year`` is known and no later than ``year``; never null."""
+    return (F.col("tender_year") <= year).eqNullSafe(True)
+
+
 def log_band(value: Column, base: float) -> Column:
     """Which power of ``base`` a positive value falls under; null for any other value."""
     return F.floor(F.log(base, positive(value)))

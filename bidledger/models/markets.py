@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidledger.functions.fields import market, tender_year
 from bidledger.models import LAST_TRAINING_YEAR
+from bidledger.models.features import dated_up_to
 from bidledger.operators.entities import per_tender
 from bidledger.operators.totals import filter_not_null
 from bidledger.storage.workspace import materialize_measuring
@@ -17,11 +18,12 @@ WORD_SLOTS = 2**16
 def classify_market_from_title(rows: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """A ``predicted_market`` for every titled tender that was not learnt from, beside its real market.
 
-    Naive Bayes over the distinct words of the whole title. Words are hashed and there are at most a hundred
-    markets, so training is one pass and the model's size does not depend on the data.
+    Complement naive Bayes (Rennie et al., 2003), which does not favour the large markets, over the distinct
+    words of the whole title. Words are hashed and there are at most a hundred markets, so training is one
+    pass and the model's size does not depend on the data.
     """
     tenders = per_tender(rows, "tender_title", "tender_maincpv", tender_year=tender_year())
-    is_training = (F.col("market").isNotNull() & (F.col("tender_year") <= last_training_year)).eqNullSafe(True)
+    is_training = F.col("market").isNotNull() & dated_up_to(last_training_year)
     tenders, seen = materialize_measuring(
         filter_not_null(tenders, "tender_title").withColumn("market", market()),
         markets=F.sort_array(F.collect_set(F.when(is_training, F.col("market")))),
@@ -34,8 +36,8 @@ def classify_market_from_title(rows: DataFrame, last_training_year: int = LAST_T
     remaining = described.where(~is_training)
     if len(seen["markets"]) > 1:
         label = (F.array_position(markets, F.col("market")) - 1).cast("double")
-        model = NaiveBayes(smoothing=0.05).fit(described.where(is_training).withColumn("label", label))
-        predicted = model.transform(remaining)
+        training = described.where(is_training).withColumn("label", label)
+        predicted = NaiveBayes(modelType="complement").fit(training).transform(remaining)
     else:
         predicted = remaining.withColumn("prediction", F.lit(0))
     predicted_market = F.get(markets, F.col("prediction").cast("int")).alias("predicted_market")

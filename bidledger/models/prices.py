@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bidledger.functions.fields import market, tender_year
 from bidledger.functions.money import final_price, money, positive
 from bidledger.models import LAST_TRAINING_YEAR
-from bidledger.models.features import category, with_features
+from bidledger.models.features import category, dated_up_to, with_features
 from bidledger.operators.entities import LOT_KEY, collapse, per_tender
 from bidledger.storage.workspace import materialize_measuring
 
@@ -26,7 +26,7 @@ def estimate_missing_prices(rows: DataFrame, last_training_year: int = LAST_TRAI
     that one-cent prices and hundredfold slips do not bend it. Each fit is a single pass.
     """
     log_price = F.col("label")
-    is_training = (log_price.isNotNull() & (F.col("tender_year") <= last_training_year)).eqNullSafe(True)
+    is_training = log_price.isNotNull() & dated_up_to(last_training_year)
     trained_on = F.when(is_training, log_price)
     tenders, seen = materialize_measuring(_tenders(rows), low=F.min(trained_on), high=F.max(trained_on))
     described = with_features(tenders, _predictors(), FEATURE_WIDTH)

@@ -31,8 +31,15 @@ def predict_single_bid(rows: DataFrame, last_training_year: int = LAST_TRAINING_
     A logistic regression gives the score. If the earlier years show only one outcome or none, every lot
     gets their smoothed rate.
     """
-    estimates = {"estimate": money("tender_estimatedprice_eur"), "lot_estimate": money("lot_estimatedprice_eur")}
-    lots = collapse(rows, LOT_KEY, *KNOWN_AT_CALL, "lot_bidscount", tender_year=tender_year(), **estimates)
+    lots = collapse(
+        rows,
+        LOT_KEY,
+        *KNOWN_AT_CALL,
+        "lot_bidscount",
+        tender_year=tender_year(),
+        estimate=money("tender_estimatedprice_eur"),
+        lot_estimate=money("lot_estimatedprice_eur"),
+    )
     lots = lots.where(F.col("lot_bidscount") >= 1).withColumn("single_bid", F.col("lot_bidscount") == 1)
     is_earlier = F.col("tender_year") <= last_training_year
     lots, seen = materialize_measuring(

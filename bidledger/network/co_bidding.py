@@ -63,8 +63,9 @@ def _count_meetings(meetings: DataFrame) -> DataFrame:
 
 
 def _last_crowded_tenders(entries: DataFrame, crowded: int) -> DataFrame:
-    """Per bidder in any crowded tender, the ``last`` of these: its place in the order and the bidder's lots."""
-    tenders = entries.where(F.col("lot_size") > crowded).groupBy("tender_id").agg(F.max("lot_size").alias("size"))
+    """Per bidder in any crowded tender, the ``last`` of these, with its size and the bidder's lots."""
+    crowded_lots = entries.where(F.col("lot_size") > crowded)
+    tenders = crowded_lots.groupBy("tender_id").agg(F.max("lot_size").alias("size"))
     return (
         lookup_join(entries, tenders, ["tender_id"])
         .groupBy("bidder_id", "tender_id", "size")

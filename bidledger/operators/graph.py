@@ -78,11 +78,11 @@ def pagerank(
     with scratch_folder(edges.sparkSession) as scratch:
         links = both_ways(materialize(edges, scratch))
         nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-        numbers = {"id": F.monotonically_increasing_id(), "shards": slots_for(F.col("degree"), edges_per_shard)}
-        nodes, measured = materialize_measuring(
-            nodes.withColumns(numbers), scratch, nodes=F.count("*"), hubs=F.count_if(F.col("shards") > 1)
-        )
-        even_share = 1 / max(measured["nodes"], 1)
+        shards = slots_for(F.col("degree"), edges_per_shard)
+        nodes = nodes.withColumns({"id": F.monotonically_increasing_id(), "shards": shards})
+        hubs = F.count_if(shards > 1)
+        nodes, measured = materialize_measuring(nodes, scratch, size=F.count("*"), hubs=hubs)
+        even_share = 1 / max(measured["size"], 1)
         # Without hubs the scores already lie where they are needed, which saves every other shuffle.
         key = ["id", "shard"] if measured["hubs"] else ["id"]
 

@@ -25,9 +25,17 @@ def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | No
 
 def publish(spark: SparkSession, snapshot: str, namespace: str) -> None:
     """Replace the six published tables from the stored snapshot alone."""
-    curated = read_snapshot(spark, snapshot)
-    ensure_namespace(spark, namespace)
-    side_by_side(spark, lambda name: publish_table(PUBLISHED[name].build(curated), namespace, name), PUBLISHED)
+    publish_reports(read_snapshot(spark, snapshot), namespace)
+
+
+def publish_reports(curated: DataFrame, namespace: str) -> None:
+    """Replace the six published tables from any stored table with the curated columns."""
+
+    def publish_report(name: str) -> None:
+        publish_table(PUBLISHED[name].build(curated), namespace, name)
+
+    ensure_namespace(curated.sparkSession, namespace)
+    side_by_side(curated.sparkSession, publish_report, PUBLISHED)
 
 
 def published_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:

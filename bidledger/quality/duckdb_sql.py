@@ -42,6 +42,36 @@ SELECT file_path, line_no,
 FROM diagnosed WHERE field_count <> 138 OR bad_column IS NOT NULL
 """
 
+DUPLICATE_EXPORT_FILES = """
+WITH files AS (
+    SELECT file_path, list((line_no, line_text) ORDER BY line_no) AS content FROM csv_lines
+    WHERE file_path SIMILAR TO 'country_data/([^/]+/)?[^/]+' AND line_no > 1 AND trim(line_text, ' ') <> ''
+    GROUP BY file_path
+)
+SELECT file_path,
+       first(file_path) OVER (PARTITION BY content ORDER BY length(file_path), file_path) AS original,
+       len(content) AS records
+FROM files QUALIFY file_path <> original
+"""
+
+EXPORT_COVERAGE_GAPS = """
+WITH counts AS (
+    SELECT tender_country, tender_year, count(*) AS found
+    FROM (
+        SELECT max(tender_country) AS tender_country, year(max(tender_year)) AS tender_year
+        FROM tender_rows WHERE tender_id IS NOT NULL GROUP BY tender_id
+    )
+    WHERE tender_country IS NOT NULL AND tender_year IS NOT NULL GROUP BY ALL
+), expected AS (
+    SELECT tender_country, unnest(generate_series(min(tender_year), max(tender_year))) AS tender_year,
+           median(found) AS usual_tenders
+    FROM counts GROUP BY tender_country
+)
+SELECT tender_country, tender_year::INT AS tender_year, coalesce(found, 0) AS tenders, usual_tenders
+FROM expected LEFT JOIN counts USING (tender_country, tender_year)
+WHERE tenders < usual_tenders / 2
+"""
+
 _BLANK = {TEXT: "trim({}, ' ') = ''", AMOUNT: "isnan({})"}
 _CELLS = ", ".join(
     f"struct_pack(column_name := '{column.name}', is_null := {column.name} IS NULL, "

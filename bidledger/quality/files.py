@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.functions.csv_text import header_names
+from bidledger.functions.paths import is_export_file
+from bidledger.operators.joins import lookup_join
 from bidledger.schema import RAW_COLUMNS, RAW_NAMES, TEXT
 from bidledger.sources.line_tables import ORIGIN, bind_fields, expected_names, is_record_line, split_lines
 
@@ -40,6 +42,28 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Export files whose records repeat another file's line for line, and so count twice in every total.
+
+    Of equal files, the one with the shortest path is taken for the ``original``. A file's fingerprint is
+    combined from the hashes of its numbered lines in any order, so no task has to see a whole file.
+    """
+    fingerprint = ["records", "text_bytes", "line_hashes"]
+    files = (
+        lines.where(is_export_file(F.col("file_path")) & is_record_line())
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.octet_length("line_text")).alias("text_bytes"),
+            F.bit_xor(F.xxhash64("line_no", "line_text")).alias("line_hashes"),
+        )
+    )
+    shortest = F.min(F.struct(F.length("file_path"), "file_path"))["file_path"]
+    originals = files.groupBy(*fingerprint).agg(shortest.alias("original"))
+    copies = lookup_join(files, originals, fingerprint).where(F.col("file_path") != F.col("original"))
+    return copies.select("file_path", "original", "records")
+
+
 def diagnose_records(lines: DataFrame) -> DataFrame:
     """Every record, typed, with its ``field_count`` and, if it is bad, a ``reason`` and ``bad_column``."""
     failures = " ".join(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidledger.quality import fields, files, normalize, prices
+from bidledger.quality import coverage, fields, files, normalize, prices
 from bidledger.schema import ROW_POSITION
 from bidledger.sources.archives import Archives
 from bidledger.sources.tables import country_archives, country_list, csv_lines, tender_rows
@@ -25,6 +25,16 @@ def csv_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.quarantined.drop("line_text")
 
 
+def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in the raw zone that are copies of another, whose records the reports count twice."""
+    return files.duplicate_files(csv_lines(spark, data_dir))
+
+
+def export_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years for which a country has no tenders, or under half of its usual number."""
+    return coverage.coverage_gaps(tender_rows(spark, data_dir))
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each country fills each column."""
     return fields.column_completeness(tender_rows(spark, data_dir))

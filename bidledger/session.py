@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Mistyped dates such as the year 201 must survive a trip through Parquet unchanged.
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Streams keep a total per supplier, which belongs on disk rather than in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the call site of every column expression dominates planning on 138-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

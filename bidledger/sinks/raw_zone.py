@@ -31,7 +31,7 @@ def write_line_files(lines: DataFrame, raw_zone: str, part_lines: int = PART_LIN
         texts = ordered["line_text"].to_numpy().tolist()
         header = texts.pop(0) if ordered["line_no"][0].as_py() == 1 else ""
         # Spark's reader passes over blank lines and would take the first record for the header.
-        texts.insert(0, header if header.strip("﻿ \t") else HEADER_LINE)
+        texts.insert(0, header if header.strip("\ufeff \t") else HEADER_LINE)
         filesystem, root = open_filesystem(uri)
         with new_file(filesystem, f"{root}/{path}") as target:
             target.write("\n".join([*texts, ""]).encode())

@@ -56,7 +56,7 @@ class Archives:
     """The downloads of one run, tested once against the country list. A bad one never stops the run."""
 
     def __init__(self, countries: DataFrame, downloads: DataFrame):
-        self._expected = expected_archives(countries).select("country", "archive_name").distinct()
+        self._expected = expected_archives(countries).select("country", "archive_name")
         # There are only so many two-letter codes, and as literals they filter the scan itself.
         listed = F.col("archive_name").isin([row.archive_name for row in self._expected.collect()])
         country = F.regexp_extract("archive_name", "(?s)" + ARCHIVE_NAME % "(.*)", 1)
@@ -97,11 +97,11 @@ class Archives:
 
     def report_skipped(self, path: str) -> DataFrame:
         """Store and log what the run leaves out: each unusable download, and countries left with none."""
-        audit = self.audit().select("country", "archive_id", "archive_name", "status")
-        usable = F.col("status") == "ok"
-        countries = self._expected.join(audit.where(usable).select("country").distinct(), "country", "anti")
-        without_archive = countries.withColumn("status", F.lit("no usable archive"))
-        skipped = stored(audit.where(~usable).unionByName(without_archive, allowMissingColumns=True), path)
+        unusable = self.audit().where(F.col("status") != "ok").drop("members", "unpacked_bytes")
+        supplied = self._verdicts("country").where("intact").select("country").distinct()
+        countries = self._expected.join(supplied, "country", "left_anti")
+        countries = countries.withColumn("status", F.lit("no usable archive"))
+        skipped = stored(unusable.unionByName(countries, allowMissingColumns=True), path)
 
         codes = F.array_join(F.sort_array(F.collect_set("country")), " ")
         for status, count, listed in sorted(skipped.groupBy("status").agg(F.count("*"), codes).collect()):
@@ -139,8 +139,9 @@ class Archives:
         landed = self._unpack(members, lambda pieces: zip_tasks.write_members(pieces, uri), zip_tasks.LANDED)
         return stored(landed, listing)
 
-    def _verdicts(self) -> DataFrame:
-        return self._checked.groupBy("archive_id").agg(
+    def _verdicts(self, *keep: str) -> DataFrame:
+        """The findings for all pieces of each tested archive."""
+        return self._checked.groupBy("archive_id", *keep).agg(
             F.bool_and("intact").alias("intact"),
             F.sum(F.array_size("entries")).alias("members"),
             F.sum("unpacked_bytes").alias("unpacked_bytes"),

@@ -8,7 +8,8 @@ _PARSERS = {
     TEXT: "nullif(FIELD, '')",
     INT: "CASE WHEN FIELD SIMILAR TO '[+-]?[0-9]+' THEN TRY_CAST(FIELD AS INT) END",
     AMOUNT: r"""
-        CASE WHEN FIELD SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN' THEN TRY_CAST(FIELD AS DOUBLE) END""",
+        CASE WHEN FIELD SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN'
+             THEN TRY_CAST(FIELD AS DOUBLE) END""",
     TIMESTAMP: r"""
         CASE WHEN FIELD LIKE '0000%' THEN NULL
              WHEN FIELD SIMILAR TO '\d{4}' THEN TRY_CAST(FIELD || '-01-01' AS TIMESTAMP)

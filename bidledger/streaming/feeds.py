@@ -1,26 +1,28 @@
 """File streams of the export, and how streaming jobs are started."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidledger.schema import COUNTRY_DATA
 from bidledger.sources.raw_zone import CSV_OPTIONS, TEXT_SCHEMA, with_types
 
-BATCH_BYTES = 64 * 1024**3
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
-def csv_feed(spark: SparkSession, raw_zone: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def csv_feed(spark: SparkSession, raw_zone: str, batch_bytes: int | None = None) -> DataFrame:
     """The typed records of files as they appear in the country folders. A file must appear whole."""
-    reader = spark.readStream.schema(TEXT_SCHEMA).options(**CSV_OPTIONS, **_arrival_options(batch_bytes))
-    return with_types(reader.csv(f"{raw_zone}/{COUNTRY_DATA}/*"))
+    reader = spark.readStream.schema(TEXT_SCHEMA).options(**_arrival_options(spark, batch_bytes))
+    return with_types(reader.options(**CSV_OPTIONS).csv(f"{raw_zone}/{COUNTRY_DATA}/*"))
 
 
-def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of Parquet files as they appear in the folder ``path``, or those of the one file ``path``."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(**_arrival_options(batch_bytes))
+    parent, name = posixpath.split(path.rstrip("/"))
+    reader = spark.readStream.schema(schema).options(**_arrival_options(spark, batch_bytes))
     # A file stream insists on a folder, unless it is given a pattern.
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(posixpath.join(parent, "{" + name + "}"))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -29,6 +31,8 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _arrival_options(batch_bytes: int) -> dict:
+def _arrival_options(spark: SparkSession, batch_bytes: int | None) -> dict:
+    """Bound each batch, by default to a few file splits per core, so that a backlog is taken in steps."""
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default a file is ignored if it was last modified a week before the newest one.
     return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}

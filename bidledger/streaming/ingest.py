@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidledger.operators.curation import curate
-from bidledger.schema import AMOUNT, RAW_COLUMNS, RAW_NAMES, UPDATE_SCHEMA
+from bidledger.schema import AMOUNT, RAW_COLUMNS, UPDATE_SCHEMA
 from bidledger.storage import folders
 from bidledger.streaming.feeds import start
 from bidledger.updates.deliveries import curate_stamped
@@ -15,7 +15,9 @@ COMPACT_AFTER_BATCHES = 50
 _FIRST_COPIES_SCHEMA = f"{UPDATE_SCHEMA}, fingerprint binary, batch_id bigint"
 
 
-def append_curated(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def append_curated(
+    records: DataFrame, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append a stream of raw records to the curated Parquet ``table``.
 
     The file sink logs the files of each finished batch, and readers of the table see only those.
@@ -39,7 +41,8 @@ def merge_updates(
         if snapshot.pending_batches() >= compact_after:
             snapshot.compact()
 
-    return start(curate_stamped(updates).writeStream.foreachBatch(merge), f"{snapshot.root}/checkpoint", every)
+    writer = curate_stamped(updates).writeStream.foreachBatch(merge)
+    return start(writer, f"{snapshot.root}/checkpoint", every)
 
 
 def append_first_copies(

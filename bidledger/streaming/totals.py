@@ -24,7 +24,8 @@ def follow_values_by_country(
     rows: DataFrame, namespace: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``values_by_country`` current with a stream of raw rows."""
-    return _publish_each_batch(values_by_country(curate(rows)), namespace, "values_by_country", checkpoint, every)
+    totals = values_by_country(curate(rows))
+    return _publish_each_batch(totals, namespace, "values_by_country", checkpoint, every)
 
 
 def follow_largest_suppliers(

@@ -36,7 +36,9 @@ def newest_stamps(rows: DataFrame) -> DataFrame:
 def newest_deliveries(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The rows of each tender's newest delivery, unless ``stored`` already holds a newer one."""
     key = ["tender_id", *STAMPS]
-    known = updates if stored is None else updates.select(*key).union(stored.select(*key))
+    known = updates.select(*key)
+    if stored is not None:
+        known = known.union(rows_of_tenders(filter_not_null(stored, *key).select(*key), updates))
     return sized_join(updates, newest_stamps(known).select("tender_id", "newest.*"), key, "left_semi")
 
 

@@ -54,7 +54,9 @@ def refresh_changed_folders(updates: DataFrame, path: str) -> DataFrame:
 
 
 def _summary(ledger: DataFrame, after: DataFrame) -> DataFrame:
-    totals = after.groupBy(*FOLDER).agg(F.count("*").alias("rows"), F.sum("final_price").alias("amount_after"))
+    totals = after.groupBy(*FOLDER).agg(
+        F.count("*").alias("rows"), F.sum("final_price").alias("amount_after")
+    )
     rows_after = F.zeroifnull("rows").alias("rows_after")
     folders = ledger.join(totals, list(FOLDER), "left")
     return amounts_as_doubles(

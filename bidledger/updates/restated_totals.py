@@ -39,7 +39,7 @@ def monthly_changes(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         swaps.join(contributions, ["tender_id", "delivery"])
         .groupBy("export_month", *COUNTRY_YEAR)
-        .agg(*(F.sum(F.col("sign").cast("byte") * F.col(name)).alias(name) for name in MEASURES))
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in MEASURES))
     )
 
 

@@ -15,7 +15,7 @@ from tests.support import download, year, zip_of
 
 NAMES = [
     *("Alfa Works", "alfa works.", "Alfa Worcs", "Alfa Work", "Alfaa Works", "lfa Works 1", "Alfa Works 1"),
-    *("Бета Строй", "БЕТА-СТРОЙ", "Бета Строи", "Café Supplies", "Café Supplies", "𝒜lfa Works"),
+    *("Бета Строй", "БЕТА-СТРОЙ", "Бета Строи", "Café Supplies", "Cafe\u0301 Supplies", "𝒜lfa Works"),
     *("", " ", "-", "n/a", "f3", 'Q "quoted"; Ltd', "Ａ wide"),
     *(f"Firm {letter * 3} {letter}" for letter in "abcdefghijklmnopqrstuvwxyz"),
 ]
@@ -39,6 +39,7 @@ POOLS = {
     "buyer_mainactivities": ["HEALTH", "HEALTH,WATER", "WATER, HEALTH,", "health", " , ", "", "\tWATER"],
     "buyer_row_nr": ["1", "2"],
     "lot_row_nr": ["1", "2", "10"],
+    "lot_selectionmethod": ["LOWEST_PRICE", "LOWEST_PRICE", "BEST_VALUE"],
     "bid_row_nr": ["1", "2", "3", "4"],
     "bidder_row_nr": ["1", "2"],
     "bid_iswinning": ["yes", "yes", "no", "YES"],
@@ -46,6 +47,7 @@ POOLS = {
     "buyer_country": ["XA", "XB", "xa"],
     "bidder_name": NAMES,
 }
+LISTED_CODES = ["XA", "xa", "XB", "XC", "NA", " Q,"]
 SCORES = ["0", "100", "100.0", "100.01", "033.5", "9", "87.5", "1e1", " 50", "50\n", "5.", "-1", "n/a", "٥"]
 BAD_FIELDS = ["3.0", "1,5", " 7", "1d", "Infinity", "2147483648", "12345", "2015-02-30", "31.12.2015", "+4"]
 
@@ -58,7 +60,7 @@ def write(folder, empty=False):
         "tender_updates": (_tender_updates(draw), support.UPDATES),
         "csv_lines": (_csv_lines(draw), support.LINES),
         "country_archives": (_downloads(draw), support.DOWNLOADS),
-        "country_list": ([{"iso2": code} for code in ("XA", "xa", "XB", "XC", "NA", " Q,")], support.COUNTRIES),
+        "country_list": ([{"iso2": code} for code in LISTED_CODES], support.COUNTRIES),
     }
     unchanged = {"exported_at": year(2022), "landed_at": year(2022)}
     tables["tender_updates"][0].extend(
@@ -126,7 +128,7 @@ def _csv_lines(draw):
     names = HEADER_LINE.split(";")
     headers = {
         "country_data/xa/plain.csv": HEADER_LINE,
-        "country_data/xa/marked.csv": "﻿" + HEADER_LINE.upper(),
+        "country_data/xa/marked.csv": "\ufeff" + HEADER_LINE.upper(),
         "country_data/xa/old/stale.csv": HEADER_LINE,
         "country_data/xb/column missing + 100%.csv": ";".join(names[1:]),
         "country_data/xb/_column-added.csv.gz": ";".join(["extra", "extra", *names, "tender_id"]),
@@ -137,6 +139,7 @@ def _csv_lines(draw):
         "elsewhere/xa/ignored.csv": HEADER_LINE,
     }
     files = {path: [header, *_body(draw)] for path, header in headers.items()}
+    files["country_data/xa/plain-copy.csv"] = ["other header", *files["country_data/xa/plain.csv"][1:]]
     files["country_data/xd/header-only.csv"] = [HEADER_LINE]
     files["country_data/xd/unclosed.csv"] = [HEADER_LINE, '1;c1;XD;"never closed', "", "2;c2;XD"]
     return [line for line in support.line_records(files) if line["line_text"] is not None]

@@ -61,10 +61,11 @@ def test_extracted_records_agree_with_python(spark, data_dir):
     expected = brute_force.archive_records(*stored_inputs(data_dir))
     origin = ("country", "member", "archive_id")
     shown = ("tender_id", "tender_country", "year", "buyer_name", "bidder_name", "final_price")
-    records = Archives(tables.country_list(spark, data_dir), tables.country_archives(spark, data_dir)).records()
+    inputs = tables.country_list(spark, data_dir), tables.country_archives(spark, data_dir)
+    records, extract = Archives(*inputs).records(), archive_extract(spark, data_dir)
 
     assert_same_rows(records, [map(record.get, (*origin, *RAW_NAMES)) for record in expected])
-    assert_same_rows(archive_extract(spark, data_dir), [map(record.get, origin + shown) for record in expected])
+    assert_same_rows(extract, [map(record.get, origin + shown) for record in expected])
 
 
 def test_landing_lists_the_winning_members(spark, data_dir):

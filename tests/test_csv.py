@@ -112,7 +112,7 @@ def test_records_are_assembled_alike_wherever_blocks_end(spark, block_lines):
 
     records = assemble_records(lines, block_lines).select("file_path", split_fields(F.col("record_text")))
 
-    expected = [(path, fields) for path, body in files.items() for fields in brute_force.multiline_records(body)]
+    expected = [(path, fields) for path in files for fields in brute_force.multiline_records(files[path])]
     assert_same_rows(records, expected)
 
 

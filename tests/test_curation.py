@@ -15,9 +15,9 @@ def curated_values(spark, raw_column, values, curated_column):
     return [row[curated_column] for row in rows]
 
 
-@pytest.mark.parametrize("table, schema", [("tender_rows", RAW_SCHEMA), ("tender_updates", UPDATE_SCHEMA)], ids=len)
-def test_declared_schema_is_that_of_the_stored_table(spark, sample_dir, table, schema):
-    assert spark.read.parquet(f"{sample_dir}/{table}.parquet").schema == StructType.fromDDL(schema)
+def test_declared_schemas_are_those_of_the_stored_tables(spark, sample_dir):
+    for table, schema in {"tender_rows": RAW_SCHEMA, "tender_updates": UPDATE_SCHEMA}.items():
+        assert spark.read.parquet(f"{sample_dir}/{table}.parquet").schema == StructType.fromDDL(schema)
 
 
 def test_curation_gives_the_declared_columns(spark):

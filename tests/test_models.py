@@ -25,7 +25,9 @@ SELECT tender_id, lot_row_nr, max(lot_bidscount) = 1 FROM tender_rows
 WHERE (tender_id || lot_row_nr) IS NOT NULL
 GROUP BY tender_id, lot_row_nr HAVING year(max(tender_year)) > 2018 AND max(lot_bidscount) >= 1
 """
-TRAINING_MEDIAN = f"WITH {TENDERS} SELECT median(price::DOUBLE) FROM tenders WHERE price > 0 AND tender_year <= 2018"
+TRAINING_MEDIAN = f"""
+WITH {TENDERS} SELECT median(price::DOUBLE) FROM tenders WHERE price > 0 AND tender_year <= 2018
+"""
 UNLEARNT_PRICES = f"""
 WITH {TENDERS} SELECT tender_id, if(price > 0, price::DOUBLE, NULL) FROM tenders
 WHERE (price > 0 AND tender_year <= 2018) IS NOT TRUE
@@ -70,7 +72,8 @@ def test_every_later_lot_gets_a_probability(spark, odd_dir):
 def test_predicted_prices_beat_the_median(spark, sample_dir):
     priced = queries.estimate_missing_prices(spark, sample_dir).toPandas().dropna(subset="final_price")
     ((median,),) = rows_for(sample_dir, TRAINING_MEDIAN)
-    error, baseline = (np.abs(np.log(priced.final_price / guess)).mean() for guess in (priced.predicted_price, median))
+    error = np.abs(np.log(priced.final_price / priced.predicted_price)).mean()
+    baseline = np.abs(np.log(priced.final_price / median)).mean()
     assert len(priced) >= 200 and error <= 0.7 * baseline
 
 
@@ -121,7 +124,7 @@ def test_models_cope_with_next_to_no_history(spark, history):
 
 
 def segment_distances(spark, data_dir):
-    """Checks each buyer's counts, and returns squared distances to its own, the nearest and the overall mean."""
+    """Check each buyer's counts; return squared distances to its own, the nearest and the overall mean."""
     counts = defaultdict(lambda: np.zeros(100, int))
     for buyer, market, _ in rows_for(data_dir, PURCHASES):
         counts[buyer][int(market)] += 1
@@ -230,6 +233,7 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
 
 def test_every_tender_gets_one_place_in_the_anomaly_ranking(spark, data_dir):
     ranking = queries.tender_anomaly_scores(spark, data_dir).orderBy("place").collect()
-    assert_same_rows([row[:1] for row in ranking], rows_for(data_dir, f"WITH {TENDERS} SELECT tender_id FROM tenders"))
+    tenders = rows_for(data_dir, f"WITH {TENDERS} SELECT tender_id FROM tenders")
+    assert_same_rows([row[:1] for row in ranking], tenders)
     assert [row.place for row in ranking] == list(range(1, len(ranking) + 1))
     assert all(math.inf > above.score >= below.score >= 0 for above, below in zip(ranking, ranking[1:]))

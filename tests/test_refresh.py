@@ -13,7 +13,19 @@ from bidledger.sinks.catalog import read_published
 from bidledger.sinks.queries import repartition_write
 from bidledger.sources.snapshot import read_snapshot
 from tests import brute_force
-from tests.support import assert_same_rows, csv_line, csv_text, frame, read_table, rows_of, write_csv, zip_of
+from tests.support import (
+    UPDATES,
+    assert_same_rows,
+    csv_line,
+    csv_text,
+    frame,
+    read_table,
+    rows_of,
+    write_csv,
+    write_parquet,
+    year,
+    zip_of,
+)
 
 
 def tender(bidder, price):
@@ -139,7 +151,9 @@ def test_a_half_written_table_is_written_again(spark, raw_zone, snapshot, namesp
     assert suppliers(spark, namespace) == {"Alfa": 5, "Beta": 7}
 
 
-def test_the_command_line_lands_rebuilds_and_answers_sql(spark, downloads, snapshot, namespace, tmp_path, capsys):
+def test_the_command_line_lands_rebuilds_and_answers_sql(
+    spark, downloads, snapshot, namespace, tmp_path, capsys
+):
     raw_zone = f"--raw-zone={tmp_path / 'landed'}"
     main(["land", f"--country-list={downloads[0]}", f"--archives={downloads[1]}", raw_zone])
     main(["rebuild", raw_zone, f"--snapshot={snapshot}", f"--namespace={namespace}"])
@@ -154,3 +168,20 @@ def test_the_command_line_lists_and_runs_named_queries(spark, sample_dir, tmp_pa
     assert "largest_suppliers" in capsys.readouterr().out
     main(["query", "--name=largest_suppliers", f"--data-dir={sample_dir}", f"--output={tmp_path / 'out'}"])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
+
+
+def test_the_command_line_merges_updates_and_publishes_them(spark, namespace, tmp_path):
+    old = {"tender_id": "t1", "bidder_name": "Alfa", "tender_finalprice_eur": 5.0}
+    new = old | {"tender_finalprice_eur": 6.0, "exported_at": year(2021), "landed_at": year(2021)}
+    write_parquet(tmp_path / "export", [old])
+    write_parquet(tmp_path / "updates", [new], UPDATES)
+
+    paths = [f"--{name}={tmp_path / name}" for name in ("store", "updates", "export")]
+    main(["merge", *paths, f"--namespace={namespace}"])
+    assert suppliers(spark, namespace) == {"Alfa": 6}
+
+
+def test_the_command_line_publishes_from_a_followed_raw_zone(spark, raw_zone, snapshot, namespace, tmp_path):
+    main(["follow", f"--raw-zone={raw_zone}", f"--snapshot={snapshot}", f"--checkpoint={tmp_path / 'state'}"])
+    main(["publish", f"--snapshot={snapshot}", f"--namespace={namespace}"])
+    assert suppliers(spark, namespace) == {"Alfa": 5, "Beta": 7}

@@ -39,18 +39,18 @@ def run_with_a_crash(spark, data_dir, table, tmp_path, start_job):
 
 
 @pytest.mark.parametrize(
-    "follow, table, published, statement",
+    "follow, table, published, sql",
     [
         (totals.follow_values_by_country, "tender_rows", "values_by_country", "STREAM_VALUES_BY_COUNTRY"),
         (totals.follow_largest_suppliers, "tender_rows", "largest_suppliers", "STREAM_LARGEST_SUPPLIERS"),
         (totals.follow_deliveries, "tender_updates", "delivery_monitor", "STREAM_DELIVERY_MONITOR"),
     ],
 )
-def test_totals_count_every_row_once(spark, odd_dir, tmp_path, namespace, follow, table, published, statement):
+def test_totals_count_every_row_once(spark, odd_dir, tmp_path, namespace, follow, table, published, sql):
     checkpoint = str(tmp_path / "checkpoint")
     run_with_a_crash(spark, odd_dir, table, tmp_path, lambda feed: follow(feed, namespace, checkpoint))
 
-    _, expected = duckdb_result(odd_dir, getattr(duckdb_sql, statement))
+    _, expected = duckdb_result(odd_dir, getattr(duckdb_sql, sql))
     assert_same_rows(read_published(spark, namespace, published), expected)
 
 

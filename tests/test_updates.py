@@ -7,7 +7,11 @@ from bidledger.storage import folders
 from bidledger.updates import restated_totals
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
-from bidledger.updates.partitioned_snapshot import read_partitioned, refresh_changed_folders, write_partitioned
+from bidledger.updates.partitioned_snapshot import (
+    read_partitioned,
+    refresh_changed_folders,
+    write_partitioned,
+)
 from tests.support import UPDATES, assert_same_rows, frame, year
 
 
@@ -87,7 +91,8 @@ def test_a_delivery_adds_up_over_batches_and_replays_change_nothing(spark, snaps
 
 
 def test_only_touched_folders_are_rewritten_and_an_emptied_one_keeps_no_rows(spark, tmp_path):
-    start = [row("t1", "moves", "a/b %"), row("t2", "stays", "XB"), row("t3", "apart", None), row("t4", "", "")]
+    start = [row("t1", "moves", "a/b %"), row("t2", "stays", "XB")]
+    start += [row("t3", "apart", None), row("t4", "", "")]
     write_partitioned(stamped(spark, start), str(tmp_path))
     apart = read_partitioned(spark, str(tmp_path)).where("tender_id IN ('t3', 't4')")
     files = [uri.removeprefix("file:") for (uri,) in apart.select("_metadata.file_path").collect()]
@@ -117,7 +122,9 @@ def test_editions_tell_a_vanished_group_from_an_unpriced_one(spark):
     rows = frame(spark, [row("t1", "a", "XA", 5.0), row("t2", "b", "XB", 3.0)])
     updates = delivery(7, 12, row("t1", "a", "XA")) + delivery(9, 9, row("t1", "a", "XB", -3.0))
 
-    editions = restated_totals.editions(restated_totals.opening_totals(rows), rows, frame(spark, updates, UPDATES))
+    opening = restated_totals.opening_totals(rows)
+    editions = restated_totals.editions(opening, rows, frame(spark, updates, UPDATES))
 
     july, september = date(2021, 7, 1), date(2021, 9, 1)
-    assert_same_rows(editions, [(july, 2015, "XA", None), (july, 2015, "XB", 3.0), (september, 2015, "XB", 0.0)])
+    expected = [(july, 2015, "XA", None), (july, 2015, "XB", 3.0), (september, 2015, "XB", 0.0)]
+    assert_same_rows(editions, expected)
