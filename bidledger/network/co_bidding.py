@@ -20,6 +20,7 @@ def lot_entries(rows: DataFrame) -> DataFrame:
 
 
 def _with_lot_size(entries: DataFrame) -> DataFrame:
+    # Counting a column keeps both sides of the join on the same columns, so they share one scan and shuffle.
     lots = entries.groupBy(*LOT_KEY).agg(F.count("won").alias("lot_size"))
     return lookup_join(entries, lots.where(F.col("lot_size") > 1), LOT_KEY)
 

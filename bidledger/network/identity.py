@@ -31,25 +31,36 @@ def similar_names(rows: DataFrame, min_length: int = 8) -> DataFrame:
     forms = names.groupBy(*form_key).agg(F.count("*").alias("spellings"))
     forms = materialize(forms.withColumn("id", F.monotonically_increasing_id()))
 
-    pairs = forms.where("spellings > 1").selectExpr("id", "id AS other_id").union(_candidate_forms(forms))
-    pairs = pairs.join(forms.selectExpr("id AS other_id", "spellings"), "other_id")
-    spellings = lookup_join(names, forms, form_key)
-    first = pairs.join(spellings.drop("spellings"), "id")
-    second = spellings.withColumnsRenamed({name: f"other_{name}" for name in ("id", *names.columns)})
+    others = lookup_join(names, forms, form_key).selectExpr(
+        "bidder_country", "form AS other_form", "bidder_name AS other_name", "spellings"
+    )
+    firsts = _similar_forms(forms).join(names, form_key)
     return (
-        tiled_join(first, second, ["other_id"], "spellings")
-        .withColumn("distance", F.levenshtein("form", "other_form", threshold=1))
-        .where("bidder_country = other_bidder_country")
-        .where("distance = 1 OR (distance = 0 AND bidder_name < other_bidder_name)")
+        tiled_join(firsts, others, ["bidder_country", "other_form"], "spellings")
+        .where("form <> other_form OR bidder_name < other_name")
         .select(
             "bidder_country",
-            F.least("bidder_name", "other_bidder_name").alias("name_a"),
-            F.greatest("bidder_name", "other_bidder_name").alias("name_b"),
-            "distance",
+            F.least("bidder_name", "other_name").alias("name_a"),
+            F.greatest("bidder_name", "other_name").alias("name_b"),
+            (F.col("form") != F.col("other_form")).cast("int").alias("distance"),
         )
     )
 
 
+def _similar_forms(forms: DataFrame) -> DataFrame:
+    """Each ``form`` and ``other_form`` whose names pair up, once, with the other's ``spellings``."""
+    shown = ["bidder_country", "form", "other_form", "spellings"]
+    equal = forms.where(F.col("spellings") > 1).withColumn("other_form", F.col("form"))
+    others = forms.withColumnsRenamed({"id": "other_id", "form": "other_form"})
+    one_edit_apart = (
+        _candidate_forms(forms)
+        .join(forms.drop("spellings"), "id")
+        .join(others, ["other_id", "bidder_country"])
+        .where(F.levenshtein("form", "other_form", threshold=1) == 1)
+    )
+    return equal.select(*shown).union(one_edit_apart.select(*shown))
+
+
 def _candidate_forms(forms: DataFrame) -> DataFrame:
     """The ``id`` and ``other_id`` of each two forms that are one edit apart, once.
 
@@ -70,11 +81,13 @@ def _candidate_forms(forms: DataFrame) -> DataFrame:
             "id",
         )
     )
+    # A form from which nothing is deleted gets position 0.
     texts = deletions.union(forms.selectExpr("xxhash64(bidder_country, form)", "0", "0", "id"))
-    is_edit = "if(b.first = 0, a.first > 0, a.id < b.id AND a.first <= b.last AND b.first <= a.last)"
-    # Spark cannot foresee how much the explosion adds, and might otherwise broadcast it.
-    matches = texts.alias("a").join(texts.hint("merge").alias("b"), "text").where(is_edit)
-    return matches.selectExpr("a.id", "b.id AS other_id")
+    is_insertion = F.expr("a.first > 0 AND b.first = 0")
+    is_replacement = F.expr("a.id < b.id AND a.first <= b.last AND b.first <= a.last")
+    # Spark cannot foresee how much the explosion adds, and might broadcast it without the hint.
+    matches = texts.alias("a").join(texts.hint("merge").alias("b"), "text")
+    return matches.where(is_insertion | is_replacement).selectExpr("a.id", "b.id AS other_id")
 
 
 def identity_clusters(rows: DataFrame) -> DataFrame:

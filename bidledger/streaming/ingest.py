@@ -72,6 +72,7 @@ def _first_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each distinct row of ``batch`` that ``earlier`` lacks. Copies merge before the one shuffle."""
     bounds = batch.agg(F.min("exported_at").cast("string"), F.max("exported_at").cast("string")).first()
     seen = earlier.where(F.col("exported_at").between(*bounds)).select("fingerprint")
+    # Spark would push an anti join below the aggregate and compute every fingerprint twice.
     return (
         batch.select(_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
         .groupBy("fingerprint")

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from bidledger.functions.money import amounts_as_doubles
 from bidledger.sources.tables import tender_rows, tender_updates
 from bidledger.storage.workspace import new_folder, stored
-from bidledger.updates import history, restated_totals
+from bidledger.updates import history
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from bidledger.updates.partitioned_snapshot import refresh_changed_folders, write_partitioned
+from bidledger.updates.restated_totals import restate_totals
 
 
 def merge_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,5 @@ def tender_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_values_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored editions of the yearly country totals, one per monthly export."""
-    rows, folder = tender_rows(spark, data_dir), new_folder(spark, "totals")
-    opening = stored(restated_totals.opening_totals(rows), f"{folder}/opening")
-    editions = restated_totals.editions(opening, rows, tender_updates(spark, data_dir))
-    return stored(editions, f"{folder}/editions")
+    rows, updates = tender_rows(spark, data_dir), tender_updates(spark, data_dir)
+    return restate_totals(rows, updates, new_folder(spark, "totals"))

@@ -5,20 +5,40 @@ used to contribute, plus what they contribute now. Exact cents make that subtrac
 counts travel along to tell a group that vanished, or lost all its prices, from one that sums to zero.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidledger.functions.money import amounts_as_doubles
 from bidledger.operators.entities import COUNTRY_YEAR
 from bidledger.operators.totals import filter_not_null
+from bidledger.storage.editions import Editions
+from bidledger.storage.workspace import stored
 from bidledger.updates.deliveries import curate_stamped, rows_of_tenders, stamps
 
 MEASURES = ("row_count", "priced_rows", "amount")
 
 
-def opening_totals(rows: DataFrame) -> DataFrame:
-    """The measures per country and year of the full export, to be stored and carried forward."""
-    return _contributions(curate_stamped(rows))
+def restate_totals(rows: DataFrame, updates: DataFrame, folder: str, since: date | None = None) -> DataFrame:
+    """Store and return every country and year total, changed or not, for each month with an export.
+
+    ``rows`` is the full export and ``updates`` all that came after it. On a later call, give as ``since``
+    the earliest export date among the newly landed rows: the stored changes of earlier months are then
+    kept, and only tenders exported from that month on are looked at.
+    """
+    store = Editions(rows.sparkSession, folder)
+    if since is None or store.latest() is None:
+        settled, fresh = _contributions(curate_stamped(rows)), monthly_changes(rows, updates)
+    else:
+        is_recent = (F.col("export_month") >= since.replace(day=1)).eqNullSafe(True)
+        recent = updates.select("tender_id", _export_month()).where(is_recent)
+        settled = rows.sparkSession.read.parquet(f"{store.latest().folder}/changes").where(~is_recent)
+        fresh = monthly_changes(rows, rows_of_tenders(updates, recent)).where(is_recent)
+
+    with store.new() as target:
+        changes = stored(settled.unionByName(fresh, allowMissingColumns=True), f"{target}/changes")
+        return stored(_accumulate(changes, updates), f"{target}/totals")
 
 
 def monthly_changes(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,10 +63,9 @@ def monthly_changes(rows: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def editions(opening: DataFrame, rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every country and year total, changed or not, for each month in which anything was exported."""
+def _accumulate(changes: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add up, for each month of ``updates``, the changes so far. The full export's have no month."""
     months = filter_not_null(updates, "tender_id").agg(F.collect_set(_export_month())).scalar()
-    changes = opening.unionByName(monthly_changes(rows, updates), allowMissingColumns=True)
     holds = F.coalesce(F.col("export_month") <= F.col("edition"), F.lit(True))
     totals = (
         changes.withColumn("months", months)

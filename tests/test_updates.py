@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from bidledger.sources.tables import tender_rows, tender_updates
 from bidledger.storage import folders
-from bidledger.updates import restated_totals
+from bidledger.updates import duckdb_sql
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from bidledger.updates.partitioned_snapshot import (
@@ -12,7 +13,8 @@ from bidledger.updates.partitioned_snapshot import (
     refresh_changed_folders,
     write_partitioned,
 )
-from tests.support import UPDATES, assert_same_rows, frame, year
+from bidledger.updates.restated_totals import restate_totals
+from tests.support import UPDATES, assert_same_rows, duckdb_result, frame, year
 
 
 def row(tender_id, bidder, country="XA", price=None):
@@ -118,13 +120,22 @@ def test_only_touched_folders_are_rewritten_and_an_emptied_one_keeps_no_rows(spa
     assert bidders(read_partitioned(spark, str(tmp_path))) == ["", "apart", "moved", "stays"]
 
 
-def test_editions_tell_a_vanished_group_from_an_unpriced_one(spark):
+def test_editions_tell_a_vanished_group_from_an_unpriced_one(spark, tmp_path):
     rows = frame(spark, [row("t1", "a", "XA", 5.0), row("t2", "b", "XB", 3.0)])
     updates = delivery(7, 12, row("t1", "a", "XA")) + delivery(9, 9, row("t1", "a", "XB", -3.0))
 
-    opening = restated_totals.opening_totals(rows)
-    editions = restated_totals.editions(opening, rows, frame(spark, updates, UPDATES))
+    editions = restate_totals(rows, frame(spark, updates, UPDATES), str(tmp_path))
 
     july, september = date(2021, 7, 1), date(2021, 9, 1)
     expected = [(july, 2015, "XA", None), (july, 2015, "XB", 3.0), (september, 2015, "XB", 0.0)]
     assert_same_rows(editions, expected)
+
+
+def test_later_editions_need_none_of_the_unchanged_tenders(spark, odd_dir, tmp_path):
+    rows, updates = tender_rows(spark, odd_dir), tender_updates(spark, odd_dir)
+    restate_totals(rows, updates.where("exported_at < '2021-08-15'"), str(tmp_path))
+    changed_rows = rows.join(updates.where("exported_at >= '2021-08-01'"), "tender_id", "left_semi")
+
+    editions = restate_totals(changed_rows, updates, str(tmp_path), since=date(2021, 8, 15))
+
+    assert_same_rows(editions, duckdb_result(odd_dir, duckdb_sql.INCREMENTAL_VALUES_BY_COUNTRY)[1])
