@@ -73,6 +73,16 @@ def test_both_readers_agree_with_python_on_all_columns(spark, data_dir, tmp_path
     assert_same_rows(parse_by_position(lines).drop("line_no"), expected)
 
 
+def test_the_readers_differ_only_as_documented_on_malformed_lines(spark, tmp_path):
+    lines = ["\t", '1;"t"1;XA']
+    write_csv(tmp_path / "a.csv", *lines)
+    from_file = read_csv_files(spark, str(tmp_path))
+    from_lines = parse_by_position(line_table(spark, {"country_data/a.csv": [HEADER_LINE, *lines]}))
+
+    assert_same_rows(from_file.select("tender_id", "tender_country"), [('"t"1', "XA")])
+    assert_same_rows(from_lines.select("tender_id", "tender_country"), [(None, None), ("t1", "XA")])
+
+
 def test_splitting_agrees_with_python_on_any_mix_of_quotes(spark):
     lines = [line for line in set(random_lines(1, 5000)) if line]
     table = line_table(spark, {"a": lines}).select("line_text", split_fields(F.col("line_text")))
