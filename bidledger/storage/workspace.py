@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +13,8 @@ from bidledger.storage.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDER: ContextVar[str | None] = ContextVar("table_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -33,6 +38,25 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark))
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove every table that is materialized inside the ``with`` block when the block ends.
+
+    Yields a function that stores a result outside the block, for use after it. Blocks can be nested.
+    """
+    outside = _table_folder(spark)
+    with scratch_folder(spark) as folder:
+        token = _TABLE_FOLDER.set(folder)
+        try:
+            yield lambda result: materialize(result, outside)
+        finally:
+            _TABLE_FOLDER.reset(token)
+
+
+def _table_folder(spark: SparkSession) -> str:
+    return _TABLE_FOLDER.get() or shared_folder(spark)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a scan of it."""
     df.write.mode("overwrite").parquet(path)
@@ -40,12 +64,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a new table below ``folder``, by default the shared one.
+    """Compute ``df`` once into a new table below ``folder``.
 
     This cuts the lineage, fixes any values that a second evaluation could change, and tells the
-    optimizer how large the result really is.
+    optimizer how large the result really is. The default folder is that of the enclosing
+    ``intermediates`` block, or else the shared one.
     """
-    return stored(df, f"{folder or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}")
+    return stored(df, f"{folder or _table_folder(df.sparkSession)}/table-{uuid.uuid4().hex}")
 
 
 def materialize_measuring(
