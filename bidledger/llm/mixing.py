@@ -125,7 +125,9 @@ class Election(NamedTuple):
             return limits
 
         def reaching(quotient: float) -> np.ndarray:
-            return np.minimum((self.votes / quotient + 1) // 2, limits).astype(np.int64)
+            # The seat in doubt is decided by its own quotient, so that equal ones are rounded alike.
+            sure = self.votes // (2 * quotient)
+            return np.minimum(sure + (self.votes / (2 * sure + 1) >= quotient), limits).astype(np.int64)
 
         low, high = 0.0, 2 * self.votes.max()
         while low < (middle := (low + high) / 2) < high:

@@ -52,9 +52,9 @@ def turn_steps(costs: Costs) -> dict[str, Step]:
         def renaming(role: str) -> int:
             return 0 if role == given else costs.guess if given == UNKNOWN else costs.relabel
 
-        edits = [Edit((), role, False) for role in LEGAL_TURNS[state] if role in (given, "user", "assistant")]
+        routes = (_route(state, [role]) for role in dict.fromkeys((given, "user", "assistant")))
+        edits = [Edit(route[:-1], route[-1], False) for route in routes if route]
         edits += [Edit((), state, True)] if state != START else []
-        edits += [Edit(route[:-1], given, False)] if len(route := _route(state, [given])) > 1 else []
         prices = (renaming(e.role) + costs.merge * e.merged + costs.insert * len(e.inserted) for e in edits)
         return sorted((Move(edit.role, price, edit) for edit, price in zip(edits, prices)), key=lambda m: m.cost)
 
