@@ -52,7 +52,7 @@ def turn_steps(costs: Costs) -> dict[str, Step]:
         def renaming(role: str) -> int:
             return 0 if role == given else costs.guess if given == UNKNOWN else costs.relabel
 
-        routes = (_route(state, [role]) for role in dict.fromkeys((given, "user", "assistant")))
+        routes = (_route(state, [role]) for role in dict.fromkeys((given, "user", "assistant", *ROLES)))
         edits = [Edit(route[:-1], route[-1], False) for route in routes if route]
         edits += [Edit((), state, True)] if state != START else []
         prices = (renaming(e.role) + costs.merge * e.merged + costs.insert * len(e.inserted) for e in edits)
