@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,12 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Call ``action`` for all ``names`` at once, so that one's last stage does not leave the cluster idle.
 
-    The actions stay in the caller's job group. A failure is raised after all of them have ended.
+    The actions stay in the caller's job group and ``intermediates`` block. A failure is raised after all of
+    them have ended.
     """
     with ThreadPoolExecutor(len(names)) as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        runs = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
+        }
     return {name: run.result() for name, run in runs.items()}

@@ -25,18 +25,28 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join wide ``rows`` to a ``table`` that is unique on ``keys``, shuffling them only if need be.
+class SizedTable:
+    """A lookup ``table`` that is computed, stored and measured at once, along with any further ``measures``."""
 
-    The table is computed and measured at once. Up to ``spark.bidledger.maxBroadcastBytes`` it is
-    broadcast; beyond that the join is salted. Null keys match nothing.
-    """
-    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-    table, measured = materialize_measuring(table, size=size)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (measured["size"] or 0) <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    def __init__(self, table: DataFrame, **measures: Column):
+        size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+        self.table, self.measured = materialize_measuring(table, bytes=size, rows=F.count("*"), **measures)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join wide ``rows`` to the table, which is unique on ``keys``, shuffling them only if need be.
+
+        Up to ``spark.bidledger.maxBroadcastBytes`` the table is broadcast; beyond that the join is salted.
+        Null keys match nothing.
+        """
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        if (self.measured["bytes"] or 0) <= limit:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how)
+
+
+def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """One join to a ``SizedTable``. Filter ``rows`` first: no filter is pushed through a salted join."""
+    return SizedTable(table).join(rows, keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,14 +70,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
 
     On both sides, the column ``size`` must hold the same estimate of how many rows ``right`` has for
     the key. These are cut into tiles of about ``TILE_ROWS``, and each left row visits every tile. The join
-    is always shuffled, as a broadcast would leave a group's whole output with the task that holds it.
+    is always shuffled, to a fixed width: a broadcast would leave a group's whole output with the task that
+    holds it, and so would sizing the tasks by their small input.
     """
     tiles = slots_for(F.col(size), TILE_ROWS)
     cut = right.withColumn("_tile", F.pmod(F.hash(*right.columns), tiles)).drop(size)
     visiting = left.withColumn("_tile", every_slot(tiles))
+    visiting, cut = (deal(side, *keys, "_tile") for side in (visiting, cut))
     return visiting.join(cut.hint("merge"), [*keys, "_tile"]).drop("_tile")
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply over all partitions, which Spark then must not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def slots_for(rows: Column, rows_per_slot: int) -> Column:
     """How many slots, at least one, it takes to hold ``rows``."""
     return F.greatest(F.ceil(rows / rows_per_slot).cast("int"), F.lit(1))

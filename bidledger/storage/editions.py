@@ -1,7 +1,7 @@
 """Numbered editions of an output, so that a stopped job never damages what readers see."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,34 +21,41 @@ class Edition(NamedTuple):
 class Editions:
     """The folders ``edition-000001``, ``edition-000002``, ... below one root, with one writer at a time.
 
-    An edition counts only once its marker file exists. Nothing is overwritten or removed: expiring old
-    editions is left to the storage's retention rules.
+    An edition counts only once its marker file exists, and is never overwritten. A writer can remove the
+    editions that it made itself. Those of earlier runs are left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root.rstrip("/")
+        self._own: dict[int, folders.OwnFolder] = {}
 
     def newest_first(self) -> Iterator[Edition]:
         """The finished editions. Markers are read lazily, so stopping early is cheap."""
         for number in sorted(self._numbers(), reverse=True):
-            note = folders.read_marker(self._spark, f"{self._folder(number)}/{_FINISHED}")
+            note = folders.read_marker(self._spark, f"{self.folder(number)}/{_FINISHED}")
             if note is not None:
-                yield Edition(number, self._folder(number), note)
+                yield Edition(number, self.folder(number), note)
 
     def latest(self) -> Edition | None:
         return next(self.newest_first(), None)
 
+    def folder(self, number: int) -> str:
+        return f"{self._root}/edition-{number:06d}"
+
     @contextmanager
     def new(self, **note) -> Iterator[str]:
-        """Yield an unused folder, and mark it finished with ``note`` if the block succeeds."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        yield folder
-        folders.write_marker(self._spark, f"{folder}/{_FINISHED}", note)
+        """Yield a new, empty folder, and mark it finished with ``note`` if the block succeeds."""
+        number = max(self._numbers(), default=0) + 1
+        self._own[number] = folders.OwnFolder(self._spark, self.folder(number))
+        yield self.folder(number)
+        folders.write_marker(self._spark, f"{self.folder(number)}/{_FINISHED}", note)
+
+    def expire_own(self, keep: Collection[int]) -> None:
+        """Remove the editions that this object made, other than those numbered in ``keep``."""
+        for number in self._own.keys() - set(keep):
+            self._own.pop(number).remove()
 
     def _numbers(self) -> list[int]:
         names = folders.child_names(self._spark, self._root)
         return [int(match[1]) for name in names if (match := re.fullmatch(r"edition-(\d+)", name))]
-
-    def _folder(self, number: int) -> str:
-        return f"{self._root}/edition-{number:06d}"

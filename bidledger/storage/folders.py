@@ -49,6 +49,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files, not folders, that a glob pattern matches."""
+    filesystem, location = _resolve(spark, pattern)
+    matches = filesystem.globStatus(location) or ()
+    return [status.getPath().toUri().toString() for status in matches if status.isFile()]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    filesystem, location = _resolve(spark, path)
+    if exists(spark, target) or not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, note: dict) -> None:
     """Create a small JSON file that appears whole or not at all."""
     filesystem, location = _resolve(spark, path)
@@ -76,15 +101,20 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 class OwnFolder:
-    """A uniquely named folder that is made on entering a ``with`` block and removed on leaving it."""
+    """A folder that this object makes, and that is therefore its own to remove. A ``with`` block does so."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._filesystem, self._location = _resolve(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _resolve(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
 
     def __enter__(self) -> str:
-        self._filesystem.mkdirs(self._location)
         return self.path
 
     def __exit__(self, *_) -> None:
-        self._filesystem.delete(self._location, True)
+        self.remove()

@@ -1,26 +1,83 @@
 """File access from inside tasks, for the cases where Spark's own readers and writers do not fit."""
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import IO
 
 import pyarrow as pa
 import pyarrow.fs
 
+CHUNK_BYTES = 4 * 1024 * 1024
+BUFFER_BYTES = 1024 * 1024
+
+
+class StorageFailure(Exception):
+    """The storage did not deliver. That may pass, unlike the OSError that a codec raises on damaged bytes."""
+
 
 def open_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    ascii_only = re.sub(r"[^\x00-\x7f]+", lambda text: "%" + text[0].encode().hex("%"), uri)
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", ascii_only))
+
+
+@contextmanager
+def open_file(uri: str) -> Iterator[IO[bytes]]:
+    """A buffered, seekable reader whose reads fail only with ``StorageFailure``."""
+    filesystem, path = open_filesystem(uri)
+    with filesystem.open_input_file(path) as file:
+        yield io.BufferedReader(_StoredFile(file), BUFFER_BYTES)
 
 
 @contextmanager
-def new_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename when done, so a lost or repeated task leaves no half file."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+def new_file(filesystem: pyarrow.fs.FileSystem, root: str, path: str) -> Iterator[pa.NativeFile]:
+    """Write a draft in ``root`` and rename it to ``path`` below it, so that a lost task leaves no half file."""
+    draft, target = f"{root}/.{uuid.uuid4().hex}.draft", f"{root}/{path}"
+    filesystem.create_dir(posixpath.dirname(target))
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream
-    filesystem.move(draft, path)
+    filesystem.move(draft, target)
+
+
+def chunks(content: IO[bytes]) -> Iterator[bytes]:
+    while chunk := content.read(CHUNK_BYTES):
+        yield chunk
+
+
+def line_runs(content: IO[bytes]) -> Iterator[list[str]]:
+    """The lines of UTF-8 text with LF or CRLF line ends, a few megabytes at a time."""
+    for chunk in chunks(content):
+        text = (chunk + content.readline()).removesuffix(b"\n") + b"\n"
+        yield text.replace(b"\r\n", b"\n").decode(errors="replace").split("\n")[:-1]
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("Seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)

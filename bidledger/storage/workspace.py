@@ -33,9 +33,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A ``with`` block's own folder, for the intermediate tables of an iterative job."""
-    return OwnFolder(spark, shared_folder(spark))
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the enclosing ``intermediates`` block, if there is one."""
+    return f"{_table_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -45,10 +45,10 @@ def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     Yields a function that stores a result outside the block, for use after it. Blocks can be nested.
     """
     outside = _table_folder(spark)
-    with scratch_folder(spark) as folder:
+    with OwnFolder(spark, new_folder(spark, "scratch")) as folder:
         token = _TABLE_FOLDER.set(folder)
         try:
-            yield lambda result: materialize(result, outside)
+            yield lambda result: stored(result, f"{outside}/table-{uuid.uuid4().hex}")
         finally:
             _TABLE_FOLDER.reset(token)
 
@@ -63,20 +63,17 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a new table below ``folder``.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new table, which lasts as long as the enclosing ``intermediates`` block.
 
     This cuts the lineage, fixes any values that a second evaluation could change, and tells the
-    optimizer how large the result really is. The default folder is that of the enclosing
-    ``intermediates`` block, or else the shared one.
+    optimizer how large the result really is.
     """
-    return stored(df, f"{folder or _table_folder(df.sparkSession)}/table-{uuid.uuid4().hex}")
+    return stored(df, intermediate_path(df.sparkSession, "table"))
 
 
-def materialize_measuring(
-    df: DataFrame, folder: str | None = None, **measures: Column
-) -> tuple[DataFrame, dict]:
+def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return the named aggregates, taken during the same pass."""
     observation = Observation()
     observed = df.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, folder), observation.get
+    return materialize(observed), observation.get

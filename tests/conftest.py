@@ -5,6 +5,7 @@ import pytest
 
 from bidledger.session import build_session
 from bidledger.sinks.catalog import new_namespace
+from bidledger.storage import workspace
 from tests import odd_tables
 
 
@@ -30,9 +31,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data):
     """Realistic tables with about two thousand tenders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +64,15 @@ def namespace(spark):
     return new_namespace(spark)
 
 
+@pytest.fixture
+def shared_dir(tmp_path, monkeypatch):
+    """A shared folder of the test's own, to see what a job leaves in it."""
+    folder = tmp_path / "shared"
+    folder.mkdir()
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -88,10 +88,10 @@ def download(archive_id, country, zip_bytes, http_status=200):
     return dict(zip(DOWNLOADS.names, (archive_id, f"data-{country}-csv.zip", http_status, zip_bytes)))
 
 
-def duckdb_result(data_dir, statement):
+def duckdb_result(data_dir, statement, tables=TABLES):
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
@@ -125,6 +125,11 @@ def _same_value(found, wanted):
     return type(found) is type(wanted) and found == wanted
 
 
+def initial_plan(df):
+    """The physical plan before anything has run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(df):
     """The physical plan as it really ran, after adaptive execution."""
     df.collect()

@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from bidledger.concurrency import side_by_side
 from bidledger.storage import folders
 from bidledger.storage.editions import Editions
-from bidledger.storage.workspace import materialize_measuring, scratch_folder, shared_folder
+from bidledger.storage.workspace import intermediates, materialize, materialize_measuring, shared_folder
 
 
 def session_on(master, settings):
@@ -31,12 +32,31 @@ def test_a_single_machine_picks_one_folder_of_its_own():
     assert shared_folder(session) == shared_folder(session)
 
 
-def test_a_scratch_folder_holds_measured_tables_until_the_block_ends(spark):
-    with scratch_folder(spark) as scratch:
-        table, measured = materialize_measuring(spark.range(5), scratch, total=F.sum("id"))
-        assert (table.count(), measured) == (5, {"total": 10})
-        assert len(folders.child_names(spark, scratch)) == 1
-    assert not folders.exists(spark, scratch)
+def test_intermediate_tables_last_until_their_block_ends(spark, shared_dir):
+    with intermediates(spark) as keep_result:
+        with intermediates(spark) as keep:
+            table, measured = materialize_measuring(spark.range(5), total=F.sum("id"))
+            side_by_side(spark, lambda _: materialize(table), "ab")
+            table = keep(table)
+            assert len(list(shared_dir.glob("scratch-*/table-*"))) == 4
+        result = keep_result(table)
+
+    assert (result.count(), measured) == (5, {"total": 10})
+    assert len(list(shared_dir.iterdir())) == 1
+
+
+def test_a_folder_that_already_exists_is_never_taken_as_own(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        folders.OwnFolder(spark, str(tmp_path))
+
+
+def test_a_writer_expires_only_the_editions_that_it_made(spark, tmp_path):
+    earlier, later = Editions(spark, str(tmp_path)), Editions(spark, str(tmp_path))
+    for writer in (earlier, later, later):
+        with writer.new():
+            pass
+    later.expire_own(keep=[3])
+    assert [edition.number for edition in later.newest_first()] == [3, 1]
 
 
 def test_only_finished_editions_count_and_none_is_reused(spark, tmp_path):
