@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidledger.functions.fields import market
 from bidledger.operators.entities import winning_rows
-from bidledger.operators.joins import every_slot, lookup_join
+from bidledger.operators.joins import TILE_ROWS, deal, lookup_join
 from bidledger.operators.ordering import ranked
 from bidledger.operators.totals import largest_first, top_per_group
 from bidledger.storage.workspace import materialize
@@ -24,8 +24,8 @@ def recommend_suppliers(rows: DataFrame, n: int = 10) -> DataFrame:
     """Each buyer's ``n`` best suppliers that never won with it: ``place``, ``score`` and the field behind it.
 
     Buyers are never crossed with suppliers. Within a field all buyers rank the suppliers alike, so a buyer's
-    best ``n`` new ones there are among the first ``n`` plus as many as it already uses. Fetching exactly
-    those places gives the same result as scoring every pair.
+    best ``n`` new ones there are among the first ``n`` plus as many of the field's as it already uses.
+    Fetching exactly those places gives the same result as scoring every pair.
     """
     key = ("buyer_id", "bidder_id", "tender_id")
     fields = F.explode(F.array_compact(F.array("market", F.lit(ANY_MARKET))))
@@ -42,7 +42,7 @@ def recommend_suppliers(rows: DataFrame, n: int = 10) -> DataFrame:
     suppliers = wins.groupBy(*FIELD, "bidder_id").agg(F.sum("wins").alias("supplier_wins"))
     suppliers = ranked(suppliers, [*FIELD, *largest_first("supplier_wins", ["bidder_id"])])
     suppliers = materialize(suppliers.withColumnRenamed("place", "slot"))
-    candidates = lookup_join(_slots_to_fetch(wins, suppliers, n), suppliers.drop(*FIELD), ["slot"])
+    candidates = lookup_join(slots_to_fetch(wins, suppliers, n), suppliers.drop(*FIELD), ["slot"])
 
     score = F.col("affinity") * F.col("supplier_wins") / F.col("field_wins")
     best = (
@@ -55,26 +55,36 @@ def recommend_suppliers(rows: DataFrame, n: int = 10) -> DataFrame:
     return leaders.select("buyer_id", "place", "bidder_id", "score", *FIELD)
 
 
-def _slots_to_fetch(wins: DataFrame, suppliers: DataFrame, n: int) -> DataFrame:
+def slots_to_fetch(wins: DataFrame, suppliers: DataFrame, n: int) -> DataFrame:
     """Per buyer and field, its ``affinity``, once for each ``slot`` of the supplier ranking it must see."""
     fields = suppliers.groupBy(*FIELD).agg(
         F.min("slot").alias("first_slot"),
         F.count("*").alias("field_suppliers"),
         F.sum("supplier_wins").alias("field_wins"),
     )
-    buyers = wins.groupBy("buyer_id").agg(
-        F.sum("wins").alias("buyer_wins"), F.count_distinct("bidder_id").alias("used_suppliers")
-    )
+    buyers = wins.groupBy("buyer_id").agg(F.sum("wins").alias("buyer_wins"))
     business = wins.groupBy("buyer_id", *FIELD).agg(F.sum("wins").alias("wins"))
-    depth = F.least(F.col("used_suppliers") + n, F.col("field_suppliers")).cast("int")
-    return (
-        lookup_join(lookup_join(business, buyers, ["buyer_id"]), fields, FIELD)
-        .withColumn("offset", every_slot(depth))
-        .select(
-            "buyer_id",
-            *FIELD,
-            "field_wins",
-            (F.col("wins") / F.col("buyer_wins")).alias("affinity"),
-            (F.col("first_slot") + F.col("offset")).alias("slot"),
-        )
+    business = lookup_join(business, _used_in_field(wins, suppliers), ["buyer_id", *FIELD])
+    depth = F.least(F.col("used_suppliers") + n, F.col("field_suppliers"))
+    ranges = lookup_join(lookup_join(business, buyers, ["buyer_id"]), fields, FIELD).select(
+        "buyer_id",
+        *FIELD,
+        "field_wins",
+        (F.col("wins") / F.col("buyer_wins")).alias("affinity"),
+        (F.col("first_slot") + depth - 1).alias("last"),
+        "first_slot",
     )
+    # A buyer with very many suppliers has a deep range, which several tasks spell out.
+    tiles = ranges.withColumn("first_slot", F.explode(F.sequence("first_slot", "last", F.lit(TILE_ROWS))))
+    slots = F.sequence("first_slot", F.least("last", F.col("first_slot") + TILE_ROWS - 1))
+    return deal(tiles, "buyer_id", "first_slot").withColumn("slot", F.explode(slots)).drop("first_slot", "last")
+
+
+def _used_in_field(wins: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """How many of a buyer's suppliers rank in each field of the countries where it buys."""
+    countries = wins.groupBy("buyer_id").agg(F.collect_set(F.struct("tender_country")).alias("countries"))
+    markets = suppliers.groupBy("bidder_id", "tender_country").agg(F.collect_list("market").alias("markets"))
+    used = lookup_join(wins.select("buyer_id", "bidder_id").distinct(), countries, ["buyer_id"])
+    used = used.select("buyer_id", "bidder_id", F.inline("countries"))
+    ranking = lookup_join(used, markets, ["bidder_id", "tender_country"]).withColumn("market", F.explode("markets"))
+    return ranking.groupBy("buyer_id", *FIELD).agg(F.count("*").alias("used_suppliers"))

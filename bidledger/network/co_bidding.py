@@ -7,11 +7,12 @@ from bidledger.functions.fields import is_winning
 from bidledger.operators.communities import find_communities
 from bidledger.operators.entities import LOT_KEY, collapse
 from bidledger.operators.graph import degrees, k_core
-from bidledger.operators.joins import lookup_join, tiled_join
-from bidledger.storage.workspace import materialize, materialize_measuring
+from bidledger.operators.joins import TILE_ROWS, every_slot, lookup_join, slots_for, tiled_join
+from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
 CROWDED_LOT = 64
-_MEETING = ("bidder_a", "bidder_b", "tender_id", "a_won", "b_won")
+_PAIR = ("bidder_a", "bidder_b")
+_COUNTS = ("shared_tenders", "shared_lots", "a_wins", "b_wins")
 
 
 def lot_entries(rows: DataFrame) -> DataFrame:
@@ -34,33 +35,49 @@ def co_bidding_pairs(rows: DataFrame, crowded: int = CROWDED_LOT) -> DataFrame:
     out. Every pair that meets twice is therefore still found, and that last meeting is then looked up for
     just the found pairs. The result is exact for lots of any size.
     """
-    entries, measured = materialize_measuring(lot_entries(rows), largest=F.max("lot_size"))
+    return _pairs(rows, crowded, counted=True)
+
+
+def _pairs(rows: DataFrame, crowded: int, counted: bool) -> DataFrame:
+    """The pairs. Unless they are to be ``counted``, a pair is followed only until it has met twice."""
+    shown = [*_PAIR, *_COUNTS] if counted else [*_PAIR, "shared_tenders"]
+    met_again = F.col("shared_tenders") > 1
+    entries, measured = materialize_measuring(_regular_entries(rows), largest=F.max("lot_size"))
     if (measured["largest"] or 0) <= crowded:
-        return _count_meetings(_meetings(entries)).where(F.col("shared_tenders") > 1)
+        return _count_meetings(_meetings(entries)).where(met_again).select(shown)
 
     sat_out = materialize(_last_crowded_tenders(entries, crowded))
-    skipped = sat_out.select("bidder_id", "last.tender_id")
-    paired = lookup_join(entries.drop("lot_size"), skipped, ["bidder_id", "tender_id"], "left_anti")
-    found = materialize(_count_meetings(_meetings(_with_lot_size(paired))))
-    counts = found.union(_count_meetings(_last_meetings(found, sat_out, entries)))
-    totals = counts.groupBy("bidder_a", "bidder_b").agg(*(F.sum(n).alias(n) for n in found.columns[2:]))
-    return totals.where(F.col("shared_tenders") > 1)
+    skipped = sat_out.select("bidder_id", F.col("last.tender_id").alias("skipped"))
+    paired = lookup_join(entries, skipped, ["bidder_id"], "left").where("skipped IS DISTINCT FROM tender_id")
+    paired = paired.withColumn("sat_out", F.col("skipped").isNotNull()).drop("skipped", "lot_size")
+    # A meeting can have been missed only if both bidders sat a tender out.
+    unsure = F.col("a_sat_out") & F.col("b_sat_out") & (F.lit(counted) | ~met_again)
+    found = _count_meetings(_meetings(_with_lot_size(paired)), "a_sat_out", "b_sat_out")
+    found = materialize(found.where(met_again | unsure).select(*shown, unsure.alias("unsure")))
+    missed = _count_meetings(_last_meetings(found.where("unsure"), sat_out, entries))
+    totals = found.select(shown).union(missed.select(shown)).groupBy(*_PAIR)
+    return totals.agg(*(F.sum(name).alias(name) for name in shown[2:])).where(met_again)
+
+
+def _regular_entries(rows: DataFrame) -> DataFrame:
+    """``lot_entries`` without the bidders seen in only one tender, who cannot meet anyone twice."""
+    entries = materialize(collapse(rows, [*LOT_KEY, "bidder_id"], won=is_winning()))
+    tenders = entries.select("bidder_id", "tender_id").distinct().groupBy("bidder_id").count()
+    return _with_lot_size(lookup_join(entries, tenders.where("count > 1").drop("count"), ["bidder_id"]))
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
     """One row per lot and two of its bidders."""
-    first = entries.withColumnsRenamed({"bidder_id": "bidder_a", "won": "a_won"})
-    second = entries.withColumnsRenamed({"bidder_id": "bidder_b", "won": "b_won"})
-    return tiled_join(first, second, LOT_KEY, "lot_size").where("bidder_a < bidder_b").select(*_MEETING)
+    first, second = (
+        entries.withColumnsRenamed({"bidder_id": f"bidder_{side}", "won": f"{side}_won", "sat_out": f"{side}_sat_out"})
+        for side in ("a", "b")
+    )
+    return tiled_join(first, second, LOT_KEY, "lot_size").where("bidder_a < bidder_b")
 
 
-def _count_meetings(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("bidder_a", "bidder_b").agg(
-        F.count_distinct("tender_id").alias("shared_tenders"),
-        F.count("*").alias("shared_lots"),
-        F.count_if("a_won").alias("a_wins"),
-        F.count_if("b_won").alias("b_wins"),
-    )
+def _count_meetings(meetings: DataFrame, *traits: str) -> DataFrame:
+    counts = (F.count_distinct("tender_id"), F.count("*"), F.count_if("a_won"), F.count_if("b_won"))
+    return meetings.groupBy(*_PAIR, *traits).agg(*(count.alias(name) for name, count in zip(_COUNTS, counts)))
 
 
 def _last_crowded_tenders(entries: DataFrame, crowded: int) -> DataFrame:
@@ -80,28 +97,39 @@ def _last_meetings(pairs: DataFrame, sat_out: DataFrame, entries: DataFrame) ->
     """The meetings of ``pairs`` that were missed because one of the two sat the tender out.
 
     That can only be the earlier of their two last tenders. Its bidder's lots there are fetched, and each is
-    checked for the other bidder. If it is the last tender of both, the one with fewer lots is fetched.
+    checked for the other bidder. If it is the last tender of both, the one with fewer lots is fetched. A
+    bidder's partners are cut into bands and its lots into tiles, so that no task gets their whole product.
     """
     pairs = pairs.select("bidder_a", "bidder_b")
     for side in ("a", "b"):
         pairs = lookup_join(pairs, sat_out.toDF(f"bidder_{side}", f"last_{side}"), [f"bidder_{side}"])
     earlier = F.least("last_a", "last_b")
-    wanted = pairs.select("bidder_a", "bidder_b", *(earlier[n].alias(n) for n in ("tender_id", "bidder_id")))
-
+    wanted = pairs.select(*_PAIR, *(earlier[name].alias(name) for name in ("tender_id", "bidder_id", "lots")))
     from_a = F.col("bidder_id") == F.col("bidder_a")
-    fetched = wanted.join(entries.drop("lot_size"), ["tender_id", "bidder_id"])
-    fetched = fetched.withColumn("other", F.when(from_a, F.col("bidder_b")).otherwise(F.col("bidder_a")))
+    wanted = materialize(wanted.withColumn("other", F.when(from_a, F.col("bidder_b")).otherwise(F.col("bidder_a"))))
+
+    fetched = lots_for_partners(wanted, entries.drop("lot_size"))
     others = entries.selectExpr(*LOT_KEY, "bidder_id AS other", "won AS other_won")
     outcomes = {
         "a_won": F.when(from_a, F.col("won")).otherwise(F.col("other_won")),
         "b_won": F.when(from_a, F.col("other_won")).otherwise(F.col("won")),
     }
-    return lookup_join(fetched, others, [*LOT_KEY, "other"]).withColumns(outcomes).select(*_MEETING)
+    return lookup_join(fetched, others, [*LOT_KEY, "other"]).withColumns(outcomes)
+
+
+def lots_for_partners(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each ``other`` partner of a bidder in a tender, with each of the bidder's ``lots`` there."""
+    key = ["tender_id", "bidder_id"]
+    loads = wanted.groupBy(*key, "lots").agg(slots_for(F.count("*"), TILE_ROWS).alias("bands"))
+    partners = lookup_join(wanted.drop("lots"), loads, key).withColumn("band", F.pmod(F.hash("other"), "bands"))
+    lots = lookup_join(entries, loads, key).withColumn("band", every_slot(F.col("bands"))).drop("bands")
+    return tiled_join(partners, lots, [*key, "band"], "lots").drop("band", "bands", "lots")
 
 
-def co_bidding_core(rows: DataFrame, k: int = 3) -> DataFrame:
+def co_bidding_core(rows: DataFrame, k: int = 3, crowded: int = CROWDED_LOT) -> DataFrame:
     """The firms that each keep meeting at least ``k`` other such firms, with all and core partners."""
-    partners = materialize(co_bidding_pairs(rows).selectExpr("bidder_a AS a", "bidder_b AS b"))
+    with intermediates(rows.sparkSession) as keep:
+        partners = keep(_pairs(rows, crowded, counted=False).selectExpr("bidder_a AS a", "bidder_b AS b"))
     core = k_core(partners, k).toDF("bidder_id", "core_partners")
     return degrees(partners).toDF("bidder_id", "partners").join(core, "bidder_id")
 

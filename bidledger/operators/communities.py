@@ -1,81 +1,120 @@
 """Communities of members that keep meeting in the same groups, found without listing pairs of members.
 
 Labels spread over the two-sided graph: each group takes the leading label of its members, and each member
-that of its groups. Spreading alone stalls at small fragments, so communities that prefer each other are
-then merged. This follows Liu and Murata, "An Efficient Algorithm for Optimizing Bipartite Modularity in
+that of its groups. Spreading alone stalls at small fragments, so communities that gain from it are then
+merged. This follows Liu and Murata, "An Efficient Algorithm for Optimizing Bipartite Modularity in
 Bipartite Networks" (2010). All work is linear in the number of memberships, and ties are broken by rule.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.operators.graph import both_ways
 from bidledger.operators.joins import lookup_join
-from bidledger.storage.workspace import materialize, materialize_measuring, scratch_folder
+from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
 
-def find_communities(memberships: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def find_communities(memberships: DataFrame) -> DataFrame:
     """Label each ``member`` with a ``community``, which is named after some member.
 
-    ``memberships`` is a stored table of distinct (``group``, ``member``) rows. The search ends with the
-    first pass that raises modularity, which is at most 1, by less than ``tolerance``.
+    ``memberships`` is a stored table of distinct (``group``, ``member``) rows. The search ends only when no two
+    communities would gain from merging. No pass lowers modularity, so the last is also the best.
     """
-    with scratch_folder(memberships.sparkSession) as scratch:
+    with intermediates(memberships.sparkSession) as keep:
+        search = CommunitySearch(memberships)
+        while search.advance():
+            pass
+        return keep(search.members.selectExpr("member", "label AS community"))
+
+
+class CommunitySearch:
+    """The labelled ``members`` and ``groups`` so far, and a ``modularity`` that they have at least."""
+
+    def __init__(self, memberships: DataFrame):
         groups = memberships.groupBy("group").agg(F.count("*").alias("group_degree"))
         members = memberships.groupBy("member").agg(F.count("*").alias("member_degree"))
         links = lookup_join(lookup_join(memberships, groups, ["group"]), members, ["member"])
-        links, measured = materialize_measuring(links, scratch, links=F.count("*"))
-        total = max(measured["links"], 1)
-
-        members = members.selectExpr("member", "member AS label", "member_degree AS degree")
-        modularity = 0.0
-        while True:
-            groups = materialize(_vote(links, members, "member", "group", total), scratch)
-            members, measured = materialize_measuring(
-                _vote(links, groups, "group", "member", total), scratch, gain=F.sum("gain")
-            )
-            previous, modularity = modularity, (measured["gain"] or 0) / total
-            if modularity - previous < tolerance:
-                return materialize(members.selectExpr("member", "label AS community"))
-            members = materialize(_merge_partners(links, members, groups, total), scratch)
+        self._links, measured = materialize_measuring(links, links=F.count("*"))
+        self._total = max(measured["links"], 1)
+        alone = members.selectExpr("member", "member AS label", "member_degree AS degree")
+        self.members, self.groups, self.modularity = self._spread(alone)
+
+    def advance(self) -> int:
+        """Merge communities, then let labels spread if that gains more. Returns how many were merged away."""
+        favourites, measured = materialize_measuring(self._favourites(), suitors=F.count("*"))
+        if not measured["suitors"]:
+            return 0
+        mergers, measured = materialize_measuring(self._mergers(favourites), count=F.count("*"), gain=F.sum("gain"))
+        self.members = materialize(_relabelled(self.members, mergers))
+        self.modularity += measured["gain"] / self._total
+
+        members, groups, modularity = self._spread(self.members)
+        if modularity > self.modularity:
+            self.members, self.groups, self.modularity = members, groups, modularity
+        else:
+            self.groups = materialize(_relabelled(self.groups, mergers))
+        return measured["count"]
+
+    def _spread(self, members: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+        groups = materialize(self._vote(members, "member", "group"))
+        members, measured = materialize_measuring(self._vote(groups, "group", "member"), gain=F.sum("gain"))
+        return members, groups, float(measured["gain"] or 0) / self._total
+
+    def _vote(self, labelled: DataFrame, voter: str, chooser: str) -> DataFrame:
+        """Give each ``chooser`` the label with the most votes beyond what the label's size alone would bring.
+
+        That allowance keeps a member who turns up everywhere from joining everything into one community. It
+        is taken in quarter votes, and ties go to the larger label so that fragments coalesce quickly.
+        """
+        voters = lookup_join(labelled, _volumes(labelled, "volume"), ["label"]).select(voter, "label", "volume")
+        degree = F.col(f"{chooser}_degree").alias("degree")
+        votes = lookup_join(self._links, voters, [voter]).groupBy(chooser, degree, "label", "volume").count()
+        by_chance = F.col("degree") * F.col("volume") / self._total
+        standing = F.col("count") - F.floor(4 * by_chance) / 4
+        best = F.max(F.struct(standing, "volume", "label", (F.col("count") - by_chance).alias("gain")))
+        return votes.groupBy(chooser, "degree").agg(best["label"].alias("label"), best["gain"].alias("gain"))
+
+    def _favourites(self) -> DataFrame:
+        """Each community that gains from joining a larger one, with the ``host`` that it gains most from."""
+        ends = lookup_join(self._links, self.members.selectExpr("member", "label AS a"), ["member"])
+        ends = lookup_join(ends, self.groups.selectExpr("group", "label AS b"), ["group"])
+        between = both_ways(ends.where("a <> b").select("a", "b")).toDF("label", "host")
+        between = between.groupBy("label", "host").count()
+
+        volumes = _volumes(self.members, "members").join(_volumes(self.groups, "groups"), "label")
+        between = lookup_join(between, volumes, ["label"])
+        between = lookup_join(between, volumes.toDF("host", "other_members", "other_groups"), ["host"])
+        gain = (F.col("count") - self._links_by_chance()).alias("gain")
+        wanted = between.where(gain > 0).where("(members, label) < (other_members, host)")
+        best = wanted.groupBy("label", "members", "groups").agg(F.max(F.struct(gain, "host")).alias("best"))
+        return best.select("label", "members", "groups", "best.*")
+
+    def _mergers(self, favourites: DataFrame) -> DataFrame:
+        """The communities that join their host in this pass, each with a ``gain`` that it is sure to bring.
+
+        One that is itself a host waits. A host takes its best suitor, and every other that still gains if
+        all its suitors join and none has a link to another.
+        """
+        hosts = favourites.select(F.col("host").alias("label")).distinct()
+        suitors = favourites.join(hosts, "label", "left_anti")
+        rivals = suitors.groupBy("host").agg(
+            F.sum("members").alias("other_members"),
+            F.sum("groups").alias("other_groups"),
+            F.max(F.struct("gain", "label"))["label"].alias("best"),
+        )
+        others = {f"other_{side}": F.col(f"other_{side}") - F.col(side) for side in ("members", "groups")}
+        crowding = F.when(F.col("label") == F.col("best"), 0).otherwise(self._links_by_chance())
+        compared = lookup_join(suitors, rivals, ["host"]).withColumns(others)
+        return compared.select("label", "host", (F.col("gain") - crowding).alias("gain")).where("gain > 0")
+
+    def _links_by_chance(self) -> Column:
+        return F.expr("members * other_groups + other_members * groups") / self._total
 
 
 def _volumes(labelled: DataFrame, name: str) -> DataFrame:
     return labelled.groupBy("label").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _vote(links: DataFrame, labelled: DataFrame, voter: str, chooser: str, total: int) -> DataFrame:
-    """Give each ``chooser`` the label with the most votes beyond what the label's size alone would bring.
-
-    That allowance keeps a member who turns up everywhere from joining everything into one community. It is
-    taken in quarter votes, and ties go to the larger label so that fragments coalesce quickly.
-    """
-    voters = lookup_join(labelled, _volumes(labelled, "volume"), ["label"]).select(voter, "label", "volume")
-    degree = F.col(f"{chooser}_degree").alias("degree")
-    votes = lookup_join(links, voters, [voter]).groupBy(chooser, degree, "label", "volume").count()
-    by_chance = F.col("degree") * F.col("volume") / total
-    standing = F.col("count") - F.floor(4 * by_chance) / 4
-    best = F.max(F.struct(standing, "volume", "label", (F.col("count") - by_chance).alias("gain")))
-    return votes.groupBy(chooser, "degree").agg(best["label"].alias("label"), best["gain"].alias("gain"))
-
-
-def _merge_partners(links: DataFrame, members: DataFrame, groups: DataFrame, total: int) -> DataFrame:
-    """Relabel ``members`` so that two communities become one where each gains most from the other."""
-    ends = lookup_join(links, members.selectExpr("member", "label AS a"), ["member"])
-    ends = lookup_join(ends, groups.selectExpr("group", "label AS b"), ["group"])
-    between = both_ways(ends.where("a <> b").select("a", "b")).groupBy("node", "neighbour").count()
-
-    volumes = _volumes(members, "members").join(_volumes(groups, "groups"), "label")
-    for end in ("node", "neighbour"):
-        between = lookup_join(between, volumes.toDF(end, f"{end}_members", f"{end}_groups"), [end])
-    by_chance = F.expr("node_members * neighbour_groups + neighbour_members * node_groups") / total
-    favourites = (
-        between.withColumn("gain", F.col("count") - by_chance)
-        .where("gain > 0")
-        .groupBy("node")
-        .agg(F.max(F.struct("gain", "neighbour"))["neighbour"].alias("favourite"))
-    )
-    pair = [F.greatest("node", "favourite").alias("label"), F.least("node", "favourite").alias("merged")]
-    mutual = favourites.groupBy(*pair).count().where("count = 2")
-    relabelled = lookup_join(members, mutual, ["label"], "left")
-    return relabelled.select("member", F.coalesce("merged", "label").alias("label"), "degree")
+def _relabelled(labelled: DataFrame, mergers: DataFrame) -> DataFrame:
+    joined = lookup_join(labelled, mergers.select("label", "host"), ["label"], "left")
+    return joined.withColumn("label", F.coalesce("host", "label")).drop("host")

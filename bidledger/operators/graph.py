@@ -4,14 +4,21 @@ Neighbours are aggregated and never collected, so a hub is no burden to any one
 to the shared folder: plans stay short, and a lost executor costs the current step at most.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidledger.operators.joins import every_slot, lookup_join, slots_for
-from bidledger.storage.workspace import materialize, materialize_measuring, scratch_folder
+from bidledger.operators.joins import SizedTable, every_slot, lookup_join, sized_join, slots_for
+from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
 EDGES_PER_SHARD = 100_000
 ITERATIONS_PER_WRITE = 5
+PEELED_EDGES_PER_TASK = 500_000
+FRAGILE_MARGIN = 64
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -28,16 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b, node, lowest = (F.col(name) for name in ("a", "b", "node", "lowest"))
     unsettled = F.count_if((lowest < node) & (F.col("degree") > 1))
-    with scratch_folder(edges.sparkSession) as scratch:
+    with intermediates(edges.sparkSession) as keep:
         # From here on every edge leads from a higher node a to a lower node b.
         edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
         while True:
-            edges = materialize(edges.where(a != b).distinct(), scratch)
+            edges = materialize(edges.where(a != b).distinct())
             nodes = both_ways(edges).groupBy("node")
             nodes = nodes.agg(F.least(node, F.min("neighbour")).alias("lowest"), F.count("*").alias("degree"))
-            nodes, measured = materialize_measuring(nodes, scratch, unsettled=unsettled)
+            nodes, measured = materialize_measuring(nodes, unsettled=unsettled)
             if not measured["unsettled"]:
-                return materialize(nodes.select(node, lowest.alias("component")))
+                return keep(nodes.select(node, lowest.alias("component")))
 
             large_star = lookup_join(edges, nodes.select(node.alias("b"), lowest), ["b"])
             large_star = large_star.select(a, lowest.alias("b")).distinct()
@@ -45,21 +52,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = small_star.select(F.when(b == lowest, a).otherwise(b).alias("a"), lowest.alias("b"))
 
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
+def k_core(edges: DataFrame, k: int, edges_per_task: int = PEELED_EDGES_PER_TASK) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours inside it: ``node`` and that ``degree``.
 
-    ``edges`` must be distinct, and stored, since they are read twice.
+    ``edges`` must be distinct, and stored, since every pass reads them; none rewrites them. In a pass, each
+    task takes a share of the edges between *fragile* nodes, which leaves out hubs, and peels as many layers as
+    it can see. Degrees are then lowered along the edges of the peeled nodes only.
     """
-    is_weak = F.col("degree") < k
-    with scratch_folder(edges.sparkSession) as scratch:
-        while True:
-            nodes, measured = materialize_measuring(degrees(edges), scratch, weak=F.count_if(is_weak))
-            if not measured["weak"]:
-                return materialize(nodes)
+    degree = F.col("degree")
+    is_fragile = degree < k + FRAGILE_MARGIN
+    measures = {"weak": F.count_if(degree < k), "fragile_ends": F.sum(F.when(is_fragile, degree))}
+    with intermediates(edges.sparkSession) as keep:
+        nodes, measured = materialize_measuring(degrees(edges), **measures)
+        while measured["weak"]:
+            fragile = edges
             for end in ("a", "b"):
-                weak = nodes.where(is_weak).select(F.col("node").alias(end))
-                edges = lookup_join(edges, weak, [end], "left_anti")
-            edges = materialize(edges, scratch)
+                fragile = sized_join(fragile, nodes.where(is_fragile).toDF(end, f"{end}_degree"), [end])
+            tasks = max(math.ceil(measured["fragile_ends"] / 2 / edges_per_task), 1)
+            weak = nodes.where(degree < k).select("node")
+            peeled = fragile.repartition(tasks, "a").mapInArrow(lambda share: _peel(share, k), weak.schema)
+            gone = SizedTable(weak.union(peeled).distinct())
+            nodes, measured = materialize_measuring(_remaining(nodes, edges, gone), **measures)
+        return keep(nodes)
+
+
+def _remaining(nodes: DataFrame, edges: DataFrame, gone: SizedTable) -> DataFrame:
+    """The nodes other than those just ``gone``, each with its degree lowered by its edges to them."""
+    cut = gone.join(both_ways(edges), ["node"], "left_semi")
+    changes = (
+        nodes.withColumn("stays", F.lit(True))
+        .union(gone.table.selectExpr("node", "0", "false"))
+        .union(cut.selectExpr("neighbour", "-1", "NULL"))
+    )
+    totals = changes.groupBy("node").agg(F.sum("degree").alias("degree"), F.bool_and("stays").alias("stays"))
+    return totals.where("stays").drop("stays")
+
+
+def _peel(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The nodes whose degree falls below ``k`` when weak nodes are removed along these edges alone."""
+    degree, neighbours = {}, defaultdict(list)
+    for batch in batches:
+        for end, other in ("ab", "ba"):
+            nodes = batch[end].to_pylist()
+            degree.update(zip(nodes, batch[f"{end}_degree"].to_pylist()))
+            for node, neighbour in zip(nodes, batch[other].to_pylist()):
+                neighbours[node].append(neighbour)
+    gone = [node for node in degree if degree[node] < k]
+    for neighbour in (neighbour for node in gone for neighbour in neighbours[node]):
+        degree[neighbour] -= 1
+        if degree[neighbour] == k - 1:
+            gone.append(neighbour)
+    if gone:
+        yield pa.record_batch({"node": pa.array(gone, batch["a"].type)})
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -75,13 +119,13 @@ def pagerank(
     ``edges`` must be distinct and have a ``weight``. They are shuffled once, by sending node, and stay in
     place; only scores move after that. A hub's edges are cut into shards that each get a copy of its score.
     """
-    with scratch_folder(edges.sparkSession) as scratch:
-        links = both_ways(materialize(edges, scratch))
+    with intermediates(edges.sparkSession) as keep:
+        links = both_ways(materialize(edges))
         nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
         shards = slots_for(F.col("degree"), edges_per_shard)
         nodes = nodes.withColumns({"id": F.monotonically_increasing_id(), "shards": shards})
         hubs = F.count_if(shards > 1)
-        nodes, measured = materialize_measuring(nodes, scratch, size=F.count("*"), hubs=hubs)
+        nodes, measured = materialize_measuring(nodes, size=F.count("*"), hubs=hubs)
         even_share = 1 / max(measured["size"], 1)
         # Without hubs the scores already lie where they are needed, which saves every other shuffle.
         key = ["id", "shard"] if measured["hubs"] else ["id"]
@@ -96,8 +140,8 @@ def pagerank(
                 scores = transitions.join(copies, key).groupBy("target", "target_shards").agg(received)
                 scores = scores.toDF("id", "shards", "score")
                 if iteration % ITERATIONS_PER_WRITE == 0:
-                    scores = materialize(scores, scratch)
-            return materialize(nodes.join(scores, "id").select("node", "degree", "score"))
+                    scores = materialize(scores)
+            return keep(nodes.join(scores, "id").select("node", "degree", "score"))
         finally:
             transitions.unpersist()
 

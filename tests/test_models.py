@@ -14,7 +14,7 @@ from bidledger.models import queries
 from bidledger.models.anomalies import anomaly_scores
 from bidledger.models.markets import classify_market_from_title
 from bidledger.models.prices import estimate_missing_prices
-from bidledger.models.recommendations import ANY_MARKET, recommend_suppliers
+from bidledger.models.recommendations import ANY_MARKET, recommend_suppliers, slots_to_fetch
 from bidledger.models.segments import buyer_segments
 from bidledger.models.single_bid import predict_single_bid
 from bidledger.sources.tables import tender_rows
@@ -181,6 +181,17 @@ def test_recommendations_equal_scoring_every_pair(spark, data_dir):
     assert_same_rows(found, expected)
 
 
+def test_a_hot_buyer_goes_deep_only_where_its_suppliers_rank_and_in_many_tasks(spark):
+    field = ("'XA' AS tender_country", "if(id < 20000, '45', '72') AS market", "string(id) AS bidder_id")
+    suppliers = spark.range(40_000).selectExpr(*field, "1L AS supplier_wins", "id + 1 AS slot")
+    wins = spark.range(10_000, 20_001).selectExpr(*field, "'hot' AS buyer_id", "1L AS wins")
+
+    slots = slots_to_fetch(wins, suppliers, n=10).select("market", F.spark_partition_id()).collect()
+
+    assert Counter(market for market, _ in slots) == {"45": 10_010, "72": 11}
+    assert max(Counter(task for _, task in slots).values()) < len(slots) / 3
+
+
 def test_recommendations_foresee_new_suppliers_better_than_popularity(spark, sample_dir):
     earlier, later = (
         [award[:2] for award in rows_for(sample_dir, f"{AWARDS} AND year(tender_year) {side} 2018")]
