@@ -1,7 +1,8 @@
 """The export's CSV dialect as column expressions: blank lines, quoting and typed fields.
 
 Fields are separated by semicolons. A double quote that starts a field protects everything up to its
-closing quote, and inside it a doubled quote stands for one. Anywhere else a quote is plain text.
+closing quote, and inside it a doubled quote stands for one. Blank text after the closing quote is dropped;
+other text there leaves the field as it was written, quotes included. Anywhere else a quote is plain text.
 """
 
 from pyspark.sql import Column
@@ -26,8 +27,8 @@ _FIELD_FORMATS = {
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or only spaces."""
-    return F.ltrim(line) == ""
+    """Whether a line holds nothing but spaces and control characters."""
+    return ~line.rlike(r"[^\x00-\x20]")
 
 
 def split_fields(record: Column) -> Column:
@@ -39,8 +40,8 @@ def split_fields(record: Column) -> Column:
 
 def _fields_of(stretch: Column) -> Column:
     inside = F.replace(F.regexp_extract(stretch, f'^"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(stretch, f'^"{_QUOTED_TEXT}"?', "")
-    return F.when(stretch.startswith('"'), F.array(F.concat(inside, after))).otherwise(F.split(stretch, ";"))
+    field = F.when(stretch.rlike(rf'^"{_QUOTED_TEXT}"?+[\x00-\x20]*+\z'), inside).otherwise(stretch)
+    return F.when(stretch.startswith('"'), F.array(field)).otherwise(F.split(stretch, ";"))
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:

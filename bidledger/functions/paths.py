@@ -21,6 +21,11 @@ def stays_inside(path: Column) -> Column:
     return ~path.rlike(r"^/|(?:^|/)\.\.(?:/|\z)")
 
 
+def normalized(path: Column) -> Column:
+    """A relative path without the empty and ``.`` segments that a file system passes over."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")), "/")
+
+
 def is_export_file(path: Column) -> Column:
     """Whether a raw-zone file is part of the export. Subfolders of a country hold stale copies."""
     return path.rlike(rf"^{COUNTRY_DATA}/(?:[^/]++/)?+[^/]++\z")

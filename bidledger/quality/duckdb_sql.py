@@ -45,7 +45,8 @@ FROM diagnosed WHERE field_count <> 138 OR bad_column IS NOT NULL
 DUPLICATE_EXPORT_FILES = """
 WITH files AS (
     SELECT file_path, list((line_no, line_text) ORDER BY line_no) AS content FROM csv_lines
-    WHERE file_path SIMILAR TO 'country_data/([^/]+/)?[^/]+' AND line_no > 1 AND trim(line_text, ' ') <> ''
+    WHERE file_path SIMILAR TO 'country_data/([^/]+/)?[^/]+' AND line_no > 1
+      AND regexp_matches(line_text, '[^\\x00-\\x20]')
     GROUP BY file_path
 )
 SELECT file_path,

@@ -23,9 +23,10 @@ def header_check(lines: DataFrame) -> DataFrame:
     """Per file, at any depth: how its header differs from the common layout, and its data lines."""
     # Grouping on the header text, null on all other lines, shrinks each file to two rows by hashing alone.
     header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
+    has_data = (F.col("line_no") > 1) & (F.ltrim("line_text") != "")
     files = (
         lines.groupBy("file_path", header)
-        .agg(F.count_if(is_record_line()).alias("data_lines"))
+        .agg(F.count_if(has_data).alias("data_lines"))
         .groupBy("file_path")
         .agg(header_names(F.max("header")).alias("names"), F.sum("data_lines").alias("data_lines"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.functions.paths import part_path, stays_inside
-from bidledger.schema import COUNTRY_DATA, HEADER_LINE
+from bidledger.schema import COUNTRY_DATA
 from bidledger.storage import folders
 from bidledger.storage.task_files import new_file, open_filesystem
 from bidledger.storage.workspace import new_folder
@@ -17,7 +17,7 @@ def write_line_files(lines: DataFrame, raw_zone: str, part_lines: int = PART_LIN
     """Write a line table as text files below an empty ``raw_zone``, and return the number written.
 
     A file of more than ``part_lines`` lines is written as parts by separate tasks; the raw zone's readers
-    see them as one file. A part that has no header of its own gets the standard one.
+    see them as one file. Every part starts with the file's own header, or with an empty line if it has none.
     """
     spark = lines.sparkSession
     if folders.child_names(spark, raw_zone):
@@ -29,21 +29,18 @@ def write_line_files(lines: DataFrame, raw_zone: str, part_lines: int = PART_LIN
         path = part_path(*(value.as_py() for value in key))
         ordered = rows.sort_by("line_no")
         texts = ordered["line_text"].to_numpy().tolist()
-        header = texts.pop(0) if ordered["line_no"][0].as_py() == 1 else ""
-        # Spark's reader passes over blank lines and would take the first record for the header.
-        texts.insert(0, header if header.strip("\ufeff \t") else HEADER_LINE)
-        filesystem, root = open_filesystem(uri)
-        with new_file(filesystem, f"{root}/{path}") as target:
-            target.write("\n".join([*texts, ""]).encode())
+        if ordered["line_no"][0].as_py() != 1:
+            texts.insert(0, "")
+        with new_file(*open_filesystem(uri), path) as target:
+            # A text that ends in CR keeps it only if its line ends in CRLF.
+            target.write("\n".join([*texts, ""]).encode().replace(b"\r\n", b"\r\r\n"))
         return pa.table({"path": [path]})
 
-    return (
-        lines.where(stays_inside(F.col("file_path")))
-        .withColumn("part", F.floor((F.col("line_no") - 1) / part_lines))
-        .groupBy("file_path", "part")
-        .applyInArrow(write_part, "path string")
-        .count()
-    )
+    line_no = F.col("line_no")
+    lines = lines.where(stays_inside(F.col("file_path"))).withColumn("part", F.floor((line_no - 1) / part_lines))
+    later_parts = lines.where(line_no > part_lines).select("file_path", "part").distinct()
+    headers = later_parts.join(lines.where(line_no == 1).drop("part"), "file_path")
+    return lines.unionByName(headers).groupBy("file_path", "part").applyInArrow(write_part, "path string").count()
 
 
 def restore_raw_zone(lines: DataFrame) -> str:

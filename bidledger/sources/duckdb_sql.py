@@ -26,17 +26,17 @@ def _typed_columns(position: str) -> str:
     )
 
 
-_SPLIT_LINES = """
+_SPLIT_LINES = r"""
 split_lines AS MATERIALIZED (
     SELECT file_path, line_no, [
-        CASE WHEN field LIKE '"%'
+        CASE WHEN field SIMILAR TO '"([^"]|"")*("[\x00-\x20]*)?'
              THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
-                  || regexp_replace(field, '^"(?:[^"]|"")*"?', '')
              ELSE field END
         FOR field IN regexp_extract_all(';' || line_text, ';((?:"(?:[^"]|"")*"?)?[^;]*)', 1)
     ] AS fields
     FROM csv_lines
-    WHERE file_path SIMILAR TO 'country_data/([^/]+/)?[^/]+' AND line_no > 1 AND trim(line_text, ' ') <> ''
+    WHERE file_path SIMILAR TO 'country_data/([^/]+/)?[^/]+' AND line_no > 1
+      AND regexp_matches(line_text, '[^\x00-\x20]')
 )"""
 
 RECORDS = f"{_SPLIT_LINES}, records AS (SELECT *, {_typed_columns('{0}')} FROM split_lines)"

@@ -42,11 +42,7 @@ def bind_fields(records: DataFrame, keep: Sequence[str] = ORIGIN) -> DataFrame:
 
 
 def parse_by_position(lines: DataFrame, keep: Sequence[str] = ORIGIN) -> DataFrame:
-    """One typed record per line, read as leniently as ``raw_zone.read_csv_files`` reads files.
-
-    The two differ only on malformed input: Spark's file reader also skips a line of nothing but tabs, and
-    keeps the quotes of a field that goes on after its closing quote.
-    """
+    """One typed record per line, exactly as ``raw_zone.read_csv_files`` reads the same lines from files."""
     return bind_fields(split_lines(lines), keep)
 
 

@@ -1,104 +1,109 @@
 """Records whose quoted fields span several lines, assembled without giving a whole file to one task.
 
 Spark's ``multiLine`` reader cannot split a file, because a line's meaning depends on whether a quote is
-open before it. But a line can do only three things to that one bit: leave it, flip it, or settle it
-whatever it was. The same holds for a block of lines. So blocks are summarised in parallel, a pass over
-the summaries tells each block how it starts, and the blocks are then read in parallel too.
+open before it. Here each file split is traced for both cases, a pass over one summary per split tells each
+which case holds, and only the lines of records that span several are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidledger.functions.csv_text import ends_inside_quotes, is_blank, split_fields
-from bidledger.functions.paths import is_export_file
+from bidledger.operators.joins import sized_join
 from bidledger.sources.line_tables import bind_fields
+from bidledger.sources.raw_zone import scan_raw_zone, split_id
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_BEFORE_SPLIT = -1
 
-BLOCK_LINES = 20_000
-_BLOCK = ("file_path", "block")
 
+def read_multiline(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """``file_path`` and the 138 typed columns of each record, keeping line breaks inside quotes."""
+    records = assemble_records(spark, raw_zone).withColumn("fields", split_fields(F.col("record_text")))
+    return bind_fields(records, keep=["file_path"])
 
-def parse_multiline(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One typed record per record of a line table, keeping line breaks inside quotes."""
-    records = assemble_records(lines, block_lines)
-    return bind_fields(records.withColumn("fields", split_fields(F.col("record_text"))))
 
+def assemble_records(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """Each record's ``file_path`` and ``record_text``, its lines joined by LF.
 
-def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Each record's ``file_path``, first ``line_no`` and ``record_text``, its lines joined by LF."""
+    Every scan must cut the files alike. By default the cuts follow the number of cores, which changes when an
+    executor is lost, so this fixes the session's ``spark.sql.files.minPartitionNum`` if it is unset.
+    """
+    spark.conf.set(_FEWEST_SPLITS, spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism)
     text = F.col("line_text")
-    steps = lines.where(is_export_file(F.col("file_path")) & (F.col("line_no") > 1)).withColumns(
+    steps = scan_raw_zone(spark, raw_zone).withColumns(
         {
-            "block": F.floor(F.col("line_no") / block_lines),
+            "split": split_id(),
             "opens": ends_inside_quotes(text, starts_inside=False),
             "stays_open": ends_inside_quotes(text, starts_inside=True),
         }
     )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    started_here = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(in_block)
-    placed = (
-        steps.join(_block_starts(steps), list(_BLOCK))
-        .withColumn("continues", _open_before(in_block, F.col("open_since").isNotNull()))
-        .withColumn("record_line", F.coalesce(started_here, "open_since"))
-    )
+    trace = F.arrow_udf(_trace, "line long, if_closed long, if_open long").asNondeterministic()
+    traced = steps.withColumn("trace", trace("split", "split_start", "opens", "stays_open"))
+    traced = traced.select("*", "trace.*").where((F.col("line") > 0) | (F.col("split_start") > 0))
 
-    stands_alone = ~F.col("continues") & ~F.col("opens")
-    single = placed.where(stands_alone & ~is_blank(text))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = (
-        placed.where(~stands_alone)
-        .groupBy("file_path", "record_line")
-        .agg(F.array_join(pieces["line_text"], "\n").alias("record_text"))
-        .withColumnRenamed("record_line", "line_no")
-    )
-    return single.select("file_path", "line_no", text.alias("record_text")).unionByName(joined)
+    entered_open = F.coalesce("open", F.raise_error("The files or the size of splits changed during the read"))
+    first_line = F.when(entered_open, F.col("if_open")).otherwise(F.col("if_closed"))
+    placed = sized_join(traced, _split_entries(traced), ["split"], "left").withColumn("first", first_line)
 
+    stands_alone = (F.col("first") == F.col("line")) & ~F.col("opens")
+    record = F.when(F.col("first") == _BEFORE_SPLIT, F.col("record")).otherwise(F.struct("split", "first"))
+    pieces = F.sort_array(F.collect_list(F.struct("part", "split_start", "line", "line_text")))
+    joined = placed.where(~stands_alone).groupBy("file_path", record.alias("record"))
+    joined = joined.agg(F.array_join(pieces["line_text"], "\n").alias("record_text")).drop("record")
+    return joined.union(placed.where(stands_alone & ~is_blank(text)).select("file_path", text))
 
-def _open_before(steps: WindowSpec, open_at_start: Column) -> Column:
-    """Whether a quote is open before each step, be it a line or a block.
 
-    After a step a quote is open if it ``opens`` one from outside, or ``stays_open`` from inside. The state
-    is thus that of the last step where both agree, inverted once for each step that flipped it since.
-    """
-    earlier = steps.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    flipped = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
-    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
-    return F.coalesce(settled, open_at_start) != flipped
-
-
-def _block_summaries(steps: DataFrame) -> DataFrame:
-    """Each block as one step, with the line of its last opened record for both ways of entering it."""
-    opens, stays_open, line_no = F.col("opens"), F.col("stays_open"), F.col("line_no")
-    # Most lines leave the state alone. All of those in a block become one row before the shuffle.
-    marks = steps.select(*_BLOCK, opens, stays_open, F.when(opens | ~stays_open, line_no).alias("line_no"))
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    traced = marks.fillna(0, "line_no").distinct()
-    traced = traced.withColumns(
-        {"if_closed": _open_before(in_block, F.lit(False)), "if_open": _open_before(in_block, F.lit(True))}
-    )
+def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Each line's number in its split, and that of its record's first line for both ways of entering the split.
 
-    def open_at_end(open_before: str) -> Column:
-        return F.max_by(F.when(F.col(open_before), stays_open).otherwise(opens), line_no)
+    Only a line's two quote flags come here. A file's header leaves the state as it is.
+    """
+    current = None
+    for batch in batches:
+        lines, if_closed, if_open = [], [], []
+        for split, split_start, opens, stays_open in zip(*(column.to_pylist() for column in batch)):
+            if split != current:
+                current, line, open_since = split, 0, [None, _BEFORE_SPLIT]
+            lines.append(line)
+            for case, firsts in enumerate((if_closed, if_open)):
+                continues = open_since[case] is not None
+                firsts.append(open_since[case] if continues else line)
+                if line or split_start:
+                    open_since[case] = firsts[-1] if (stays_open if continues else opens) else None
+            line += 1
+        columns = [pa.array(numbers, pa.int64()) for numbers in (lines, if_closed, if_open)]
+        yield pa.StructArray.from_arrays(columns, ["line", "if_closed", "if_open"])
+
+
+def _split_entries(traced: DataFrame) -> DataFrame:
+    """Per ``split``, whether a quote is ``open`` at its start, and if so the ``record`` that runs into it.
+
+    A split can only leave the state, flip it, or settle it whatever it was. The state is thus that after the
+    last split that settled it, inverted once for each split that flipped it since.
+    """
 
-    def last_opening(open_before: str) -> Column:
-        return F.max(F.when(opens & ~F.col(open_before), line_no))
+    def open_at_end(first: str) -> Column:
+        starts_record = F.col(first) == F.col("line")
+        return F.max_by(F.when(starts_record, F.col("opens")).otherwise(F.col("stays_open")), "line")
 
-    return traced.groupBy(*_BLOCK).agg(
+    summaries = traced.groupBy("split", "file_path", "part", "split_start").agg(
         open_at_end("if_closed").alias("opens"),
         open_at_end("if_open").alias("stays_open"),
-        last_opening("if_closed").alias("opening_if_closed"),
-        last_opening("if_open").alias("opening_if_open"),
+        F.max("if_closed").alias("last_if_closed"),
+        F.max("if_open").alias("last_if_open"),
     )
+    in_file = Window.partitionBy("file_path").orderBy("part", "split_start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, is_open = F.col("opens"), F.col("stays_open"), F.col("open")
+    flipped = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
 
-
-def _block_starts(steps: DataFrame) -> DataFrame:
-    """Per block, ``open_since``: the first line of the record that runs into it, or null."""
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    entered_open = F.col("entered_open")
-    opening = F.when(entered_open, F.col("opening_if_open")).otherwise(F.col("opening_if_closed"))
-    earlier_opening = F.max(opening).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _block_summaries(steps)
-        .withColumn("entered_open", _open_before(in_file, F.lit(False)))
-        .select(*_BLOCK, F.when(entered_open, earlier_opening).alias("open_since"))
-    )
+    last = F.when(is_open, F.col("last_if_open")).otherwise(F.col("last_if_closed"))
+    last_record = F.when(last != _BEFORE_SPLIT, F.struct("split", last.alias("first")))
+    record = F.when(is_open, F.last(last_record, ignorenulls=True).over(earlier))
+    entries = summaries.withColumn("open", F.coalesce(settled, F.lit(False)) != flipped)
+    return entries.select("split", "open", record.alias("record"))

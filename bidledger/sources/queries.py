@@ -13,10 +13,10 @@ from bidledger.sources import tables
 from bidledger.sources.archives import Archives
 from bidledger.sources.countries import manifest, read_country_list, report_unavailable, write_country_list
 from bidledger.sources.line_tables import parse_by_header
-from bidledger.sources.multiline import parse_multiline
-from bidledger.sources.raw_zone import read_lines, read_raw_zone
+from bidledger.sources.multiline import read_multiline
+from bidledger.sources.raw_zone import read_raw_zone
 from bidledger.sources.snapshot import read_snapshot, register_view
-from bidledger.storage.workspace import new_folder, stored
+from bidledger.storage.workspace import intermediates, new_folder, stored
 
 YEARS_WITHIN_COUNTRY_TOTALS = """
 WITH years AS (
@@ -61,9 +61,9 @@ def csv_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_multiline_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's records with quoted line breaks kept, so that a long title does not split a tender."""
-    lines = read_lines(spark, restore_raw_zone(tables.csv_lines(spark, data_dir)))
+    records = read_multiline(spark, restore_raw_zone(tables.csv_lines(spark, data_dir)))
     shown = ["file_path", "tender_id", "tender_title", "tender_year", "bidder_name", "final_price"]
-    return _with_year_and_price(parse_multiline(lines)).select(*shown)
+    return _with_year_and_price(records).select(*shown)
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,11 @@ def country_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records inside the usable archives, stored in full with the country and member of each."""
-    archives = Archives(tables.country_list(spark, data_dir), tables.country_archives(spark, data_dir))
     folder = new_folder(spark, "extract")
-    archives.report_skipped(f"{folder}/skipped")
-    records = _with_year_and_price(stored(archives.records(), f"{folder}/records"))
+    with intermediates(spark):
+        archives = Archives(tables.country_list(spark, data_dir), tables.country_archives(spark, data_dir))
+        archives.report_skipped(f"{folder}/skipped")
+        records = _with_year_and_price(stored(archives.records(), f"{folder}/records"))
     shown = ["tender_id", "tender_country", "tender_year", "buyer_name", "bidder_name", "final_price"]
     return records.select("country", "member", "archive_id", *shown)
 

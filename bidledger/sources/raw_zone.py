@@ -1,53 +1,100 @@
-"""The raw zone: semicolon-separated export files in ``<raw zone>/country_data/<country>/``."""
+"""The raw zone: semicolon-separated export files in ``<raw zone>/country_data/<country>/``.
 
-from urllib.parse import urlsplit
+Files are scanned as text and parsed by the same expressions as the members of archives. Spark's CSV reader
+would fail on a line of over 20,480 fields, split one at a lone CR, and take a record for a blank header.
+"""
 
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidledger.functions.csv_text import parse_field_sql
+from bidledger.functions.csv_text import header_names, is_blank, split_fields
 from bidledger.functions.paths import part_number, percent_decoded, whole_file_path
 from bidledger.operators.joins import sized_join
-from bidledger.schema import COUNTRY_DATA, RAW_COLUMNS
+from bidledger.schema import COUNTRY_DATA
+from bidledger.sources.line_tables import bind_fields, expected_names
 from bidledger.storage import folders
-from bidledger.storage.editions import Editions
+from bidledger.storage.task_files import line_runs, open_file
 from bidledger.storage.workspace import materialize
 
-CSV_OPTIONS = {"header": True, "sep": ";", "escape": '"', "mode": "PERMISSIVE"}
-TEXT_SCHEMA = ", ".join(f"{column.header} string" for column in RAW_COLUMNS)
+LINE_END = "\n"
+# What a scan gives. The lines of one split follow each other, in order, within one task.
+SCAN_SCHEMA = "file_uri string, split_start long, split_length long, line_text string"
 
 
 def country_data_folder(spark: SparkSession, raw_zone: str) -> str:
-    """The folder of country folders. In a zone filled by landing archives, that of the last landing."""
-    landing = Editions(spark, raw_zone).latest()
-    folder = f"{landing.folder if landing else raw_zone}/{COUNTRY_DATA}"
+    """The folder of country folders, which must exist."""
+    folder = f"{raw_zone}/{COUNTRY_DATA}"
     folders.require(spark, folder, "raw zone")
     return folder
 
 
-def read_csv_files(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
-    """Read files, folders or globs as one table of the 138 typed columns, with each row's ``file_uri``.
+def read_csv_files(spark: SparkSession, paths: str | list[str], check_header: bool = False) -> DataFrame:
+    """Read files, folders or globs as one table of the 138 typed columns, with each row's ``file_uri``."""
+    return parse_scan(scanned_lines(spark.read.text(paths, lineSep=LINE_END)), "file_uri", check_header)
 
-    Each line after a file's header is one record, and fields bind by position whatever the header says.
-    Damaged records are kept: missing and unparsable fields are null and surplus ones are dropped. Large
-    files are split among tasks, and only the columns that a query uses are parsed. ``options`` go to
-    Spark's CSV reader; ``enforceSchema=False``, for one, turns a wrong header into an error.
-    """
-    return with_types(spark.read.schema(TEXT_SCHEMA).options(**{**CSV_OPTIONS, **options}).csv(paths))
 
+def read_raw_zone(spark: SparkSession, raw_zone: str, check_header: bool = False) -> DataFrame:
+    """Read every country folder, but not its subfolders, with ``file_path`` relative to the raw zone."""
+    return parse_scan(scan_raw_zone(spark, raw_zone), "file_path", check_header)
 
-def with_types(scan: DataFrame) -> DataFrame:
-    """Parse a batch or streaming CSV scan that was read under ``TEXT_SCHEMA``."""
-    typed = (f"{parse_field_sql(column.header, column.type)} AS {column.name}" for column in RAW_COLUMNS)
-    return scan.selectExpr("_metadata.file_path AS file_uri", *typed)
 
+def scanned_lines(scan: DataFrame) -> DataFrame:
+    """A batch or streaming text scan under ``SCAN_SCHEMA``, less the CR of each CRLF."""
+    text = F.col("value")
+    return scan.select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+    )
 
-def read_raw_zone(spark: SparkSession, raw_zone: str, **options) -> DataFrame:
-    """Read every country folder, but not its subfolders, with ``file_path`` relative to the raw zone."""
+
+def split_id() -> Column:
+    return F.xxhash64("file_uri", "split_start", "split_length")
+
+
+def parse_scan(lines: DataFrame, origin: str, check_header: bool = False) -> DataFrame:
+    """The column ``origin`` and the 138 typed columns of scanned lines, without a shuffle.
+
+    Each line after a file's first is one record unless it is blank, and fields bind by position. Damaged
+    records are kept: missing and unparsable fields are null and surplus ones are dropped. The header is
+    ignored, unless ``check_header`` makes a wrong one an error.
+    """
+    text, is_header = F.col("line_text"), F.col("opens_split") & (F.col("split_start") == 0)
+    opens_split = F.arrow_udf(_starts_of_runs, "boolean").asNondeterministic()(split_id())
+    is_record = ~is_header & ~is_blank(text)
+    if check_header:
+        complaint = F.raise_error(F.concat(F.lit("The header does not conform in "), "file_uri"))
+        is_record = F.when(is_header & (header_names(text) != expected_names()), complaint).otherwise(is_record)
+    records = lines.withColumn("opens_split", opens_split).where(is_record)
+    return bind_fields(records.withColumn("fields", split_fields(text)), keep=[origin])
+
+
+def scan_raw_zone(spark: SparkSession, raw_zone: str, subfolders: bool = False) -> DataFrame:
+    """The scanned lines of the country folders, with the ``file_path`` and ``part`` that each belongs to."""
     folder = country_data_folder(spark, raw_zone)
-    records = read_csv_files(spark, [f"{folder}/*"] if folders.child_names(spark, folder) else [], **options)
-    file_path = whole_file_path(_stored_path(spark, folder, F.col("file_uri")))
-    return records.withColumn("file_uri", file_path).withColumnRenamed("file_uri", "file_path")
+    paths = [f"{folder}/*"] if folders.child_names(spark, folder) else []
+    lines = scanned_lines(spark.read.text(paths, lineSep=LINE_END, recursiveFileLookup=subfolders))
+    if hidden := hidden_files(spark, folder, subfolders):
+        uris = spark.createDataFrame(pa.table({"uri": hidden})).repartition(len(hidden))
+        lines = lines.union(uris.mapInArrow(_read_whole_files, SCAN_SCHEMA))
+    stored_path = _stored_path(spark, folder, F.col("file_uri"))
+    return lines.withColumns({"file_path": whole_file_path(stored_path), "part": part_number(stored_path)})
+
+
+def hidden_files(spark: SparkSession, folder: str, subfolders: bool = False) -> list[str]:
+    """The URIs of the country folders' files that Spark's readers pass over for how their names start."""
+    levels = [folder, f"{folder}/*"]
+    while subfolders and folders.matches_any(spark, f"{levels[-1]}/*/*"):
+        levels.append(f"{levels[-1]}/*")
+    uris = (uri for level in levels for uri in folders.files_matching(spark, f"{level}/[._]*"))
+    # Spark does read a name like _a=b.
+    return [uri for uri in uris if (name := unquote(uri.rpartition("/")[2]))[0] == "." or "=" not in name]
 
 
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -56,23 +103,14 @@ def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
     Tasks number the lines of their own file splits, which are then shifted by the line counts of the
     splits before them. Splits can differ between two scans, so the first and only scan is stored.
     """
-    folder = country_data_folder(spark, raw_zone)
-    scanned = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    split_key = ["file_uri", "split_start"]
-    stored_path = _stored_path(spark, folder, F.col("file_uri"))
+    scanned = scan_raw_zone(spark, raw_zone, subfolders=True).drop("file_uri", "split_length")
+    scanned = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    split_key = ["file_path", "part", "split_start"]
     repeated_header = ((F.col("part") > 0) & (F.col("split_start") == 0)).cast("int")
     in_file = Window.partitionBy("file_path").orderBy("part", "split_start")
     splits = (
         scanned.groupBy(*split_key)
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        .withColumns({"file_path": whole_file_path(stored_path), "part": part_number(stored_path)})
         .withColumn("first", F.col("first") + repeated_header)
         .withColumn("last_line_no", F.sum(F.col("last") - F.col("first") + 1).over(in_file))
     )
@@ -84,6 +122,23 @@ def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
     )
 
 
+def _starts_of_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each of a task's numbers differs from the one before. Text scans have no row index to tell."""
+    previous = None
+    for batch in filter(len, batches):
+        numbers = batch.to_numpy()
+        yield pa.array(np.append(numbers[0] != previous, numbers[1:] != numbers[:-1]))
+        previous = numbers[-1]
+
+
+def _read_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        with open_file(uri) as content:
+            for lines in line_runs(content):
+                origin = [pa.repeat(value, len(lines)) for value in (uri, 0, 0)]
+                yield pa.record_batch([*origin, lines], ["file_uri", "split_start", "split_length", "line_text"])
+
+
 def _stored_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     """A scanned file's path from ``country_data`` on."""
     location = urlsplit(folders.uri_of(spark, folder))

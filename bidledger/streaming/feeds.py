@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidledger.schema import COUNTRY_DATA
-from bidledger.sources.raw_zone import CSV_OPTIONS, TEXT_SCHEMA, with_types
+from bidledger.sources.raw_zone import LINE_END, hidden_files, parse_scan, scanned_lines
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def csv_feed(spark: SparkSession, raw_zone: str, batch_bytes: int | None = None) -> DataFrame:
-    """The typed records of files as they appear in the country folders. A file must appear whole."""
-    reader = spark.readStream.schema(TEXT_SCHEMA).options(**_arrival_options(spark, batch_bytes))
-    return with_types(reader.options(**CSV_OPTIONS).csv(f"{raw_zone}/{COUNTRY_DATA}/*"))
+    """The typed records of files as they appear in the country folders. A file must appear whole.
+
+    File streams take names that start with ``_`` or ``.`` for uploads in progress and never read them. If a
+    ``.csv`` file has such a name, the stream refuses to start.
+    """
+    folder = f"{raw_zone}/{COUNTRY_DATA}"
+    if unreadable := [uri for uri in hidden_files(spark, folder) if uri.lower().endswith(".csv")]:
+        raise ValueError(f"A stream would pass over these files; rename them: {', '.join(unreadable)}")
+    scan = spark.readStream.options(**_arrival_options(spark, batch_bytes)).text(f"{folder}/*", lineSep=LINE_END)
+    return parse_scan(scanned_lines(scan), "file_uri")
 
 
 def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:

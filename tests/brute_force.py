@@ -1,6 +1,5 @@
 """Slow, obvious, single-machine versions of what SQL cannot state, to compare the Spark jobs with."""
 
-import csv
 import io
 import math
 import re
@@ -13,9 +12,30 @@ from decimal import ROUND_HALF_UP, Decimal
 from bidledger.schema import AMOUNT, INT, RAW_COLUMNS, TEXT
 
 
-def split(text):
-    """The records of a text as lists of fields, by Python's own CSV reader."""
-    return list(csv.reader(io.StringIO(text, newline="\n"), delimiter=";"))
+def is_blank(text):
+    return all(character <= " " for character in text)
+
+
+def read_record(text, start=0):
+    """The fields of the record that begins at ``start``, and where it ends, one character at a time."""
+    fields, at = [], start
+    while True:
+        begin, inside, closed_at = at, None, None
+        if text[at : at + 1] == '"':
+            inside, at = "", at + 1
+            while at < len(text) and (text[at] != '"' or text[at : at + 2] == '""'):
+                inside, at = inside + text[at], at + 1 + (text[at] == '"')
+            closed_at = at = min(at + 1, len(text))
+        while at < len(text) and text[at] not in ";\n":
+            at += 1
+        fields.append(inside if inside is not None and is_blank(text[closed_at:at]) else text[begin:at])
+        if text[at : at + 1] != ";":
+            return fields, at
+        at += 1
+
+
+def split(line):
+    return read_record(line)[0]
 
 
 def parse_field(text, column_type):
@@ -58,12 +78,12 @@ def export_files(lines):
 
 def multiline_records(lines):
     """The fields of each record in a file's lines, with quoted line breaks kept."""
-    reader = csv.reader(io.StringIO("\n".join(lines), newline="\n"), delimiter=";")
-    records, first_line = [], 0
-    for fields in reader:
-        if lines[first_line].strip(" "):
+    text, records, start = "\n".join(lines), [], 0
+    while start < len(text):
+        fields, end = read_record(text, start)
+        if not is_blank(text[start:end]):
             records.append(fields)
-        first_line = reader.line_num
+        start = end + 1
     return records
 
 
@@ -93,11 +113,11 @@ def latest_members(downloads, countries):
 
 def archive_records(downloads, countries):
     return [
-        parse_record(split(line)[0]) | {"country": country, "member": name, "archive_id": archive_id}
+        parse_record(split(line)) | {"country": country, "member": name, "archive_id": archive_id}
         for (country, name), (archive_id, content) in latest_members(downloads, countries).items()
         if "/" not in name
         for line in re.split(r"\r?\n", content.decode())[1:]
-        if line.strip(" ")
+        if not is_blank(line)
     ]
 
 

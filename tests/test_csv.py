@@ -11,12 +11,38 @@ from bidledger.quality.files import load_with_quarantine
 from bidledger.schema import HEADER_LINE, RAW_NAMES
 from bidledger.sinks.raw_zone import write_line_files
 from bidledger.sources import queries
+from bidledger.sources.archives import Archives
 from bidledger.sources.line_tables import parse_by_header, parse_by_position
-from bidledger.sources.multiline import assemble_records
+from bidledger.sources.multiline import assemble_records, read_multiline
 from bidledger.sources.raw_zone import read_csv_files, read_lines, read_raw_zone
 from bidledger.sources.tables import csv_lines
+from bidledger.streaming.feeds import csv_feed, start
 from tests import brute_force
-from tests.support import LINES, assert_same_rows, csv_line, frame, line_records, read_table, write_csv
+from tests.support import (
+    COUNTRIES,
+    DOWNLOADS,
+    LINES,
+    assert_same_rows,
+    csv_line,
+    download,
+    final_plan,
+    frame,
+    line_records,
+    read_table,
+    write_csv,
+    zip_of,
+)
+
+# Each line with the id, country and title of its record.
+MALFORMED_LINES = {
+    "\t \x01": None,
+    "1;t1;XA;a\rb": ("t1", "XA", "a\rb"),
+    '1;"t2" \t;XA': ("t2", "XA", None),
+    '1;"t;3" x;XA': ('"t;3" x', "XA", None),
+    '1;"t4;XA': ("t4;XA", None, None),
+    "1;t5;XA\r": ("t5", "XA", None),
+    "1;t6;XA" + ";" * 25_000: ("t6", "XA", None),
+}
 
 
 def line_table(spark, files):
@@ -55,15 +81,15 @@ def test_a_wrong_header_is_an_error_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER_LINE.replace('tender_id', 'id')}\n1;t1\n")
     assert read_csv_files(spark, str(tmp_path)).first().tender_id == "t1"
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv_files(spark, str(tmp_path), enforceSchema=False).collect()
+        read_csv_files(spark, str(tmp_path), check_header=True).collect()
 
 
 def test_both_readers_agree_with_python_on_all_columns(spark, data_dir, tmp_path):
     expected = [
-        (path, *(brute_force.parse_record(brute_force.split(line)[0]).values()))[: len(RAW_NAMES) + 1]
+        (path, *(brute_force.parse_record(brute_force.split(line)).values()))[: len(RAW_NAMES) + 1]
         for path, lines in brute_force.export_files(read_table(data_dir, "csv_lines")).items()
         for line in lines
-        if line.strip(" ")
+        if not brute_force.is_blank(line)
     ]
     lines = csv_lines(spark, data_dir)
     raw_zone = str(tmp_path / "raw zone 100%")
@@ -73,20 +99,61 @@ def test_both_readers_agree_with_python_on_all_columns(spark, data_dir, tmp_path
     assert_same_rows(parse_by_position(lines).drop("line_no"), expected)
 
 
-def test_the_readers_differ_only_as_documented_on_malformed_lines(spark, tmp_path):
-    lines = ["\t", '1;"t"1;XA']
-    write_csv(tmp_path / "a.csv", *lines)
-    from_file = read_csv_files(spark, str(tmp_path))
-    from_lines = parse_by_position(line_table(spark, {"country_data/a.csv": [HEADER_LINE, *lines]}))
+@pytest.mark.parametrize("reader", ["files", "stream", "multiline", "archives"])
+def test_every_reader_makes_the_same_of_malformed_lines(spark, tmp_path, reader):
+    lines = [line for line in MALFORMED_LINES if reader != "multiline" or line.count('"') != 1]
+    files = {"a.csv": "\n".join([HEADER_LINE, *lines]), "blank header.csv": "\n1;t7;XB\n"}
+    raw_zone, table = str(tmp_path / "raw"), str(tmp_path / "table")
+    (tmp_path / "raw/country_data/xa").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "raw/country_data/xa" / name).write_bytes(text.encode())
+
+    if reader == "stream":
+        writer = csv_feed(spark, raw_zone).writeStream.option("path", table)
+        start(writer, str(tmp_path / "checkpoint"), None).awaitTermination()
+        records = spark.read.parquet(table)
+    elif reader == "archives":
+        downloads = frame(spark, [download(1, "xa", zip_of(files.items()))], DOWNLOADS)
+        records = Archives(frame(spark, [{"iso2": "XA"}], COUNTRIES), downloads).records()
+    else:
+        records = (read_raw_zone if reader == "files" else read_multiline)(spark, raw_zone)
+
+    expected = [*filter(None, map(MALFORMED_LINES.get, lines)), ("t7", "XB", None)]
+    assert_same_rows(records.select("tender_id", "tender_country", "tender_title"), expected)
+
+
+def test_a_split_file_loses_only_its_first_line_and_is_not_shuffled(spark, tmp_path, configure):
+    write_csv(tmp_path / "country_data/xa/a.csv", *(f"{number};t" for number in range(3000)), HEADER_LINE)
+    configure({"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+
+    records = read_raw_zone(spark, str(tmp_path)).select("tender_row_nr")
+
+    assert_same_rows(records, [(number,) for number in (*range(3000), None)])
+    assert "Exchange" not in final_plan(records)
 
-    assert_same_rows(from_file.select("tender_id", "tender_country"), [('"t"1', "XA")])
-    assert_same_rows(from_lines.select("tender_id", "tender_country"), [(None, None), ("t1", "XA")])
+
+def test_files_that_spark_takes_for_hidden_are_read_or_named(spark, tmp_path):
+    paths = [f"country_data/{name}" for name in ("_top.csv", "xa/a.csv", "xa/_a.csv", "xa/.ä b.csv", "xa/_a=b")]
+    for path in [*paths, "country_data/xa/old/_stale.csv"]:
+        write_csv(tmp_path / path, "1;t1")
+
+    for read in (read_raw_zone, read_multiline):
+        assert_same_rows(read(spark, str(tmp_path)).select("file_path"), [(path,) for path in paths])
+    assert read_lines(spark, str(tmp_path)).count() == 12
+    with pytest.raises(ValueError, match="xa/_a.csv"):
+        csv_feed(spark, str(tmp_path))
+
+
+def test_every_part_of_a_file_repeats_its_own_header(spark, tmp_path):
+    write_line_files(line_table(spark, {"country_data/xa/a.csv": ["drifted;header", *"12345"]}), str(tmp_path), 2)
+    parts = [path.read_text().split() for path in sorted((tmp_path / "country_data/xa").iterdir())]
+    assert parts == [["drifted;header", *lines] for lines in ("1", "23", "45")]
 
 
 def test_splitting_agrees_with_python_on_any_mix_of_quotes(spark):
     lines = [line for line in set(random_lines(1, 5000)) if line]
     table = line_table(spark, {"a": lines}).select("line_text", split_fields(F.col("line_text")))
-    assert dict(table.collect()) == {line: brute_force.split(line)[0] for line in lines}
+    assert dict(table.collect()) == {line: brute_force.split(line) for line in lines}
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -115,17 +182,29 @@ def test_line_files_stay_inside_an_empty_raw_zone(spark, tmp_path):
         write_line_files(lines, str(tmp_path / "raw"))
 
 
-@pytest.mark.parametrize("block_lines", [1, 2, 5, 1000])
-def test_records_are_assembled_alike_wherever_blocks_end(spark, block_lines):
-    files = {f"country_data/xa/{seed}.csv": random_lines(seed, 60) for seed in range(30)}
+@pytest.mark.parametrize("part_lines, split_bytes", [(2, 10**6), (5, 10**6), (1000, 10**6), (25, 90)])
+def test_records_are_assembled_alike_wherever_files_are_cut(spark, tmp_path, configure, part_lines, split_bytes):
+    files = {f"country_data/xa/{seed}.csv": random_lines(seed, 60) for seed in range(12)}
     lines = line_table(spark, {path: ['"header', *body] for path, body in files.items()})
+    write_line_files(lines, str(tmp_path), part_lines)
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
 
-    records = assemble_records(lines, block_lines).select("file_path", split_fields(F.col("record_text")))
+    records = assemble_records(spark, str(tmp_path)).select("file_path", split_fields(F.col("record_text")))
 
     expected = [(path, fields) for path in files for fields in brute_force.multiline_records(files[path])]
     assert_same_rows(records, expected)
 
 
+def test_only_records_of_several_lines_are_shuffled_and_no_text_is_stored(spark, tmp_path, shared_dir):
+    write_csv(tmp_path / "raw/country_data/xa/a.csv", "1;alone", '2;"two', 'lines"')
+
+    plan = final_plan(assemble_records(spark, str(tmp_path / "raw")))
+
+    assert plan.count("Exchange hashpartitioning") == 1
+    (table,) = shared_dir.iterdir()
+    assert spark.read.parquet(str(table)).columns == ["split", "open", "record"]
+
+
 def test_multiline_read_agrees_with_python(spark, data_dir):
     shown = ("tender_id", "tender_title", "year", "bidder_name", "final_price")
     expected = [
