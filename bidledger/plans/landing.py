@@ -1,29 +1,57 @@
 """The ingest half of a refresh: unpack the country archives into the raw zone."""
 
+import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from bidledger.schema import COUNTRY_DATA
 from bidledger.sources.archives import Archives
+from bidledger.storage import folders
 from bidledger.storage.editions import Editions
+from bidledger.storage.workspace import intermediates
+
+REPORTS = "_ingest"
+_STAGING = "_landing-"
 
 
 class Landing(NamedTuple):
-    """Where a run landed its files, their sizes and digests, and what it skipped."""
+    """The landed files with their sizes and digests, and what the run skipped."""
 
-    folder: str
     files: DataFrame
     skipped: DataFrame
 
 
-def land_archives(countries: DataFrame, downloads: DataFrame, raw_zone: str) -> Landing:
-    """Unpack each listed country's intact archives into ``country_data/<country>/``, byte for byte.
+def land_archives(
+    countries: DataFrame, downloads: DataFrame, raw_zone: str, history: str | None = None
+) -> Landing:
+    """Unpack each listed country's intact archives into ``<raw zone>/country_data/<country>/``, byte for byte.
 
-    Every run fills a new edition of the raw zone, which readers switch to once it is complete. They thus
-    never see a file of an earlier run, nor half of this one.
+    The files are staged and then switched in by renaming, so a failed run leaves the raw zone as it was, and a
+    finished one leaves no file of an earlier run in it. The earlier landing is kept, as an edition of
+    ``history`` on the same storage, by default ``<raw zone>-history``.
     """
-    archives = Archives(countries, downloads)
-    with Editions(downloads.sparkSession, raw_zone).new() as folder:
-        files = archives.copy_members(folder, listing=f"{folder}/_ingest/files")
-        skipped = archives.report_skipped(f"{folder}/_ingest/skipped")
-    return Landing(folder, files, skipped)
+    spark, raw_zone = downloads.sparkSession, raw_zone.rstrip("/")
+    history = history or f"{raw_zone}-history"
+    folders.require_apart(spark, raw_zone, history)
+    with intermediates(spark), folders.OwnFolder(spark, f"{raw_zone}/{_STAGING}{uuid.uuid4().hex}") as staging:
+        archives = Archives(countries, downloads)
+        folders.make_folder(spark, f"{staging}/{COUNTRY_DATA}")
+        reports = Landing(
+            archives.copy_members(staging, listing=f"{staging}/{REPORTS}/files"),
+            archives.report_skipped(f"{staging}/{REPORTS}/skipped"),
+        )
+        _keep_earlier_landing(spark, raw_zone, staging, history)
+        for name in (COUNTRY_DATA, REPORTS):
+            folders.rename(spark, f"{staging}/{name}", f"{raw_zone}/{name}")
+    scans = (spark.read.schema(table.schema) for table in reports)
+    return Landing(*(scan.parquet(f"{raw_zone}/{REPORTS}/{name}") for scan, name in zip(scans, Landing._fields)))
+
+
+def _keep_earlier_landing(spark: SparkSession, raw_zone: str, staging: str, history: str) -> None:
+    """File away what earlier landings left, finished or not. Anything else in the raw zone is not touched."""
+    names = (name for name in folders.child_names(spark, raw_zone) if f"{raw_zone}/{name}" != staging)
+    if earlier := [name for name in names if name in (COUNTRY_DATA, REPORTS) or name.startswith(_STAGING)]:
+        with Editions(spark, history).new() as edition:
+            for name in earlier:
+                folders.rename(spark, f"{raw_zone}/{name}", f"{edition}/{name}")

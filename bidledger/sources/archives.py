@@ -1,8 +1,9 @@
 """The downloaded country archives: which are usable, which members count, and what these hold.
 
 Archives are read twice. The first pass tests them and lists their members, which is all that choosing
-among several editions of a member takes. The second unpacks only the chosen members. What is shuffled
-is member names and compressed bytes.
+among several editions of a member takes. The second unpacks only the chosen members. Tasks open
+archives as files and share the members of a large one, so only names are shuffled. Archives that come in a
+table are first written to the shared folder, straight from the scan.
 """
 
 import logging
@@ -10,11 +11,11 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bidledger.functions.paths import stays_inside
+from bidledger.functions.paths import normalized, stays_inside
 from bidledger.operators.joins import every_slot, lookup_join, slots_for
 from bidledger.operators.ordering import ranked
 from bidledger.schema import COUNTRY_DATA
@@ -22,7 +23,7 @@ from bidledger.sources import zip_tasks
 from bidledger.sources.countries import ARCHIVE_NAME, expected_archives, was_received
 from bidledger.sources.line_tables import parse_by_position
 from bidledger.storage import folders
-from bidledger.storage.workspace import materialize_measuring, stored
+from bidledger.storage.workspace import intermediate_path, materialize_measuring, stored
 
 log = logging.getLogger(__name__)
 
@@ -60,20 +61,14 @@ class Archives:
         # There are only so many two-letter codes, and as literals they filter the scan itself.
         listed = F.col("archive_name").isin([row.archive_name for row in self._expected.collect()])
         country = F.regexp_extract("archive_name", "(?s)" + ARCHIVE_NAME % "(.*)", 1)
-        defaults = {
-            "zip_bytes": F.lit(None).cast("binary"),
-            "zip_uri": F.lit(None).cast("string"),
-            "pieces": F.lit(1),
-        }
-        absent = {name: value for name, value in defaults.items() if name not in downloads.columns}
-        self._downloads = downloads.withColumns({"country": F.when(listed, country), **absent})
-        self._pieces = self._downloads.where(listed & was_received()).select(
-            "archive_id", "country", *defaults, every_slot(F.col("pieces")).alias("piece")
-        )
+        self._downloads = downloads.withColumn("country", F.when(listed, country))
+        files = _as_files(self._downloads.where(listed & was_received()))
+        pieces = files.select("archive_id", "country", "zip_uri", "pieces")
+        pieces = pieces.withColumn("piece", every_slot(F.col("pieces")))
 
         self._width = int(downloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._checked, sizes = materialize_measuring(
-            _run(self._pieces, self._width, zip_tasks.check_pieces, zip_tasks.CHECKED),
+            _dealt(pieces, self._width).mapInArrow(zip_tasks.check_pieces, from_arrow_schema(zip_tasks.CHECKED)),
             total=F.sum("unpacked_bytes"),
             largest=F.max("unpacked_bytes"),
         )
@@ -108,19 +103,19 @@ class Archives:
             log.warning("Skipped as %s: %d [%s]; details in %s", status, count, listed, path)
         return skipped
 
-    def members(self) -> DataFrame:
-        """One row per country and member name: its last edition in the latest intact archive."""
+    def members(self, path: Column) -> DataFrame:
+        """One row per country and ``path`` of a member: its last edition in the latest intact archive."""
         intact = self._verdicts().where("intact").select("archive_id")
-        entries = lookup_join(self._checked, intact, ["archive_id"]).select(
-            "country", "archive_id", "piece", F.inline("entries")
-        )
-        latest = F.max(F.struct("archive_id", "entry_no", "piece")).alias("latest")
-        file_path = F.concat_ws("/", F.lit(COUNTRY_DATA), "country", "member").alias("file_path")
-        return entries.groupBy("country", "member").agg(latest).select("member", file_path, "latest.*")
+        entries = lookup_join(self._checked, intact, ["archive_id"]).select("*", F.inline("entries"))
+        latest = F.max(F.struct("archive_id", "entry_no", "piece", "zip_uri", "member")).alias("latest")
+        file_path = F.concat_ws("/", F.lit(COUNTRY_DATA), "country", path).alias("file_path")
+        winners = entries.where(path.isNotNull()).groupBy("country", file_path).agg(latest)
+        return winners.select("country", "file_path", "latest.*")
 
     def lines(self) -> DataFrame:
         """The line table of the members outside subfolders, with their country, member and archive_id."""
-        members = self.members().where(~F.col("member").contains("/"))
+        name = F.col("member")
+        members = self.members(F.when(~name.contains("/"), name))
         lines = self._unpack(members, zip_tasks.stream_lines, zip_tasks.LINES)
         if self._largest_piece_bytes > max(PIECE_BYTES, 2 * self._total_bytes / self._tasks()):
             # Parsing costs far more than unpacking, so one outsized piece is worth a shuffle of the text.
@@ -134,8 +129,8 @@ class Archives:
 
     def copy_members(self, raw_zone: str, listing: str) -> DataFrame:
         """Write every member that stays inside ``raw_zone`` there, and list the files at ``listing``."""
-        uri = folders.uri_of(self._pieces.sparkSession, raw_zone)
-        members = self.members().where(stays_inside(F.col("member")))
+        uri, name = folders.uri_of(self._checked.sparkSession, raw_zone), F.col("member")
+        members = self.members(F.when(stays_inside(name), F.nullif(normalized(name), F.lit(""))))
         landed = self._unpack(members, lambda pieces: zip_tasks.write_members(pieces, uri), zip_tasks.LANDED)
         return stored(landed, listing)
 
@@ -153,10 +148,21 @@ class Archives:
     def _unpack(self, members: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
         """Run ``task`` over the pieces, each with the list of its ``members``."""
         entries = F.sort_array(F.collect_list(F.struct("entry_no", "member", "file_path")))
-        chosen = members.groupBy("archive_id", "piece").agg(entries.alias("chosen"))
-        return _run(self._pieces.join(chosen, ["archive_id", "piece"]), self._tasks(), task, schema)
+        pieces = _dealt(members, self._tasks()).groupBy("archive_id", "piece", "country", "zip_uri")
+        return pieces.agg(entries.alias("chosen")).mapInArrow(task, from_arrow_schema(schema))
+
+
+def _as_files(downloads: DataFrame) -> DataFrame:
+    """The downloads with a ``zip_uri`` and their number of ``pieces``."""
+    if "zip_uri" in downloads.columns:
+        return downloads
+    uri = folders.uri_of(downloads.sparkSession, intermediate_path(downloads.sparkSession, "archives"))
+    staged = downloads.select("archive_id", "country", "zip_bytes").mapInArrow(
+        lambda bodies: zip_tasks.stage_archives(bodies, uri), from_arrow_schema(zip_tasks.STAGED)
+    )
+    return staged.withColumn("pieces", slots_for(F.col("length"), PIECE_BYTES))
 
 
-def _run(pieces: DataFrame, tasks: int, task: Callable, schema: pa.Schema) -> DataFrame:
-    """Fix the number of tasks, since Spark would size them by compressed bytes, a tenth of the work."""
-    return pieces.repartition(tasks, "archive_id", "piece").mapInArrow(task, from_arrow_schema(schema))
+def _dealt(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Fix the number of tasks, since Spark would size them by the names and not by the work behind them."""
+    return pieces.repartition(tasks, "archive_id", "piece")

@@ -1,10 +1,9 @@
 """What tasks do with ZIP files, for which Spark has no codec. Members are streamed, never held whole.
 
-A task gets *pieces*: rows that name an archive, by ``zip_bytes`` or ``zip_uri``, and a share of its entries.
+A task gets *pieces*: rows that name an archive by its ``zip_uri``, and a share of its entries.
 """
 
 import hashlib
-import io
 import lzma
 import struct
 import zipfile
@@ -14,16 +13,18 @@ from typing import IO
 
 import pyarrow as pa
 
-from bidledger.storage.task_files import new_file, open_filesystem
-
-CHUNK_BYTES = 4 * 1024 * 1024
+from bidledger.storage.task_files import chunks, line_runs, new_file, open_file, open_filesystem
 
+STAGED = pa.schema(
+    {"archive_id": pa.int64(), "country": pa.string(), "zip_uri": pa.string(), "length": pa.int64()}
+)
 _ENTRY = pa.struct({"entry_no": pa.int32(), "member": pa.string()})
 CHECKED = pa.schema(
     {
         "archive_id": pa.int64(),
         "piece": pa.int32(),
         "country": pa.string(),
+        "zip_uri": pa.string(),
         "intact": pa.bool_(),
         "unpacked_bytes": pa.int64(),
         "entries": pa.list_(_ENTRY),
@@ -56,30 +57,43 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
+def stage_archives(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Write each download's ``zip_bytes`` as a file, which any number of tasks can then open."""
+    filesystem, folder = open_filesystem(folder_uri)
+    for batch in batches:
+        staged = []
+        for download, body in zip(batch.drop_columns("zip_bytes").to_pylist(), batch["zip_bytes"]):
+            name = f"{download['archive_id']}.zip"
+            with new_file(filesystem, folder, name) as target:
+                length = target.write(body.as_buffer() or b"")
+            staged.append({**download, "zip_uri": f"{folder_uri}/{name}", "length": length})
+        yield pa.RecordBatch.from_pylist(staged, STAGED)
+
+
 def check_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack each piece's entries to test their checksums, and list those that are files."""
     for piece in _rows(batches):
-        # From storage an OSError may be a passing failure, which must fail the task so that it is retried.
-        damage = _DAMAGE if piece["zip_uri"] else (*_DAMAGE, OSError)
-        try:
-            found = {"intact": True, **_check(piece)}
-        except damage:
-            found = {"intact": False}
+        with open_file(piece["zip_uri"]) as source:
+            try:
+                found = {"intact": True, **_check(source, piece)}
+            except _DAMAGE:
+                found = {"intact": False}
         yield pa.RecordBatch.from_pylist([{**piece, **found}], CHECKED)
 
 
-def _check(piece: dict) -> dict:
+def _check(source: IO[bytes], piece: dict) -> dict:
     entries, unpacked_bytes = [], 0
-    with _open(piece) as source, zipfile.ZipFile(source) as archive:
+    with zipfile.ZipFile(source) as archive:
         for entry_no, entry in list(enumerate(archive.infolist()))[piece["piece"] :: piece["pieces"]]:
             with archive.open(entry) as content:
-                size = sum(len(chunk) for chunk in _chunks(content))
+                size = sum(len(chunk) for chunk in chunks(content))
             if not entry.is_dir():
                 entries.append({"entry_no": entry_no, "member": entry.filename})
                 unpacked_bytes += size
@@ -90,9 +104,7 @@ def stream_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The numbered lines of each piece's chosen entries, which are UTF-8 with LF or CRLF line ends."""
     for member, content in _chosen_members(batches):
         line_no = 1
-        for chunk in _chunks(content):
-            text = (chunk + content.readline()).replace(b"\r\n", b"\n").decode(errors="replace")
-            lines = text.removesuffix("\n").split("\n")
+        for lines in line_runs(content):
             origin = [pa.repeat(member[name], len(lines)) for name in LINES.names[:-2]]
             yield pa.record_batch([*origin, range(line_no, line_no + len(lines)), lines], schema=LINES)
             line_no += len(lines)
@@ -103,8 +115,8 @@ def write_members(batches: Iterable[pa.RecordBatch], raw_zone_uri: str) -> Itera
     filesystem, raw_zone = open_filesystem(raw_zone_uri)
     for member, content in _chosen_members(batches):
         digest, size = hashlib.sha256(), 0
-        with new_file(filesystem, f"{raw_zone}/{member['file_path']}") as target:
-            for chunk in _chunks(content):
+        with new_file(filesystem, raw_zone, member["file_path"]) as target:
+            for chunk in chunks(content):
                 digest.update(chunk)
                 size += target.write(chunk)
         landed = {**member, "size_bytes": size, "sha256": digest.hexdigest()}
@@ -113,26 +125,11 @@ def write_members(batches: Iterable[pa.RecordBatch], raw_zone_uri: str) -> Itera
 
 def _chosen_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, IO[bytes]]]:
     for piece in _rows(batches):
-        with _open(piece) as source, zipfile.ZipFile(source) as archive:
+        with open_file(piece["zip_uri"]) as source, zipfile.ZipFile(source) as archive:
             for entry in piece["chosen"]:
                 with archive.open(archive.infolist()[entry["entry_no"]]) as content:
                     yield {**piece, **entry}, content
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows one at a time, so that only one archive's bytes are copied out of Arrow at once."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from batch.slice(index, 1).to_pylist()
-
-
-def _open(piece: dict) -> IO[bytes]:
-    if piece["zip_uri"] is None:
-        return io.BytesIO(piece["zip_bytes"] or b"")
-    filesystem, path = open_filesystem(piece["zip_uri"])
-    return filesystem.open_input_file(path)
-
-
-def _chunks(content: IO[bytes]) -> Iterator[bytes]:
-    while chunk := content.read(CHUNK_BYTES):
-        yield chunk
+    return (row for batch in batches for row in batch.to_pylist())

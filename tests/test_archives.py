@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from pathlib import Path
+import zipfile
 
 import pytest
 
@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     csv_text,
     download,
+    final_plan,
     frame,
     read_table,
     zip_of,
@@ -37,6 +38,12 @@ def stored_inputs(data_dir):
     return read_table(data_dir, "country_archives"), read_table(data_dir, "country_list")
 
 
+def files_below(folder):
+    """The content of every file but the reports of a landing."""
+    paths = (path for path in folder.rglob("*") if path.is_file() and "_ingest" not in path.parts)
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
 def landing_members(data_dir):
     return {
         f"country_data/{country}/{name}": (country, *winner)
@@ -78,21 +85,67 @@ def test_landing_lists_the_winning_members(spark, data_dir):
 
 def test_members_land_byte_for_byte_and_nothing_else_does(spark, odd_dir, tmp_path):
     inputs = tables.country_list(spark, odd_dir), tables.country_archives(spark, odd_dir)
-    folder = Path(land_archives(*inputs, str(tmp_path / "raw")).folder)
+    land_archives(*inputs, str(tmp_path / "raw"))
+
+    expected = {f"raw/{path}": content for path, (_, _, content) in landing_members(odd_dir).items()}
+    assert files_below(tmp_path) == expected
+
+
+def test_the_raw_zone_holds_only_the_last_complete_landing(spark, countries, tmp_path, shared_dir, monkeypatch):
+    def land(name):
+        downloads = frame(spark, [download(1, "xa", zip_of([(f"{name}.csv", f"h\n1;{name}")]))], DOWNLOADS)
+        land_archives(countries, downloads, str(tmp_path / "raw"))
+
+    def fail(*_):
+        raise ConnectionError
+
+    land("old")
+    land("_new")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Archives, "report_skipped", fail)
+        land("unfinished")
+
+    assert files_below(tmp_path / "raw") == {"country_data/xa/_new.csv": b"h\n1;_new"}
+    assert (tmp_path / "raw-history/edition-000001/country_data/xa/old.csv").exists()
+    assert not any(shared_dir.iterdir())
+    found = read_raw_zone(spark, str(tmp_path / "raw")).select("file_path", "tender_id")
+    assert_same_rows(found, [("country_data/xa/_new.csv", "_new")])
+
+
+def test_the_newer_archive_wins_a_path_however_it_is_spelled(spark, countries, tmp_path):
+    editions = [zip_of([("a.csv", "older"), ("x/./b", "older")]), zip_of([("./a.csv", "newer"), ("x//b", "newer")])]
+    downloads = frame(spark, [download(number, "xa", body) for number, body in enumerate(editions)], DOWNLOADS)
+
+    landing = land_archives(countries, downloads, str(tmp_path))
+
+    paths = ["country_data/xa/a.csv", "country_data/xa/x/b"]
+    assert files_below(tmp_path) == dict.fromkeys(paths, b"newer")
+    assert_same_rows(landing.files.select("file_path", "archive_id"), [(path, 1) for path in paths])
+
+
+def test_an_archive_in_a_table_is_shared_among_tasks_and_never_shuffled(spark, countries, monkeypatch):
+    plans, materialize = [], archives.materialize_measuring
+
+    def materialize_noting_plan(df, **measures):
+        plans.append(final_plan(df))
+        return materialize(df, **measures)
+
+    monkeypatch.setattr(archives, "PIECE_BYTES", 200)
+    monkeypatch.setattr(archives, "materialize_measuring", materialize_noting_plan)
+    body = zip_of([(f"{number}.csv", f"h\n{number}") for number in range(40)])
 
-    written = [path for path in tmp_path.rglob("*") if path.is_file() and "_ingest" not in path.parts]
-    found = {str(path.relative_to(folder)): path.read_bytes() for path in written if path.parent != folder}
-    assert found == {path: content for path, (_, _, content) in landing_members(odd_dir).items()}
+    lines = Archives(countries, frame(spark, [download(1, "xa", body)], DOWNLOADS)).lines()
 
+    assert lines.count() == 80 and lines.selectExpr("spark_partition_id()").distinct().count() > 3
+    above_staging = plans[0].rpartition("MapInArrow")[0]
+    assert above_staging.count("Exchange") == plans[0].count("Exchange") == 1
+    assert "zip_bytes" not in above_staging + final_plan(lines)
 
-def test_readers_see_only_the_last_complete_landing(spark, countries, tmp_path):
-    for name in ("old", "new"):
-        archive = zip_of([(f"{name}.csv", csv_text(f"1;{name}"))])
-        land_archives(countries, frame(spark, [download(1, "xa", archive)], DOWNLOADS), str(tmp_path))
-    (tmp_path / "edition-000003/country_data/xa").mkdir(parents=True)
 
-    found = read_raw_zone(spark, str(tmp_path)).select("file_path", "tender_id")
-    assert_same_rows(found, [("country_data/xa/new.csv", "new")])
+def test_a_codec_error_marks_an_archive_corrupt(spark, countries):
+    body = zip_of([("a.csv", "text " * 100)], zipfile.ZIP_BZIP2).replace(b"BZh", b"XXX")
+    audit = Archives(countries, frame(spark, [download(1, "xa", body)], DOWNLOADS)).audit()
+    assert audit.first().status == "corrupt"
 
 
 def test_skipped_countries_and_archives_are_stored_and_logged(spark, countries, tmp_path, caplog):
