@@ -15,6 +15,7 @@ from bidledger.session import build_session
 from bidledger.sources.archives import read_downloads
 from bidledger.sources.countries import read_country_list
 from bidledger.sources.snapshot import read_snapshot, register_view
+from bidledger.storage.workspace import intermediates
 from bidledger.streaming.feeds import csv_feed
 from bidledger.streaming.ingest import append_curated
 from bidledger.updates.deliveries import curate_stamped
@@ -27,6 +28,8 @@ _OPTIONS = {
     "archives": "folder of data-<code>-csv.zip files, or Parquet table of downloads",
     "raw_zone": "folder that holds country_data/, or that archives are landed in",
     "snapshot": "folder of the curated Parquet snapshot",
+    "files": "spread the snapshot evenly over this many files",
+    "history": "folder that keeps earlier landings; by default the raw zone's name with -history",
     "namespace": "catalog namespace of the published tables",
     "run_folder": "record progress here; calling again with the same folder resumes the run",
     "store": "folder of the snapshot that updates are merged into",
@@ -41,19 +44,23 @@ _OPTIONS = {
 }
 
 
-def monthly(spark: SparkSession, country_list: str, archives: str, snapshot: str, namespace: str) -> None:
+def monthly(
+    spark: SparkSession, country_list: str, archives: str, snapshot: str, namespace: str, files: int | None = None
+) -> None:
     """Replace the snapshot and the published tables from the downloaded archives."""
-    refresh.refresh_from_archives(spark, country_list, archives, snapshot, namespace)
+    refresh.refresh_from_archives(spark, country_list, archives, snapshot, namespace, files)
 
 
-def land(spark: SparkSession, country_list: str, archives: str, raw_zone: str) -> None:
+def land(
+    spark: SparkSession, country_list: str, archives: str, raw_zone: str, history: str | None = None
+) -> None:
     """Unpack the downloaded archives into the raw zone."""
-    land_archives(read_country_list(spark, country_list), read_downloads(spark, archives), raw_zone)
+    land_archives(read_country_list(spark, country_list), read_downloads(spark, archives), raw_zone, history)
 
 
-def transform(spark: SparkSession, raw_zone: str, snapshot: str) -> None:
+def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | None = None) -> None:
     """Replace the snapshot from the raw zone."""
-    refresh.transform(spark, raw_zone, snapshot)
+    refresh.transform(spark, raw_zone, snapshot, files)
 
 
 def publish(spark: SparkSession, snapshot: str, namespace: str) -> None:
@@ -62,13 +69,18 @@ def publish(spark: SparkSession, snapshot: str, namespace: str) -> None:
 
 
 def rebuild(
-    spark: SparkSession, raw_zone: str, snapshot: str, namespace: str, run_folder: str | None = None
+    spark: SparkSession,
+    raw_zone: str,
+    snapshot: str,
+    namespace: str,
+    run_folder: str | None = None,
+    files: int | None = None,
 ) -> None:
     """Transform, then publish."""
     if run_folder:
-        ResumableRefresh(spark, raw_zone, snapshot, namespace, run_folder).run()
+        ResumableRefresh(spark, raw_zone, snapshot, namespace, run_folder, files).run()
     else:
-        refresh.refresh_from_csv(spark, raw_zone, snapshot, namespace)
+        refresh.refresh_from_csv(spark, raw_zone, snapshot, namespace, files)
 
 
 def merge(
@@ -81,7 +93,8 @@ def merge(
         snapshot.replace(curate_stamped(spark.read.parquet(export)))
     snapshot.merge(deliveries)
     if namespace:
-        refresh.publish_reports(snapshot.read(), namespace)
+        with intermediates(spark):
+            refresh.publish_reports(snapshot.read(), namespace)
 
 
 def follow(
@@ -99,7 +112,8 @@ def sql(spark: SparkSession, snapshot: str, statement: str, output: str | None =
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a named query on a data folder."""
-    _deliver(named_queries()[name](spark, data_dir), output)
+    with intermediates(spark):
+        _deliver(named_queries()[name](spark, data_dir), output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -125,6 +139,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
+            type=int if name == "files" else str,
             choices=named_queries() if name == "name" else None,
             metavar=name.upper(),
             help=_OPTIONS[name],

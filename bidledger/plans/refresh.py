@@ -15,6 +15,7 @@ from bidledger.sources.countries import read_country_list
 from bidledger.sources.raw_zone import country_data_folder, read_raw_zone
 from bidledger.sources.snapshot import read_snapshot
 from bidledger.storage import folders
+from bidledger.storage.workspace import intermediates
 
 
 def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | None = None) -> None:
@@ -43,14 +44,21 @@ def published_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame
     return {name: read_published(spark, namespace, name) for name in PUBLISHED}
 
 
-def refresh_from_csv(spark: SparkSession, raw_zone: str, snapshot: str, namespace: str) -> None:
-    """From the raw zone's CSV files to a new snapshot and six new tables."""
-    transform(spark, raw_zone, snapshot)
+def refresh_from_csv(
+    spark: SparkSession, raw_zone: str, snapshot: str, namespace: str, files: int | None = None
+) -> None:
+    """From the raw zone's CSV files to a new snapshot, of ``files`` files if given, and six new tables."""
+    transform(spark, raw_zone, snapshot, files)
     publish(spark, snapshot, namespace)
 
 
 def refresh_from_archives(
-    spark: SparkSession, country_list: str, archive_location: str, snapshot: str, namespace: str
+    spark: SparkSession,
+    country_list: str,
+    archive_location: str,
+    snapshot: str,
+    namespace: str,
+    files: int | None = None,
 ) -> DataFrame:
     """From the downloads to a new snapshot and six new tables, without writing the CSV files out.
 
@@ -62,8 +70,9 @@ def refresh_from_archives(
     for source in (country_list, archive_location):
         folders.require_apart(spark, source, snapshot)
 
-    archives = Archives(countries, downloads)
-    write_snapshot(curate(archives.records()), snapshot)
-    skipped = archives.report_skipped(f"{snapshot}/_ingest/skipped")
+    with intermediates(spark):
+        archives = Archives(countries, downloads)
+        write_snapshot(curate(archives.records()), snapshot, files)
+        skipped = archives.report_skipped(f"{snapshot}/_ingest/skipped")
     publish(spark, snapshot, namespace)
     return skipped

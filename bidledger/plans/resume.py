@@ -22,12 +22,21 @@ class ResumableRefresh:
     record, and the next attempt replaces whatever it left.
     """
 
-    def __init__(self, spark: SparkSession, raw_zone: str, snapshot: str, namespace: str, run_folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_zone: str,
+        snapshot: str,
+        namespace: str,
+        run_folder: str,
+        files: int | None = None,
+    ):
         self._spark = spark
         self._raw_zone = raw_zone
         self._snapshot = snapshot
         self._namespace = namespace
         self._run_folder = run_folder
+        self._files = files
 
     def run(self) -> list[str]:
         """Do all that is left, and return the names of the steps that this took."""
@@ -55,7 +64,7 @@ class ResumableRefresh:
 
     def _do(self, step: str) -> None:
         if step == SNAPSHOT_STEP:
-            transform(self._spark, self._raw_zone, self._snapshot)
+            transform(self._spark, self._raw_zone, self._snapshot, self._files)
         else:
             curated = read_snapshot(self._spark, self._snapshot)
             publish_table(PUBLISHED[step].build(curated), self._namespace, step)

@@ -3,7 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from bidledger.storage.editions import Editions
 from bidledger.storage.workspace import new_folder
 
 
@@ -21,24 +23,56 @@ def new_namespace(spark: SparkSession) -> str:
     return namespace
 
 
-def publish_table(df: DataFrame, namespace: str, name: str) -> None:
-    """Replace ``namespace.name`` with ``df``, in the format that ``spark.sql.sources.default`` names.
+class PublishedTable:
+    """A catalog table that is replaced by writing a new edition and then pointing the table at it.
 
-    Rebalancing gives a small report one file without forcing a large one through a single task. The
-    explicit path lets a session without a lasting catalog replace what an earlier session published.
+    A failed write leaves the table as it was. A writer that publishes again and again, such as a stream, keeps
+    only its last two editions.
     """
-    path = _table_location(df.sparkSession, namespace, name)
-    df.hint("rebalance").write.mode("overwrite").option("path", path).saveAsTable(f"{namespace}.{name}")
 
+    def __init__(self, spark: SparkSession, namespace: str, name: str):
+        self._spark = spark
+        self._name = f"{namespace}.{name}"
+        self._editions = Editions(spark, f"{spark.catalog.getDatabase(namespace).locationUri}/{name}-editions")
 
-def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    """The current rows of a published table, registering its files first if the catalog forgot it."""
-    table = f"{namespace}.{name}"
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-        return spark.table(table)
-    return spark.catalog.createTable(table, _table_location(spark, namespace, name))
+    def replace(self, df: DataFrame) -> None:
+        """Publish ``df`` in the format that ``spark.sql.sources.default`` names.
+
+        Rebalancing gives a small report one file without forcing a large one through a single task.
+        """
+        if current := self._editions.latest():
+            self._editions.expire_own(keep=[current.number])
+        layout = {"source": self._spark.conf.get("spark.sql.sources.default"), "schema": df.schema.jsonValue()}
+        with self._editions.new(**layout) as folder:
+            df.hint("rebalance").write.save(f"{folder}/rows", layout["source"])
+        self._point_at(folder, **layout)
+
+    def read(self) -> DataFrame:
+        """The current rows. A session without a lasting catalog first registers the latest edition."""
+        if self._spark.catalog.tableExists(self._name):
+            self._spark.catalog.refreshTable(self._name)
+        elif latest := self._editions.latest():
+            self._point_at(latest.folder, **latest.note)
+        return self._spark.table(self._name)
+
+    def _point_at(self, folder: str, source: str, schema: dict) -> None:
+        """One step in the catalog, unless the format or the columns changed and the table must be made anew."""
+        catalog, columns = self._spark.catalog, StructType.fromJson(schema)
+        description = f"{source} editions of {columns.simpleString()}"
+        arguments = {"name": self._name, "location": f"{folder}/rows"}
+        if catalog.tableExists(self._name):
+            if catalog.getTable(self._name).description == description:
+                self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
+                return
+            self._spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+        catalog.createTable(self._name, arguments["location"], source, columns, description)
 
 
-def _table_location(spark: SparkSession, namespace: str, name: str) -> str:
-    return f"{spark.catalog.getDatabase(namespace).locationUri}/{name}"
+def publish_table(df: DataFrame, namespace: str, name: str) -> None:
+    """Replace ``namespace.name`` with ``df``."""
+    PublishedTable(df.sparkSession, namespace, name).replace(df)
+
+
+def read_published(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """The current rows of ``namespace.name``."""
+    return PublishedTable(spark, namespace, name).read()

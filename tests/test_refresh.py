@@ -9,9 +9,10 @@ from bidledger.plans import queries, refresh, resume
 from bidledger.plans.explore import explore
 from bidledger.plans.resume import STEPS, ResumableRefresh
 from bidledger.reports.spending import PUBLISHED, overview
-from bidledger.sinks.catalog import read_published
+from bidledger.sinks.catalog import PublishedTable, publish_table, read_published
 from bidledger.sinks.queries import repartition_write
 from bidledger.sources.snapshot import read_snapshot
+from bidledger.storage import folders
 from tests import brute_force
 from tests.support import (
     UPDATES,
@@ -107,6 +108,44 @@ def test_publishing_works_over_tables_that_the_catalog_forgot(spark, raw_zone, s
     assert rows_of(read_published(spark, namespace, "values_by_country")) == [(2015, "XA", 12)]
 
 
+def test_a_failed_publish_leaves_the_table_readable(spark, namespace):
+    publish_table(spark.range(2), namespace, "report")
+    with pytest.raises(Exception, match="lost the source"):
+        publish_table(spark.range(1).selectExpr("raise_error('lost the source') + id AS id"), namespace, "report")
+    assert sorted(rows_of(spark.table(f"{namespace}.report"))) == [(0,), (1,)]
+
+
+def test_a_table_follows_its_editions_and_its_writer_keeps_two(spark, namespace):
+    table = PublishedTable(spark, namespace, "report")
+    for value in ("1 AS a", "2 AS a", "3 AS a", "'new' AS b"):
+        table.replace(spark.sql(f"SELECT {value}"))
+        assert spark.table(f"{namespace}.report").collect() == spark.sql(f"SELECT {value}").collect()
+    location = spark.catalog.getDatabase(namespace).locationUri
+    assert folders.child_names(spark, f"{location}/report-editions") == ["edition-000003", "edition-000004"]
+
+
+@pytest.mark.parametrize("job", ["monthly", "rebuild", "resumable"])
+def test_the_whole_jobs_write_the_chosen_number_of_files(spark, downloads, tmp_path, snapshot, namespace, job):
+    tenders = [tender("Alfa", price) for price in range(9)]
+    (tmp_path / "zips/data-xa-csv.zip").write_bytes(zip_of([("a.csv", csv_text(*tenders))]))
+    write_csv(tmp_path / "raw/country_data/xa/a.csv", *tenders)
+    rebuild = ["rebuild", f"--raw-zone={tmp_path / 'raw'}"]
+    commands = {
+        "monthly": ["monthly", f"--country-list={downloads[0]}", f"--archives={downloads[1]}"],
+        "rebuild": rebuild,
+        "resumable": [*rebuild, f"--run-folder={tmp_path / 'run'}"],
+    }
+    main([*commands[job], f"--snapshot={snapshot}", f"--namespace={namespace}", "--files=3"])
+    assert len(read_snapshot(spark, snapshot).inputFiles()) == 3
+
+
+def test_a_landed_raw_zone_can_be_followed(spark, downloads, snapshot, tmp_path):
+    raw_zone = f"--raw-zone={tmp_path / 'landed'}"
+    main(["land", f"--country-list={downloads[0]}", f"--archives={downloads[1]}", raw_zone])
+    main(["follow", raw_zone, f"--snapshot={snapshot}", f"--checkpoint={tmp_path / 'state'}"])
+    assert rows_of(read_snapshot(spark, snapshot).select("bidder_name")) == [("Gamma",)]
+
+
 def test_the_view_answers_any_statement_and_keeps_ancient_dates(spark, raw_zone, snapshot):
     refresh.transform(spark, str(raw_zone), snapshot)
     assert len(explore(spark, snapshot)) == 9
@@ -136,7 +175,6 @@ def test_a_resumed_run_rereads_no_csv_and_rewrites_no_table(spark, raw_zone, sna
 
 def test_a_half_written_table_is_written_again(spark, raw_zone, snapshot, namespace, tmp_path, monkeypatch):
     run = ResumableRefresh(spark, str(raw_zone), snapshot, namespace, str(tmp_path / "run"))
-    publish_table = resume.publish_table
 
     def fail_midway(df, *table):
         publish_table(df.limit(1), *table)
