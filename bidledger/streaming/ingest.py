@@ -1,5 +1,8 @@
 """Streams that land rows in stored tables, each row exactly once."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,8 @@ from bidledger.streaming.feeds import start
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 
-COMPACT_AFTER_BATCHES = 50
+COMPACT_AT_SHARE = 0.25
+MOST_LAYERS = 50
 _FIRST_COPIES_SCHEMA = f"{UPDATE_SCHEMA}, fingerprint binary, batch_id bigint"
 
 
@@ -29,17 +33,22 @@ def merge_updates(
     updates: DataFrame,
     snapshot: MergedSnapshot,
     every: str | None = None,
-    compact_after: int = COMPACT_AFTER_BATCHES,
+    compact_at: float = COMPACT_AT_SHARE,
+    most_layers: int = MOST_LAYERS,
 ) -> StreamingQuery:
     """Merge a stream of update rows into ``snapshot``, never letting an old export replace a newer one.
 
+    The whole table is rewritten only when the batches since the last rewrite amount to ``compact_at`` of it,
+    so its cost is a fixed multiple of what arrives. Until then, ``most_layers`` small batches are joined as one.
     The checkpoint lives inside the snapshot, because the snapshot knows replayed batches by their numbers.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         snapshot.merge_batch(batch, batch_id)
-        if snapshot.pending_batches() >= compact_after:
+        if snapshot.pending_share() >= compact_at:
             snapshot.compact()
+        elif snapshot.pending_batches() >= most_layers:
+            snapshot.join_layers()
 
     writer = curate_stamped(updates).writeStream.foreachBatch(merge)
     return start(writer, f"{snapshot.root}/checkpoint", every)
@@ -70,8 +79,7 @@ def read_first_copies(spark: SparkSession, table: str) -> DataFrame:
 
 def _first_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each distinct row of ``batch`` that ``earlier`` lacks. Copies merge before the one shuffle."""
-    bounds = batch.agg(F.min("exported_at").cast("string"), F.max("exported_at").cast("string")).first()
-    seen = earlier.where(F.col("exported_at").between(*bounds)).select("fingerprint")
+    seen = earlier.where(of_same_exports(batch)).select("fingerprint")
     # Spark would push an anti join below the aggregate and compute every fingerprint twice.
     return (
         batch.select(_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
@@ -83,6 +91,19 @@ def _first_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def of_same_exports(batch: DataFrame) -> Column:
+    """Whether a row was exported on a day of ``batch``. A range per month lets Parquet skip all other files."""
+    exported = F.col("exported_at")
+    days = batch.select(F.to_date(exported).alias("day")).distinct()
+    months = days.groupBy(F.trunc("day", "month")).agg(F.sort_array(F.collect_list("day"))).collect()
+    ranges = (
+        exported.between(f"{days[0]} 00:00:00", f"{days[-1]} 23:59:59.999999") & F.to_date(exported).isin(days)
+        for _, days in months
+        if days
+    )
+    return reduce(or_, ranges, F.lit(False))
+
+
 def _fingerprint() -> Column:
     """The SHA-256 digest of all that makes a row itself. Adding zero turns -0.0 into the equal 0.0."""
     content = (f"{c.name} + 0D" if c.type == AMOUNT else c.name for c in RAW_COLUMNS)

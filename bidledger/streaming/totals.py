@@ -1,21 +1,20 @@
 """Published tables of running totals.
 
 Spark keeps one checkpointed total per key, adding up each task's rows before the shuffle. Every batch
-replaces the published table from those totals, so publishing a batch twice does no harm.
+replaces the published table, so publishing a batch twice does no harm.
 """
 
-from collections.abc import Callable
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidledger.functions.money import amounts_as_doubles
 from bidledger.operators.curation import curate
-from bidledger.operators.totals import filter_not_null, sum_by, top_rows
+from bidledger.operators.totals import filter_not_null, sum_by
 from bidledger.reports.spending import PRICE, values_by_country
-from bidledger.sinks.catalog import ensure_namespace, publish_table
+from bidledger.sinks.catalog import PublishedTable, ensure_namespace
 from bidledger.streaming.feeds import start
+from bidledger.streaming.standings import Standings
 
 LATE_AFTER_DAYS = 31
 
@@ -29,15 +28,22 @@ def follow_values_by_country(
 
 
 def follow_largest_suppliers(
-    rows: DataFrame, namespace: str, checkpoint: str, every: str | None = None, n: int = 15
+    rows: DataFrame, namespace: str, checkpoint: str, every: str | None = None, n: int = 15, reserve: int = 200
 ) -> StreamingQuery:
-    """Keep the table ``largest_suppliers`` current. Every name has a total, as any may come to lead."""
-    totals = sum_by(filter_not_null(curate(rows), "bidder_name"), ["bidder_name"], PRICE, "value")
-
-    def leaders(current: DataFrame) -> DataFrame:
-        return amounts_as_doubles(top_rows(current, "value", n, ["bidder_name"]))
+    """Keep the table ``largest_suppliers`` current. Every name has a total, but a batch emits only its own."""
+    spark = rows.sparkSession
+    ensure_namespace(spark, namespace)
+    table = PublishedTable(spark, namespace, "largest_suppliers")
+    standings = Standings(spark, f"{checkpoint}/standings", n, reserve)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        leaders = standings.after(changed, batch_id)
+        names = pa.array([name for name, _ in leaders], pa.string())
+        values = pa.array([total if total is None else float(total) for _, total in leaders], pa.float64())
+        table.replace(spark.createDataFrame(pa.table({"bidder_name": names, "value": values})))
 
-    return _publish_each_batch(totals, namespace, "largest_suppliers", checkpoint, every, leaders)
+    totals = sum_by(filter_not_null(curate(rows), "bidder_name"), ["bidder_name"], PRICE, "value")
+    return start(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
 
 
 def follow_deliveries(
@@ -59,16 +65,10 @@ def delivery_statistics(updates: DataFrame) -> DataFrame:
 
 
 def _publish_each_batch(
-    totals: DataFrame,
-    namespace: str,
-    name: str,
-    checkpoint: str,
-    every: str | None,
-    shape: Callable[[DataFrame], DataFrame] = lambda current: current,
+    totals: DataFrame, namespace: str, name: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
+    """For totals by country and year or day, which stay few however many rows arrive."""
     ensure_namespace(totals.sparkSession, namespace)
-
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        publish_table(shape(current), namespace, name)
-
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)
+    table = PublishedTable(totals.sparkSession, namespace, name)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.replace(current))
+    return start(writer, checkpoint, every)

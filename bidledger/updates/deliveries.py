@@ -14,6 +14,7 @@ from bidledger.operators.totals import filter_not_null
 from bidledger.schema import STAMPS, TIMESTAMP
 
 STAMPED_SCHEMA = f"{CURATED_SCHEMA}, exported_at {TIMESTAMP}, landed_at {TIMESTAMP}"
+DELIVERY_KEY = ("tender_id", *STAMPS)
 
 
 def curate_stamped(raw: DataFrame) -> DataFrame:
@@ -27,19 +28,19 @@ def stamps() -> Column:
     return F.struct(*STAMPS)
 
 
-def newest_stamps(rows: DataFrame) -> DataFrame:
-    """Per tender that has any delivery among ``rows``, the stamps of the newest."""
-    delivered = filter_not_null(rows, "tender_id", "exported_at")
+def newest_stamps(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per tender of ``updates``, the stamps of its ``newest`` delivery there or in ``stored``."""
+    known = updates.select(*DELIVERY_KEY)
+    if stored is not None:
+        known = known.union(rows_of_tenders(filter_not_null(stored, *DELIVERY_KEY).select(*DELIVERY_KEY), updates))
+    delivered = filter_not_null(known, "tender_id", "exported_at")
     return delivered.groupBy("tender_id").agg(F.max(stamps()).alias("newest"))
 
 
 def newest_deliveries(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The rows of each tender's newest delivery, unless ``stored`` already holds a newer one."""
-    key = ["tender_id", *STAMPS]
-    known = updates.select(*key)
-    if stored is not None:
-        known = known.union(rows_of_tenders(filter_not_null(stored, *key).select(*key), updates))
-    return sized_join(updates, newest_stamps(known).select("tender_id", "newest.*"), key, "left_semi")
+    newest = newest_stamps(updates, stored).select("tender_id", "newest.*")
+    return sized_join(updates, newest, DELIVERY_KEY, "left_semi")
 
 
 def tender_ids(deliveries: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """A curated snapshot that later exports are merged into, month by month or as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidledger.operators.curation import CURATED_COLUMNS
-from bidledger.operators.joins import sized_join
+from bidledger.operators.joins import lookup_join, sized_join
 from bidledger.schema import STAMPS
-from bidledger.storage.editions import Edition, Editions
+from bidledger.storage import folders
+from bidledger.storage.editions import Editions
+from bidledger.storage.workspace import intermediates
 from bidledger.updates.deliveries import (
     STAMPED_SCHEMA,
     newest_deliveries,
@@ -21,8 +25,11 @@ class MergedSnapshot:
 
     Each change adds an edition, which becomes visible all at once, so a stopped merge leaves the table as
     it was and can simply be run again. ``merge`` writes the whole table. That would be too much for every
-    micro-batch, so ``merge_batch`` writes only the rows that win; readers lay these over the last whole
+    micro-batch, so ``merge_batch`` writes only the batch; readers lay these layers over the last whole
     edition until ``compact`` folds them in. All rows go in and come out as ``curate_stamped`` gives them.
+
+    A rewrite keeps the editions that it replaces, for readers still at work, and removes older ones that this
+    object wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,68 +39,86 @@ class MergedSnapshot:
 
     def replace(self, rows: DataFrame) -> None:
         """Start over from the rows of a full export."""
-        self._commit(rows, whole=True)
+        self._commit(rows, unidentified=None)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        whole, *batches = self._live_editions()
-        rows = self._rows_of([whole, *batches])
-        if not batches:
+        whole, *layers = self._live_editions()
+        rows = self._rows_of([whole, *layers])
+        if not layers:
             return rows
-        compared = sized_join(rows, newest_stamps(self._rows_of(batches)), ["tender_id"], "left")
+        newest = newest_stamps(self._rows_of(layers), stored=self._rows_of([whole]))
+        compared = sized_join(rows, newest, ["tender_id"], "left")
         return compared.where(F.col("newest").isNull() | (F.col("newest") == stamps())).drop("newest")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply rows that make up whole deliveries. Merging the same rows again changes nothing."""
-        current = self.read()
-        merged = replace_tenders(current, newest_deliveries(updates, current))
-        self._commit(merged, whole=True, updates=updates)
+        with intermediates(self._spark):
+            current, aside = self.read(), self.unidentified()
+            strays = lookup_join(_without_id(updates), aside.select(*STAMPS).distinct(), STAMPS, "left_anti")
+            self._commit(replace_tenders(current, newest_deliveries(updates, current)), aside.unionByName(strays))
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of rows, unless it was applied before.
+        """Apply one micro-batch of rows, unless it was applied before. Nothing stored is read for it.
 
         A delivery may be spread over batches, so rows stamped like the stored delivery add to it.
         """
-        if batch_id <= self._last_batch_id():
-            return
-        winners = newest_deliveries(updates, self._rows_of(self._live_editions()))
-        self._commit(winners, whole=False, updates=updates, batch_id=batch_id)
+        if batch_id > self._last_batch_id():
+            with intermediates(self._spark):
+                self._commit(newest_deliveries(updates), _without_id(updates), self._live_editions(), batch_id)
 
     def compact(self) -> None:
         """Write the current rows as one whole edition, so that reading them takes no join."""
-        self._commit(self.read(), whole=True)
+        with intermediates(self._spark):
+            self._commit(self.read(), self.unidentified())
+
+    def join_layers(self) -> None:
+        """Write the pending layers as one, leaving the whole edition below them alone."""
+        whole, *layers = self._live_editions()
+        rows, unidentified = (self._rows_of(layers, table).hint("rebalance") for table in ("rows", "unidentified"))
+        self._commit(rows, unidentified, over=[whole])
 
     def pending_batches(self) -> int:
-        """How many micro-batches were merged since the table was last written whole."""
+        """How many layers lie over the last whole edition."""
         return len(self._live_editions()) - 1
 
+    def pending_share(self) -> float:
+        """The bytes of those layers, as a share of the whole edition's."""
+        paths = (f"{self._editions.folder(number)}/rows" for number in self._live_editions())
+        whole, *layers = (folders.size_of(self._spark, path) for path in paths)
+        return sum(layers) / whole
+
     def unidentified(self) -> DataFrame:
-        """The update rows that each merge set aside for having no tender id."""
-        merges = [edition for edition in self._editions.newest_first() if edition.note["merged"]]
-        return self._rows_of(merges, "unidentified")
+        """The update rows that were set aside for having no tender id."""
+        return self._rows_of(self._live_editions(), "unidentified")
 
     def _commit(
-        self, rows: DataFrame, whole: bool, updates: DataFrame | None = None, batch_id: int = -1
+        self, rows: DataFrame, unidentified: DataFrame | None, over: Sequence[int] = (), batch_id: int = -1
     ) -> None:
-        last_batch_id = max(batch_id, self._last_batch_id())
-        with self._editions.new(whole=whole, merged=updates is not None, batch_id=last_batch_id) as folder:
+        """Add an edition that lies ``over`` the given ones, or stands for the whole table."""
+        if self._editions.latest() and list(over) != (live := self._live_editions()):
+            self._editions.expire_own(keep=live)
+        with self._editions.new(over=list(over), batch_id=max(batch_id, self._last_batch_id())) as folder:
             rows.select(*CURATED_COLUMNS, *STAMPS).write.parquet(f"{folder}/rows")
-            if updates is not None:
-                updates.where(F.col("tender_id").isNull()).write.parquet(f"{folder}/unidentified")
+            if unidentified is None:
+                folders.make_folder(self._spark, f"{folder}/unidentified")
+            else:
+                unidentified.write.parquet(f"{folder}/unidentified")
 
     def _last_batch_id(self) -> int:
         latest = self._editions.latest()
         return latest.note["batch_id"] if latest else -1
 
-    def _live_editions(self) -> list[Edition]:
-        """The last whole edition, then the batches merged after it."""
-        live = []
-        for edition in self._editions.newest_first():
-            live.insert(0, edition)
-            if edition.note["whole"]:
-                return live
-        raise FileNotFoundError(f"There is no snapshot at {self.root}")
-
-    def _rows_of(self, editions: list[Edition], table: str = "rows") -> DataFrame:
-        paths = (f"{edition.folder}/{table}" for edition in editions)
+    def _live_editions(self) -> list[int]:
+        """The numbers of the last whole edition and of the layers over it."""
+        if not (latest := self._editions.latest()):
+            raise FileNotFoundError(f"There is no snapshot at {self.root}")
+        return [*latest.note["over"], latest.number]
+
+    def _rows_of(self, numbers: Sequence[int], table: str = "rows") -> DataFrame:
+        paths = (f"{self._editions.folder(number)}/{table}" for number in numbers)
         return self._spark.read.schema(STAMPED_SCHEMA).parquet(*paths)
+
+
+def _without_id(updates: DataFrame) -> DataFrame:
+    return updates.where(F.col("tender_id").isNull())

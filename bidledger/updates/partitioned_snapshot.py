@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from bidledger.functions.money import amounts_as_doubles
 from bidledger.operators.entities import COUNTRY_YEAR
-from bidledger.storage.workspace import materialize
-from bidledger.updates.deliveries import STAMPED_SCHEMA, newest_deliveries, with_replaced_flag
+from bidledger.storage.workspace import intermediates, materialize
+from bidledger.updates.deliveries import (
+    DELIVERY_KEY,
+    STAMPED_SCHEMA,
+    newest_deliveries,
+    replace_tenders,
+    with_replaced_flag,
+)
 
 FOLDER = ("country", "year")
 
@@ -28,39 +34,40 @@ def refresh_changed_folders(updates: DataFrame, path: str) -> DataFrame:
     as they are. Folders are swapped one by one at the end of the write. Use ``MergedSnapshot`` instead
     where readers must never see half an update.
     """
-    spark = updates.sparkSession
-    before = read_partitioned(spark, path)
-    deliveries = materialize(_with_folder(newest_deliveries(updates, before)))
-    old_rows = with_replaced_flag(before, deliveries).withColumn("added", F.lit(False))
-    rows = old_rows.unionByName(deliveries.withColumns({"replaced": F.lit(False), "added": F.lit(True)}))
+    before = read_partitioned(updates.sparkSession, path)
+    with intermediates(updates.sparkSession) as keep:
+        holdings = materialize(_holdings(before, updates))
+        deliveries = materialize(_with_folder(newest_deliveries(updates, holdings)))
+        ledger = keep(_ledger(holdings, deliveries))
+
+        # There is one folder per country and year, however large the table. As literals they prune the scan.
+        folder = F.format_string("country=%s/year=%s", *FOLDER)
+        rows_after = dict(ledger.where("rewritten").select(folder, "rows_after").collect())
+        touched = before.where(folder.isin(list(rows_after)))
+        _write_folders(replace_tenders(touched, deliveries), path, "dynamic")
+        # A dynamic overwrite passes over the folders that get no rows.
+        for name in (name for name, rows in rows_after.items() if not rows):
+            deliveries.drop(*FOLDER).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
+    return amounts_as_doubles(ledger.drop(*FOLDER))
+
+
+def _holdings(before: DataFrame, updates: DataFrame) -> DataFrame:
+    """The one pass over all folders: their ``rows`` and ``amount``, with each updated tender's kept apart."""
+    delivery = (F.when(F.col("replaced"), F.col(name)).alias(name) for name in DELIVERY_KEY)
+    groups = with_replaced_flag(before, updates).groupBy(*FOLDER, *COUNTRY_YEAR, *delivery)
+    return groups.agg(F.count("*").alias("rows"), F.sum("final_price").alias("amount"))
+
+
+def _ledger(holdings: DataFrame, deliveries: DataFrame) -> DataFrame:
     replaced, added = F.col("replaced"), F.col("added")
-    ledger = materialize(
-        rows.groupBy(*FOLDER, *COUNTRY_YEAR).agg(
-            F.count_if(~added).alias("rows_before"),
-            F.bool_or(replaced | added).alias("rewritten"),
-            F.bool_and(replaced).alias("emptied"),
-        )
-    )
-
-    # There is one folder per country and year, however large the table. As literals they prune the scan.
-    folder = F.format_string("country=%s/year=%s", *FOLDER)
-    is_emptied = dict(ledger.where("rewritten").select(folder, "emptied").collect())
-    remaining = rows.where(folder.isin(list(is_emptied)) & ~replaced).drop(replaced, added)
-    _write_folders(remaining, path, "dynamic")
-    # A dynamic overwrite passes over the folders that get no rows.
-    for name in filter(is_emptied.get, is_emptied):
-        deliveries.drop(*FOLDER).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
-    return _summary(ledger, read_partitioned(spark, path))
-
-
-def _summary(ledger: DataFrame, after: DataFrame) -> DataFrame:
-    totals = after.groupBy(*FOLDER).agg(
-        F.count("*").alias("rows"), F.sum("final_price").alias("amount_after")
-    )
-    rows_after = F.zeroifnull("rows").alias("rows_after")
-    folders = ledger.join(totals, list(FOLDER), "left")
-    return amounts_as_doubles(
-        folders.select(*COUNTRY_YEAR, "rows_before", rows_after, "amount_after", "rewritten")
+    held = with_replaced_flag(holdings, deliveries).drop(*DELIVERY_KEY).withColumn("added", F.lit(False))
+    arrival = {"rows": F.lit(1), "amount": F.col("final_price"), "replaced": F.lit(False), "added": F.lit(True)}
+    entries = held.unionByName(deliveries.withColumns(arrival).select(held.columns))
+    return entries.groupBy(*FOLDER, *COUNTRY_YEAR).agg(
+        F.sum(F.when(added, 0).otherwise(F.col("rows"))).alias("rows_before"),
+        F.sum(F.when(replaced, 0).otherwise(F.col("rows"))).alias("rows_after"),
+        F.sum(F.when(~replaced, F.col("amount"))).alias("amount_after"),
+        F.bool_or(replaced | added).alias("rewritten"),
     )
 
 

@@ -14,7 +14,7 @@ from bidledger.functions.money import amounts_as_doubles
 from bidledger.operators.entities import COUNTRY_YEAR
 from bidledger.operators.totals import filter_not_null
 from bidledger.storage.editions import Editions
-from bidledger.storage.workspace import stored
+from bidledger.storage.workspace import intermediates, stored
 from bidledger.updates.deliveries import curate_stamped, rows_of_tenders, stamps
 
 MEASURES = ("row_count", "priced_rows", "amount")
@@ -28,15 +28,15 @@ def restate_totals(rows: DataFrame, updates: DataFrame, folder: str, since: date
     kept, and only tenders exported from that month on are looked at.
     """
     store = Editions(rows.sparkSession, folder)
-    if since is None or store.latest() is None:
-        settled, fresh = _contributions(curate_stamped(rows)), monthly_changes(rows, updates)
-    else:
-        is_recent = (F.col("export_month") >= since.replace(day=1)).eqNullSafe(True)
-        recent = updates.select("tender_id", _export_month()).where(is_recent)
-        settled = rows.sparkSession.read.parquet(f"{store.latest().folder}/changes").where(~is_recent)
-        fresh = monthly_changes(rows, rows_of_tenders(updates, recent)).where(is_recent)
-
-    with store.new() as target:
+    latest = store.latest()
+    with intermediates(rows.sparkSession), store.new() as target:
+        if since is None or latest is None:
+            settled, fresh = _contributions(curate_stamped(rows)), monthly_changes(rows, updates)
+        else:
+            is_recent = (F.col("export_month") >= since.replace(day=1)).eqNullSafe(True)
+            recent = updates.select("tender_id", _export_month()).where(is_recent)
+            settled = rows.sparkSession.read.parquet(f"{latest.folder}/changes").where(~is_recent)
+            fresh = monthly_changes(rows, rows_of_tenders(updates, recent)).where(is_recent)
         changes = stored(settled.unionByName(fresh, allowMissingColumns=True), f"{target}/changes")
         return stored(_accumulate(changes, updates), f"{target}/totals")
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -11,9 +13,20 @@ from bidledger.sinks.catalog import read_published
 from bidledger.sources.tables import tender_rows
 from bidledger.streaming import duckdb_sql, ingest, totals
 from bidledger.streaming.feeds import csv_feed, parquet_feed
+from bidledger.streaming.standings import Standings
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
-from tests.support import ROWS, UPDATES, assert_same_rows, duckdb_result, read_table, write_csv, write_parquet
+from tests.support import (
+    ROWS,
+    UPDATES,
+    assert_same_rows,
+    duckdb_result,
+    frame,
+    read_table,
+    write_csv,
+    write_parquet,
+    year,
+)
 
 SCHEMAS = {"tender_rows": (ROWS, RAW_SCHEMA), "tender_updates": (UPDATES, UPDATE_SCHEMA)}
 
@@ -54,22 +67,75 @@ def test_totals_count_every_row_once(spark, odd_dir, tmp_path, namespace, follow
     assert_same_rows(read_published(spark, namespace, published), expected)
 
 
-def test_merged_deliveries_equal_the_batch_merge(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("compact_at, layers", [(0.01, 0), (100, 2)])
+def test_merged_deliveries_equal_the_batch_merge(spark, odd_dir, tmp_path, compact_at, layers):
     snapshot = MergedSnapshot(spark, str(tmp_path))
     snapshot.replace(curate_stamped(tender_rows(spark, odd_dir)))
 
     def start_job(feed):
-        return ingest.merge_updates(feed, snapshot, compact_after=3)
+        return ingest.merge_updates(feed, snapshot, compact_at=compact_at, most_layers=3)
 
     run_with_a_crash(spark, odd_dir, "tender_updates", tmp_path, start_job)
 
     _, expected = duckdb_result(odd_dir, duckdb_sql.STREAM_MERGE_UPDATES)
     assert_same_rows(amounts_as_doubles(snapshot.read().drop("landed_at")), expected)
-    assert snapshot.pending_batches() == 1
+    assert snapshot.pending_batches() == layers
     strays = sum(row["tender_id"] is None for row in read_table(odd_dir, "tender_updates"))
     assert snapshot.unidentified().count() == strays > 0
 
 
+def test_one_row_batches_neither_rewrite_the_table_nor_leave_intermediates(spark, tmp_path, shared_dir):
+    snapshot = MergedSnapshot(spark, str(tmp_path / "store"))
+    tenders = spark.range(50_000).selectExpr("md5(string(id)) AS tender_id")
+    snapshot.replace(curate_stamped(frame(spark, []).unionByName(tenders, allowMissingColumns=True)))
+    for number in range(10):
+        update = {"tender_id": f"t{number}", "exported_at": year(2021), "landed_at": year(2022)}
+        write_parquet(tmp_path / f"feed/{number}.parquet", [update], UPDATES)
+
+    feed = parquet_feed(spark, str(tmp_path / "feed"), UPDATE_SCHEMA, batch_bytes=1)
+    ingest.merge_updates(feed, snapshot, most_layers=4).awaitTermination()
+
+    assert not any(shared_dir.iterdir())
+    files = (tmp_path / "store").glob("edition-*/rows/*.parquet")
+    assert {path.parts[-3] for path in files if path.stat().st_size > 20_000} == {"edition-000001"}
+    assert snapshot.read().count() == 50_010
+
+
+def test_a_one_row_batch_emits_one_suppliers_total(spark, tmp_path, namespace):
+    many = [{"bidder_name": f"firm {price}", "tender_finalprice_eur": float(price)} for price in range(300)]
+    for number, rows in enumerate([many, [{"bidder_name": "firm 1", "tender_finalprice_eur": 999.0}]]):
+        write_parquet(tmp_path / f"feed/{number}.parquet", rows)
+        feed = parquet_feed(spark, str(tmp_path / "feed"), RAW_SCHEMA)
+        totals.follow_largest_suppliers(feed, namespace, str(tmp_path / "state"), n=2).awaitTermination()
+
+    assert spark.read.parquet(str(tmp_path / "state/standings/changes/batch_id=1")).count() == 1
+    assert_same_rows(spark.table(f"{namespace}.largest_suppliers"), [("firm 1", 1000.0), ("firm 299", 299.0)])
+
+
+def test_standings_stay_exact_when_leaders_fall_below_the_reserve(spark, tmp_path):
+    standings = Standings(spark, str(tmp_path), n=2, reserve=1)
+    batches = [
+        ({"a": None}, "a"),
+        ({"b": 9, "c": 8, "d": 7, "e": 6, "f": 6, "g": 1}, "bc"),
+        ({"b": 2}, "cd"),
+        ({"c": 5, "h": 3}, "de"),
+        ({"a": 6, "d": 0}, "ae"),
+    ]
+    for batch_id, (changes, leaders) in enumerate(batches):
+        rows = [(name, total if total is None else Decimal(total)) for name, total in changes.items()]
+        changed = spark.createDataFrame(rows, "name string, total decimal(28,2)").coalesce(1)
+        assert "".join(name for name, _ in standings.after(changed, batch_id)) == leaders
+
+
+def test_a_batch_is_checked_against_only_the_exports_that_it_draws_on(spark):
+    def exports(*days):
+        return frame(spark, [{"exported_at": datetime(2021, *day, 23)} for day in days], UPDATES)
+
+    stored = exports((7, 1), (7, 15), (7, 31), (9, 1), (12, 1))
+    checked = stored.where(ingest.of_same_exports(exports((7, 1), (7, 31), (12, 1))))
+    assert_same_rows(checked, exports((7, 1), (7, 31), (12, 1)))
+
+
 def test_redelivered_rows_are_recognised_across_batches(spark, odd_dir, tmp_path):
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
 

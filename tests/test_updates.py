@@ -1,11 +1,13 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from bidledger.operators.joins import BROADCAST_SETTING
 from bidledger.sources.tables import tender_rows, tender_updates
 from bidledger.storage import folders
-from bidledger.updates import duckdb_sql
+from bidledger.updates import duckdb_sql, partitioned_snapshot
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
 from bidledger.updates.partitioned_snapshot import (
@@ -14,7 +16,7 @@ from bidledger.updates.partitioned_snapshot import (
     write_partitioned,
 )
 from bidledger.updates.restated_totals import restate_totals
-from tests.support import UPDATES, assert_same_rows, duckdb_result, frame, year
+from tests.support import UPDATES, assert_same_rows, duckdb_result, frame, initial_plan, year
 
 
 def row(tender_id, bidder, country="XA", price=None):
@@ -55,6 +57,16 @@ def test_a_merge_replaces_tenders_whole_and_can_be_repeated(spark, snapshot):
 
     snapshot.merge(stamped(spark, updates))
     assert bidders(snapshot.read()) == ["added", "new", "new", "no id"]
+    assert bidders(snapshot.unidentified()) == ["stray"]
+
+
+def test_merges_leave_two_editions_no_intermediates_and_all_strays(spark, snapshot, tmp_path, shared_dir):
+    for month in (7, 8, 9):
+        snapshot.merge(stamped(spark, delivery(month, month, row("t1", "new"), row(None, f"stray {month}"))))
+
+    assert sorted(path.name for path in tmp_path.glob("edition-*")) == ["edition-000003", "edition-000004"]
+    assert not any(shared_dir.iterdir())
+    assert bidders(snapshot.unidentified()) == ["stray 7", "stray 8", "stray 9"]
 
 
 def test_an_older_export_does_not_win_by_being_merged_later(spark, snapshot):
@@ -92,6 +104,23 @@ def test_a_delivery_adds_up_over_batches_and_replays_change_nothing(spark, snaps
     assert bidders(snapshot.read()) == ["half", "half", "no id"]
 
 
+def test_a_late_batch_does_not_win_over_a_compacted_newer_export(spark, snapshot):
+    snapshot.merge(stamped(spark, delivery(8, 8, row("t1", "August"))))
+    snapshot.merge_batch(stamped(spark, delivery(7, 12, row("t1", "July"))), 0)
+    assert bidders(snapshot.read()) == ["August", "no id"]
+
+
+def test_the_rewrite_reads_only_touched_folders_even_without_a_broadcast(spark, tmp_path, configure, monkeypatch):
+    write_partitioned(stamped(spark, [row("t1", "a", "XA"), row("t2", "b", "XB")]), str(tmp_path))
+    configure({BROADCAST_SETTING: "0", "spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    monkeypatch.setattr(partitioned_snapshot, "_write_folders", lambda rows, *_: plans.append(initial_plan(rows)))
+
+    refresh_changed_folders(stamped(spark, delivery(8, 8, row("t1", "new"))), str(tmp_path))
+
+    assert re.search(r"PartitionFilters: \[[^\]]*country=XA/year=2015", plans[0])
+
+
 def test_only_touched_folders_are_rewritten_and_an_emptied_one_keeps_no_rows(spark, tmp_path):
     start = [row("t1", "moves", "a/b %"), row("t2", "stays", "XB")]
     start += [row("t3", "apart", None), row("t4", "", "")]
