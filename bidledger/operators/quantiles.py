@@ -10,9 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from bidledger.operators.joins import lookup_join
+from bidledger.operators.joins import sized_join
 from bidledger.operators.totals import filter_not_null
-from bidledger.storage.workspace import materialize
 
 MEDIAN = "median"
 SKETCH_ACCURACY = 10_000
@@ -62,9 +61,10 @@ def continuous_quantiles(
     margin = 4 / accuracy
     centres = sorted({0.5 if which == MEDIAN else float(which) for which in quantiles.values()})
     shares = [share for centre in centres for share in (max(centre - margin, 0.0), min(centre + margin, 1.0))]
-    # Sketches depend on the order of merging, so they are stored: all tasks must see the same brackets.
-    sketched = df.groupBy(*keys).agg(F.percentile_approx(value, shares, accuracy).alias("brackets"))
-    bracketed = lookup_join(filter_not_null(df, value).select(*keys, value), materialize(sketched), keys)
+    # Sketches depend on the order of merging. The join stores them, so all tasks see the same brackets.
+    rows = filter_not_null(df, value).select(*keys, value, F.struct(*keys).alias("_group"))
+    sketched = rows.groupBy("_group").agg(F.percentile_approx(value, shares, accuracy).alias("brackets"))
+    bracketed = sized_join(rows, sketched, ["_group"])
 
     coarse = F.lit(float("-inf"))
     for index in range(len(centres)):

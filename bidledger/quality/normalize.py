@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from bidledger.concurrency import side_by_side
 from bidledger.operators.entities import BID_KEY, LOT_KEY, TENDER_KEY, collapse
+from bidledger.operators.joins import sized_join
 from bidledger.operators.totals import filter_not_null
 from bidledger.schema import columns_with_prefix
-from bidledger.storage.workspace import stored
+from bidledger.storage.workspace import intermediates, materialize, stored
 
 # Each table's column prefix and key. A key extends its parent's, so a stored child always has its parent.
 HIERARCHY = {
@@ -30,24 +31,51 @@ def drop_repeated_rows(rows: DataFrame) -> DataFrame:
 def split_hierarchy(rows: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store tenders, buyers, lots, bids and bidders below ``folder``, each unique on its key.
 
-    Rows without a tender id belong to none of them, and are set aside whole as ``unidentified``.
+    Rows without a tender id belong to none of them, and are set aside whole as ``unidentified``. The table
+    ``source_rows`` tells how many rows each tender came from.
     """
-    tables = {"unidentified": rows.where(F.col("tender_id").isNull())}
-    for name, (prefix, key) in HIERARCHY.items():
-        attributes = [column for column in columns_with_prefix(prefix) if column not in key]
-        tables[name] = collapse(rows, key, *attributes)
-    return side_by_side(rows.sparkSession, lambda name: stored(tables[name], f"{folder}/{name}"), tables)
 
+    def store(name: str) -> dict[str, DataFrame]:
+        if name == "unidentified":
+            tables = {name: rows.where(F.col("tender_id").isNull())}
+        elif name == "tenders":
+            tables = _tender_tables(rows)
+        else:
+            tables = {name: collapse(rows, HIERARCHY[name][1], *_attributes(name))}
+        return {name: stored(table, f"{folder}/{name}") for name, table in tables.items()}
 
-def hierarchy_counts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    with intermediates(rows.sparkSession):
+        results = side_by_side(rows.sparkSession, store, [*HIERARCHY, "unidentified"])
+    return {name: table for tables in results.values() for name, table in tables.items()}
+
+
+def hierarchy_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per stored tender, its rows in each stored child table and the ``source_rows`` they came from."""
-    counted = {**{name: tables[name] for name in HIERARCHY}, "source_rows": rows}
-    tagged = (table.select("tender_id", F.lit(True).alias(name)) for name, table in counted.items())
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    tagged = (tables[name].select("tender_id", F.lit(1).alias(name)) for name in HIERARCHY)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged, tables["source_rows"])
     return (
-        filter_not_null(together, "tender_id")
-        .groupBy("tender_id")
-        .agg(*(F.count(name).alias(name) for name in counted))
+        together.groupBy("tender_id")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*HIERARCHY, "source_rows")))
         .where(F.col("tenders") > 0)
         .drop("tenders")
     )
+
+
+def tender_variants(rows: DataFrame) -> DataFrame:
+    """Each distinct way in which rows describe a tender, with its number of ``copies``. Nothing is sorted."""
+    return drop_repeated_rows(filter_not_null(rows, *TENDER_KEY).select(*TENDER_KEY, *_attributes("tenders")))
+
+
+def _tender_tables(rows: DataFrame) -> dict[str, DataFrame]:
+    """Taking the greatest of texts needs a sort, which is spared the many tenders whose rows all agree."""
+    variants = materialize(tender_variants(rows))
+    counts = variants.groupBy(*TENDER_KEY).agg(F.sum("copies").alias("source_rows"), F.count("*").alias("variants"))
+    marked = sized_join(variants, counts.where(F.col("variants") > 1).drop("source_rows"), TENDER_KEY, "left")
+    agreed = marked.where(F.col("variants").isNull()).drop("copies", "variants")
+    disputed = collapse(filter_not_null(marked, "variants"), TENDER_KEY, *_attributes("tenders"))
+    return {"tenders": agreed.unionByName(disputed), "source_rows": counts.drop("variants")}
+
+
+def _attributes(table: str) -> list[str]:
+    prefix, key = HIERARCHY[table]
+    return [column for column in columns_with_prefix(prefix) if column not in key]

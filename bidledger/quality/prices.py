@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidledger.functions.fields import market, tender_year
 from bidledger.functions.money import final_price, positive
 from bidledger.operators.entities import per_tender
-from bidledger.operators.joins import lookup_join
+from bidledger.operators.joins import sized_join
 from bidledger.operators.quantiles import MEDIAN, continuous_quantiles
 from bidledger.operators.totals import filter_not_null
 from bidledger.storage.workspace import materialize
@@ -36,7 +36,7 @@ def eur_conversion_check(rows: DataFrame, tolerance: float = 1.5) -> DataFrame:
     keys = ["currency", "tender_year"]
     rates = continuous_quantiles(conversions, keys, "implied_rate", usual_rate=MEDIAN).drop("size")
     is_off = (implied > usual * tolerance) | (implied < usual / tolerance)
-    return lookup_join(conversions, rates, keys).where(is_off)
+    return sized_join(conversions, rates, keys).where(is_off).select(*conversions.columns, usual)
 
 
 def price_outliers(rows: DataFrame, reach: float = 1.5) -> DataFrame:
@@ -51,5 +51,5 @@ def price_outliers(rows: DataFrame, reach: float = 1.5) -> DataFrame:
     )
     factor = F.pow(upper / lower, reach)
     side = F.when(price > upper * factor, "high").when(price < lower / factor, "low")
-    judged = lookup_join(tenders, quartiles.drop("size"), ["market"]).withColumn("side", side)
-    return filter_not_null(judged, "side")
+    judged = sized_join(tenders, quartiles.drop("size"), ["market"])
+    return filter_not_null(judged.select(*tenders.columns, lower, upper, side.alias("side")), "side")

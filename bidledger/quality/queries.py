@@ -6,12 +6,14 @@ from bidledger.quality import coverage, fields, files, normalize, prices
 from bidledger.schema import ROW_POSITION
 from bidledger.sources.archives import Archives
 from bidledger.sources.tables import country_archives, country_list, csv_lines, tender_rows
-from bidledger.storage.workspace import new_folder, stored
+from bidledger.storage.workspace import intermediates, new_folder, stored
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download's status: ok, unavailable, unlisted or corrupt."""
-    return Archives(country_list(spark, data_dir), country_archives(spark, data_dir)).audit().drop("country")
+    with intermediates(spark) as keep:
+        archives = Archives(country_list(spark, data_dir), country_archives(spark, data_dir))
+        return keep(archives.audit().drop("country"))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +70,5 @@ def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_tender_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export as five linked tables, and count each tender's rows in them."""
-    rows = tender_rows(spark, data_dir)
-    return normalize.hierarchy_counts(rows, normalize.split_hierarchy(rows, new_folder(spark, "hierarchy")))
+    tables = normalize.split_hierarchy(tender_rows(spark, data_dir), new_folder(spark, "hierarchy"))
+    return normalize.hierarchy_counts(tables)
