@@ -27,9 +27,9 @@ from bidledger.llm.role_repair import (
     turn_steps,
 )
 from bidledger.llm.rows import or_empty
-from bidledger.operators.joins import sized_join
+from bidledger.operators.joins import SizedTable, sized_join
 from bidledger.operators.ordering import ranked
-from bidledger.storage.workspace import materialize, materialize_measuring
+from bidledger.storage.workspace import materialize
 
 # Other names that chat data sets give the roles.
 ROLE_ALIASES = {
@@ -73,16 +73,16 @@ def format_chats(
     name = F.lower(F.trim("role"))
     alias = F.map_from_arrays(F.lit(list(ROLE_ALIASES)), F.lit(list(ROLE_ALIASES.values())))
     role = F.coalesce(F.when(name.isin(*ROLES), name), F.try_element_at(alias, name), F.lit(UNKNOWN))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), or_empty(F.col("text")).alias("text"))
+    text = or_empty(F.col("text")).alias("text")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), text)
     # Inside a struct, a null id equals itself in joins.
     turns = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
 
-    long_chats = turns.groupBy("chat").count().where(F.col("count") > part_turns)
-    long_chats, measured = materialize_measuring(long_chats, chats=F.count("*"))
-    turns = sized_join(turns, long_chats, ["chat"], "left")
+    long_chats = SizedTable(turns.groupBy("chat").count().where(F.col("count") > part_turns))
+    turns = long_chats.join(turns, ["chat"], "left")
     whole = turns.where(F.col("count").isNull()).withColumns({"part": F.lit(0), "is_last": F.lit(True)})
     parts = _gathered(whole).withColumns({"entry": F.lit(START), "exit": F.lit(START)})
-    if measured["chats"]:
+    if long_chats.measured["rows"]:
         pieces = materialize(_gathered(_cut(turns.where(F.col("count").isNotNull()), part_turns)))
         parts = parts.unionByName(pieces.join(_border_states(pieces, steps), ["chat", "part"]))
     return _rendered(parts.withColumn("repair", _repair(steps)), template)

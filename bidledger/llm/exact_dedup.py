@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.llm.rows import or_empty, row_key, spread, with_copies
-from bidledger.operators.joins import sized_join
-from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
+from bidledger.operators.joins import SizedTable, sized_join
+from bidledger.storage.workspace import intermediates, materialize
 
 
 def normalized(text: Column) -> Column:
@@ -40,12 +40,10 @@ def mark_exact_copies(
         members = marks.where(F.col("group_size") > 1).select("key").distinct()
         suspects = hashed(sized_join(sources, members, ["key"], "left_semi"))
         variants = suspects.select("hash", "bytes").distinct().groupBy("hash").count()
-        collisions, measured = materialize_measuring(
-            variants.where(F.col("count") > 1).select("hash"), hashes=F.count("*")
-        )
-        if measured["hashes"]:
-            split = _mark_groups(sized_join(suspects, collisions, ["hash"], "left_semi"), ["hash", "bytes"])
-            marks = sized_join(marks, collisions, ["hash"], "left_anti").unionByName(split)
+        collisions = SizedTable(variants.where(F.col("count") > 1).select("hash"))
+        if collisions.measured["rows"]:
+            split = _mark_groups(collisions.join(suspects, ["hash"], "left_semi"), ["hash", "bytes"])
+            marks = collisions.join(marks, ["hash"], "left_anti").unionByName(split)
         return keep(marks.select(F.col("key.id").alias("doc_id"), "keep_id", "group_size", "kept", "digest", "key"))
 
 

@@ -21,12 +21,13 @@ def remove_boilerplate(
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    counts: bool = True,
 ) -> DataFrame:
-    """``docs`` without the lines found on ``min_sites`` or more sites, plus ``n_lines`` and ``n_removed``.
+    """``docs`` without the lines found on ``min_sites`` or more sites, and the ``counts`` n_lines and n_removed.
 
     Lines end at LF and are compared by a 64-bit hash, without surrounding ASCII white space. Boilerplate goes
-    from every document, its first included; how often one site repeats a line does not matter. Only hashes
-    are aggregated, and texts are never taken apart into rows and gathered again.
+    from every document, so a text that enough sites carry whole is emptied; how often one site repeats a line
+    does not matter. Only hashes are aggregated, and texts are never taken apart into rows and gathered again.
 
     Every row stays, a repeated one too, even if no line of it is left. Blank lines stay. A null text stays
     null and has no lines, all null sites are one site, and ids may be null or repeat. Texts and lines can
@@ -50,12 +51,10 @@ def remove_boilerplate(
     before = F.col("doc")[text]
     marked = sized_join(docs.select(F.struct("*").alias("doc"), key), removals, ["key"], "left")
     marked = marked.withColumn("lines", _lines(before)).withColumn("wanted", F.filter("lines", is_wanted))
-    cleaned = (
-        F.col("doc")
-        .withField(text, F.when(before.isNotNull(), F.array_join("wanted", "\n")))
-        .withField("n_lines", F.when(before != "", F.size("lines")).otherwise(0))
-        .withField("n_removed", F.size("lines") - F.size("wanted"))
-    )
+    cleaned = F.col("doc").withField(text, F.when(before.isNotNull(), F.array_join("wanted", "\n")))
+    if counts:
+        cleaned = cleaned.withField("n_lines", F.when(before != "", F.size("lines")).otherwise(0))
+        cleaned = cleaned.withField("n_removed", F.size("lines") - F.size("wanted"))
     return marked.select(cleaned.alias("doc")).select("doc.*")
 
 

@@ -64,7 +64,8 @@ def turn_steps(costs: Costs) -> dict[str, Step]:
 def closing_step(costs: Costs, final_roles: Sequence[str]) -> Step:
     """From each state back to ``START``, adding the empty messages that it takes to end on a final role."""
     routes = {state: () if state in final_roles else _route(state, final_roles) for state in LEGAL_TURNS}
-    return {state: [Move(START, costs.insert * len(route), Edit(route, None, False))] for state, route in routes.items()}
+    edits = {state: Edit(route, None, False) for state, route in routes.items()}
+    return {state: [Move(START, costs.insert * len(edit.inserted), edit)] for state, edit in edits.items()}
 
 
 def cheapest_paths(entry: str, steps: Iterable[Step]) -> list[Move]:

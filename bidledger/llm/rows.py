@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from bidledger.operators.joins import sized_join
-from bidledger.storage.workspace import materialize_measuring
+from bidledger.operators.joins import SizedTable
 
 SLICE_BYTES = 2 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -71,11 +70,9 @@ def with_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     """
     rows, copies = F.col("rows"), F.col("copies")
     changes = decisions.groupBy("key").agg(F.sum(rows).alias("rows"), F.sum(copies).alias("copies"))
-    changes, measured = materialize_measuring(
-        changes.where((rows != 1) | (copies != 1)), shared=F.count_if((rows > 1) & (copies > 0))
-    )
-    marked = sized_join(docs.select(F.struct("*").alias("doc"), key.alias("key")), changes, ["key"], "left")
+    changes = SizedTable(changes.where((rows != 1) | (copies != 1)), shared=F.count_if((rows > 1) & (copies > 0)))
+    marked = changes.join(docs.select(F.struct("*").alias("doc"), key.alias("key")), ["key"], "left")
     marked = marked.fillna({"rows": 1, "copies": 1}).where(copies > 0)
-    if measured["shared"]:
+    if changes.measured["shared"]:
         marked = marked.where(rows == 1).union(marked.where(rows > 1).dropDuplicates(["key"]))
     return marked.select("doc", F.explode(F.sequence(F.lit(1), copies))).select("doc.*")

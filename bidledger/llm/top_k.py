@@ -56,7 +56,8 @@ def top_k_search(
         first, stop = 0, 1
         while first < shards:
             kth = best.where(F.col("rank") == k).selectExpr("row", "score AS kth_score", "vec_id AS kth_id")
-            asking = queries.join(kth, "row", "left").withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
+            each_shard = F.explode(F.sequence(F.lit(first), F.lit(stop - 1)))
+            asking = queries.join(kth, "row", "left").withColumn("shard", each_shard)
             wave = vectors.where(F.col("shard").between(first, stop - 1))
             wave = wave.select("shard", every_slot(F.lit(blocks)).alias("block"), "vec_id", "vector")
             found = asking.groupBy("shard", "block").cogroup(wave.groupBy("shard", "block"))

@@ -10,7 +10,16 @@ import pytest
 
 from bidledger.llm import queries
 from bidledger.llm.chat import Template, format_chats
-from bidledger.llm.role_repair import LEGAL_TURNS, ROLES, START, UNKNOWN, Costs, cheapest_paths, closing_step, turn_steps
+from bidledger.llm.role_repair import (
+    LEGAL_TURNS,
+    ROLES,
+    START,
+    UNKNOWN,
+    Costs,
+    cheapest_paths,
+    closing_step,
+    turn_steps,
+)
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same_rows, read_table
 
@@ -63,7 +72,11 @@ def test_each_kind_of_repair_and_odd_row_is_rendered(spark):
 def test_cutting_long_conversations_changes_neither_text_nor_cost(spark):
     draw = random.Random(1)
     lengths = {None: 300, 1: 8, 2: 5, 3: 4, **dict.fromkeys(range(4, 20), 23)}
-    rows = [(chat, turn // 2, draw.choice([*ROLES, None]), "ab"[turn % 3 == 0]) for chat in lengths for turn in range(lengths[chat])]
+    rows = [
+        (chat, turn // 2, draw.choice([*ROLES, None]), "ab"[turn % 3 == 0])
+        for chat, length in lengths.items()
+        for turn in range(length)
+    ]
 
     def whole(part_turns):
         chats = defaultdict(lambda: ["", [], 0])

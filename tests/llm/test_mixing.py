@@ -26,9 +26,8 @@ def mix_of(docs, **options):
 def test_seats_go_to_the_highest_quotients_and_ties_to_the_earlier_party(seed):
     draw = random.Random(seed)
     votes, limits = draw.choices([0, 1, 3, 5, 15, 40], k=6), draw.choices([0, 2, 9, 30], k=6)
-    quotients = sorted(
-        (-Fraction(vote, 2 * seat + 1), party) for party, vote in enumerate(votes) for seat in range(limits[party]) if vote
-    )
+    seats = [(party, seat) for party in range(6) if votes[party] for seat in range(limits[party])]
+    quotients = sorted((-Fraction(votes[party], 2 * seat + 1), party) for party, seat in seats)
     for house in range(len(quotients) + 2):
         won = Counter(party for _, party in quotients[:house])
         assert Election(np.array(votes, float), np.array(limits)).seats(house).tolist() == [won[p] for p in range(6)]

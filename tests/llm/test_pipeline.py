@@ -41,7 +41,8 @@ def test_every_stage_acts_on_what_the_one_before_kept_and_survives_lost_executor
         lose_executor_state(spark)
         return result
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting_input(stage)) for name, stage in corpus_pipeline.STAGES])
+    watched = [(name, noting_input(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", watched)
     monkeypatch.setattr(workspace, "stored", store_then_lose)
 
     tokens = corpus_pipeline.run(spark, corpus_dir).collect()

@@ -81,7 +81,8 @@ def test_each_test_of_the_battery_rejects_what_the_others_pass():
 
 def test_the_same_evidence_is_a_discovery_only_in_a_stratum_with_few_ordinary_tokens(spark):
     surprises = {"few": [25, 25, 0], "many": [60, 25, *[0] * 98], "none": [15, 0]}
-    tokens = table(spark, [(name, each) for name in surprises for each in surprises[name]], "stratum string, surprise int")
+    rows = [(stratum, surprise) for stratum in surprises for surprise in surprises[stratum]]
+    tokens = table(spark, rows, "stratum string, surprise int")
     assert discovery_cutoffs(tokens, rate=0.01) == {"few": 25, "many": 60}
 
 

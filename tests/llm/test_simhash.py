@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, read_table
 
 LONG = prose(0, 60_000)
 ODD_ROWS = [
-    *[(9, "One  two\tthree four"), (4, "one two THREE\nfour"), (4, "one two THREE\nfour"), (None, "one two three four")],
+    *[(9, "One  two\tthree four"), (4, "one two THREE\nfour"), (4, "one two THREE\nfour")],
+    (None, "one two three four"),
     *[(10, "É a"), (11, "é a"), (12, "é\u00a0a"), (None, "no id"), (15, None), (14, ""), (13, " \n")],
     *[(17, LONG), (16, LONG + " the end"), (17, "same id, other text")],
 ]

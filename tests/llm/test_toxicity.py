@@ -77,7 +77,8 @@ def test_held_out_labels_never_reach_the_model(spark, sample_dir, monkeypatch):
 
 def test_held_out_sample_documents_are_told_apart(spark, test_data):
     folder = str(test_data / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(recipe.table(spark, folder, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    scored = scored.join(recipe.table(spark, folder, "labels"), "doc_id")
     outcomes = [(row.toxic, row.predicted) for row in scored.collect()]
     caught, missed, accused = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.9 * (caught + missed) and caught >= 0.95 * (caught + accused)
