@@ -1,7 +1,8 @@
 """From raw documents to training tokens. Each stage is written as Parquet and read back by the next.
 
-A stage takes a session, the documents that the stage before it kept, and the corpus folder. Columns that a
-stage does not use pass through it, whatever their names, and no rows give no rows.
+A stage takes a session, the documents that the stage before it kept, and the corpus folder. Every stage
+reads texts of any length whole, and gives no rows for no rows. Other columns pass through, whatever their names,
+except that the last stage replaces those named like its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share and recount ``n_chars``. Every row stays, a null text null."""
-    packed = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("rest"))
-    cleaned = remove_boilerplate(packed, recipe.BOILERPLATE_SITES)
-    doc = F.col("rest").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(doc.alias("doc")).select("doc.*")
+    cleaned = remove_boilerplate(docs, recipe.BOILERPLATE_SITES, counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,15 +40,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text, null as empty, by ``token_ids``, ``n_tokens`` and whether they ``round_trip``."""
-    packed = docs.select("text", F.struct("*").dropFields("text").alias("rest"))
-    encoded = bpe.encode(packed, bpe.load_vocabulary(recipe.RANK_FILE), round_trip=True)
-    doc = (
-        F.col("rest")
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("token_ids", F.col("token_ids"))
-        .withField("round_trip", F.col("decoded") == or_empty(F.col("text")).cast("binary"))
-    )
-    return encoded.select(doc.alias("doc")).select("doc.*")
+    encoded = bpe.encode(docs, bpe.load_vocabulary(recipe.RANK_FILE), round_trip=True)
+    is_intact = F.col("decoded") == or_empty(F.col("text")).cast("binary")
+    return encoded.withColumn("round_trip", is_intact).drop("text", "decoded")
 
 
 STAGES = [
