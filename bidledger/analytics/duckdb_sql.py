@@ -140,6 +140,20 @@ FROM wins JOIN cohorts USING (tender_country, first_year)
 GROUP BY tender_country, first_year, won_in, cohort_size
 """
 
+SUPPLIER_TRACK_RECORD = """
+WITH awards AS (
+    SELECT tender_id, bidder_id, max(tender_awarddecisiondate)::DATE AS award_date, list(buyer_id) AS buyers
+    FROM tender_rows WHERE bid_iswinning = 'yes' AND (tender_id || bidder_id) IS NOT NULL
+    GROUP BY tender_id, bidder_id HAVING award_date IS NOT NULL
+)
+SELECT a.tender_id, a.bidder_id, a.award_date, count(h.tender_id) AS earlier_awards,
+       count(*) FILTER (a.award_date - h.award_date <= 365) AS recent_awards,
+       min(a.award_date - h.award_date)::INT AS days_since_last,
+       count(*) FILTER (list_has_any(a.buyers, h.buyers)) > 0 AS is_incumbent
+FROM awards a LEFT JOIN awards h ON h.bidder_id = a.bidder_id AND h.award_date < a.award_date
+GROUP BY a.tender_id, a.bidder_id, a.award_date
+"""
+
 CROSS_BORDER_AWARDS = """
 WITH wins AS (
     SELECT *, count(DISTINCT tender_id) OVER (PARTITION BY buyer_country) AS all_tenders

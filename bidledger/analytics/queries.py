@@ -58,6 +58,11 @@ def supplier_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_spend_ranking(tender_rows(spark, data_dir))
 
 
+def supplier_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every award with its winner's record as it stood on that day, to tell newcomers from incumbents."""
+    return suppliers.supplier_track_record(tender_rows(spark, data_dir))
+
+
 def supplier_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many first-time winners win again in later years."""
     return suppliers.supplier_retention_cohorts(tender_rows(spark, data_dir))

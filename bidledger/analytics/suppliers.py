@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidledger.functions.fields import is_winning, tender_year
+from bidledger.functions.fields import award_date, is_winning, tender_year
 from bidledger.functions.money import amounts_as_doubles, money, ratio
 from bidledger.operators.curation import curate
 from bidledger.operators.entities import BID_KEY, COUNTRY_YEAR, winning_rows
 from bidledger.operators.joins import lookup_join
 from bidledger.operators.ordering import running_sums
 from bidledger.operators.totals import filter_not_null, largest_first, most_frequent, sum_by, top_per_group
+from bidledger.storage.workspace import materialize
 
 
 def supplier_directory(rows: DataFrame) -> DataFrame:
@@ -109,6 +110,30 @@ def supplier_retention_cohorts(rows: DataFrame) -> DataFrame:
     )
 
 
+def supplier_track_record(rows: DataFrame, recent_days: int = 365) -> DataFrame:
+    """Each dated award with its winner's record of strictly earlier days, so that no row uses hindsight.
+
+    Awards are never paired with their history. Counts come from one row per supplier and day, which the
+    calendar bounds, and a winner ``is_incumbent`` if its first award from one of the buyers lies before this one.
+    """
+    award, client, day = ["tender_id", "bidder_id"], ["bidder_id", "buyer_id"], ["bidder_id", "award_date"]
+    buyers = materialize(winning_rows(rows, *award).groupBy(*award, "buyer_id").agg(F.max(award_date()).alias("date")))
+    dates = filter_not_null(buyers, "date").groupBy(*award).agg(F.max("date").alias("award_date"))
+    dated = lookup_join(buyers, dates, award)
+    clients = filter_not_null(dated, "buyer_id").groupBy(*client).agg(F.min("award_date").alias("since"))
+    awards = lookup_join(dated, clients, client, "left").groupBy(*award, "award_date")
+    awards = awards.agg((F.count_if(F.col("since") < F.col("award_date")) > 0).alias("is_incumbent"))
+
+    in_order = Window.partitionBy("bidder_id").orderBy(F.unix_date("award_date"))
+    record = {
+        "earlier_awards": F.sum("count").over(in_order) - F.col("count"),
+        "recent_awards": F.sum("count").over(in_order.rangeBetween(-recent_days, 0)) - F.col("count"),
+        "days_since_last": F.datediff("award_date", F.lag("award_date").over(in_order)),
+    }
+    days = dates.groupBy(*day).count().withColumns(record)
+    return lookup_join(awards, days, day).select(*award, "award_date", *record, "is_incumbent")
+
+
 def cross_border_awards(rows: DataFrame) -> DataFrame:
     """Per buyer country and bidder country, the tenders won and their share of the buyer country's."""
     pair = ["buyer_country", "bidder_country"]

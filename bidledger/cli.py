@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidledger.plans import refresh
 from bidledger.plans.landing import land_archives
+from bidledger.plans.reconciliation import run_and_reconcile
 from bidledger.plans.resume import ResumableRefresh
 from bidledger.registry import named_queries
 from bidledger.session import build_session
@@ -51,6 +52,19 @@ def monthly(
     refresh.refresh_from_archives(spark, country_list, archives, snapshot, namespace, files)
 
 
+def reconciled(
+    spark: SparkSession,
+    country_list: str,
+    archives: str,
+    raw_zone: str,
+    snapshot: str,
+    namespace: str,
+    files: int | None = None,
+) -> None:
+    """Land, transform and publish, then account for every record and fail if an output is off."""
+    run_and_reconcile(spark, country_list, archives, raw_zone, snapshot, files, namespace)
+
+
 def land(
     spark: SparkSession, country_list: str, archives: str, raw_zone: str, history: str | None = None
 ) -> None:
@@ -120,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bidledger", description="Spark jobs for procurement exports.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
-    for job in (monthly, land, transform, publish, rebuild, merge, follow, sql, query):
+    for job in (monthly, reconciled, land, transform, publish, rebuild, merge, follow, sql, query):
         _add_options(commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__), job)
     options = vars(parser.parse_args(argv))
 

@@ -8,6 +8,7 @@ from bidledger.operators.curation import curate
 from bidledger.plans import refresh
 from bidledger.plans.explore import explore
 from bidledger.plans.landing import land_archives
+from bidledger.plans.reconciliation import run_and_reconcile
 from bidledger.plans.resume import ResumableRefresh
 from bidledger.reports.spending import overview
 from bidledger.sinks.catalog import new_namespace
@@ -28,6 +29,14 @@ def monthly_refresh_from_archives(spark: SparkSession, data_dir: str) -> DataFra
     return overview(refresh.published_tables(spark, namespace))
 
 
+def reconcile_monthly_run(spark: SparkSession, data_dir: str, files: int = 48) -> DataFrame:
+    """The monthly run by way of the raw zone, with the fate of every record in each of its outputs."""
+    country_list, raw_zone, snapshot = (new_folder(spark, name) for name in ("country-list", "raw-zone", "snapshot"))
+    write_country_list(tables.country_list(spark, data_dir), country_list)
+    downloads = tables.table_path(data_dir, "country_archives")
+    return run_and_reconcile(spark, country_list, downloads, raw_zone, snapshot, files, new_namespace(spark))
+
+
 def refresh_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job, from the raw zone's files to the rows of the six published tables."""
     raw_zone, namespace = restore_raw_zone(tables.csv_lines(spark, data_dir)), new_namespace(spark)

@@ -3,7 +3,7 @@
 Raw text is parsed exactly once. Every report reads the Parquet snapshot, and only the columns it needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bidledger.concurrency import side_by_side
 from bidledger.operators.curation import curate
@@ -18,10 +18,10 @@ from bidledger.storage import folders
 from bidledger.storage.workspace import intermediates
 
 
-def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | None = None) -> None:
-    """Replace the snapshot with the curated records of the raw zone, damaged ones included."""
+def transform(spark: SparkSession, raw_zone: str, snapshot: str, files: int | None = None, **measures: Column) -> dict:
+    """Replace the snapshot with the curated records of the raw zone, damaged ones included; see ``write_snapshot``."""
     folders.require_apart(spark, country_data_folder(spark, raw_zone), snapshot)
-    write_snapshot(curate(read_raw_zone(spark, raw_zone)), snapshot, files)
+    return write_snapshot(curate(read_raw_zone(spark, raw_zone)), snapshot, files, **measures)
 
 
 def publish(spark: SparkSession, snapshot: str, namespace: str) -> None:

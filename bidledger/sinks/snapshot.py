@@ -1,13 +1,18 @@
 """Writing the curated snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 
-def write_snapshot(curated: DataFrame, path: str, files: int | None = None) -> None:
+def write_snapshot(curated: DataFrame, path: str, files: int | None = None, **measures: Column) -> dict:
     """Replace the Parquet snapshot at ``path``, leaving none of its earlier rows.
 
     By default each input task writes its own file and nothing is shuffled. Giving ``files`` deals the
-    rows evenly over that many instead, at the price of one shuffle.
+    rows evenly over that many instead, at the price of one shuffle. Returns the named aggregates
+    ``measures``, taken during the same pass.
     """
     spread = curated if files is None else curated.repartition(files)
+    observation = Observation()
+    if measures:
+        spread = spread.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     spread.write.mode("overwrite").parquet(path)
+    return observation.get if measures else {}

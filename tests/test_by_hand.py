@@ -189,6 +189,18 @@ def test_supplier_retention_cohorts(run):
     assert_same_rows(run("supplier_retention_cohorts", export), expected)
 
 
+def test_supplier_track_record(run):
+    wins = [("a", "x", year(2015)), ("b", "x", day(1, 1, 9)), ("b", None, None), ("undated", "y", None)]
+    wins += [("c", "x", None), ("c", "y", year(2016)), ("d", None, datetime(2016, 1, 2))]
+    expected = [
+        *((tender, "1", date(2015, 1, 1), 0, 0, None, False) for tender in "ab"),
+        ("c", "1", date(2016, 1, 1), 2, 2, 365, True),
+        ("d", "1", date(2016, 1, 2), 3, 1, 1, False),
+    ]
+    export = rows("tender buyer award", *wins, bidder="1", won="yes")
+    assert_same_rows(run("supplier_track_record", export * 2), expected)
+
+
 def test_cross_border_awards(run):
     wins = [("s", "A", "1"), ("s", "B", None), ("t", "A", "1"), ("u", None, "2")]
     export = rows("tender bidder_country bidder", *wins, buyer_country="A", won="yes")
