@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidledger.llm.rows import or_empty
-from bidledger.operators.joins import sized_join
+from bidledger.operators.joins import deal, sized_join
 from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
 # Words that mark a host as gambling, adult content, drug sales, advertising or abuse.
@@ -101,15 +101,18 @@ def segment_names(names: DataFrame, counts: DataFrame, common_words: Sequence[st
     """
     counts, measured = materialize_measuring(counts, total=F.sum("count"))
     total = (measured["total"] or 0) + 1000
-    window = F.explode(F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{LONGEST_WORD}}}))"), 1))
+    # Substrings carry a number instead of their name, which would make a long name's rows quadratic in size.
+    names = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    windows = F.array_distinct(F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{LONGEST_WORD}}}))"), 1))
     prefixes = F.transform(F.sequence(F.lit(1), F.length("window")), lambda size: F.left("window", size))
-    pieces = materialize(names).select("name", window.alias("window"))
-    pieces = pieces.select("name", F.explode(prefixes).alias("word"))
+    pieces = names.select("number", F.explode(windows).alias("window"))
+    pieces = pieces.select("number", F.explode(prefixes).alias("word"))
     needed = sized_join(counts, pieces.select("word").distinct(), ["word"], "left_semi")
 
     count = F.greatest("count", F.when(F.col("word").isin(list(common_words)), total // 1000))
     edge = F.when(count.isNotNull(), F.struct("word", (math.log(total) - F.log(count)).alias("cost")))
-    lattices = sized_join(pieces, needed, ["word"], "left").groupBy("name").agg(F.collect_set(edge).alias("edges"))
+    lattices = sized_join(pieces, needed, ["word"], "left").groupBy("number").agg(F.collect_set(edge).alias("edges"))
+    lattices = deal(lattices.join(names, "number"), "number")
 
     @F.arrow_udf("array<string>")
     def split(names: pa.Array, costs: pa.Array) -> pa.Array:
@@ -142,9 +145,13 @@ def _letter_runs(text: Column) -> Column:
 
 
 def _naive_bayes(words: DataFrame, unwanted_words: Sequence[str]) -> tuple[DataFrame, float]:
-    """Fit a multinomial model. Returns each ``row``'s ``words`` and ``evidence``, and the prior, as log odds."""
+    """Fit a multinomial model. Returns each ``row``'s ``words`` and ``evidence``, and the prior, as log odds.
+
+    In fitting, a URL counts each of its words once, or one endless URL could outweigh all others.
+    """
+    examples = words.select("row", "field", "word").distinct()
     is_unwanted = (F.col("field") == "host") & F.col("word").isin(list(unwanted_words))
-    urls = words.groupBy("row").agg(F.max(is_unwanted).alias("blocked"), F.count("*").alias("words"))
+    urls = examples.groupBy("row").agg(F.max(is_unwanted).alias("blocked"), F.count("*").alias("words"))
     urls, seen = materialize_measuring(
         urls,
         urls=F.count("*"),
@@ -159,7 +166,7 @@ def _naive_bayes(words: DataFrame, unwanted_words: Sequence[str]) -> tuple[DataF
     allowed = F.count_if(~F.col("blocked")) / (1 - share) + SMOOTHING
     # Decimals add up to the same sum in any order.
     weight = F.log(blocked / allowed).cast("decimal(12,6)").alias("weight")
-    weights = words.join(urls, "row").groupBy("field", "word").agg(weight)
+    weights = examples.join(urls, "row").groupBy("field", "word").agg(weight)
 
     in_order = F.array_sort(F.collect_list(F.struct("field", "place", "nth", "word")))
     scored = sized_join(words, weights, ["field", "word"]).groupBy("row")

@@ -43,12 +43,12 @@ def test_the_longest_rule_decides_and_every_odd_row_is_judged(spark):
 def test_run_together_hosts_are_split_and_judged_by_the_company_of_their_words(spark):
     unwanted = ["luckycasino", "royalspinpoker", "luckyspinbets", "spinjackpot"]
     wanted = ["dailynews", "citylibrary", "royalgarden", "thecitynews", "gardenlibrary"]
-    hosts = [*unwanted * 3, *wanted * 6, "luckyspin", "citygarden" * 2000]
+    hosts = [*unwanted * 3, *wanted * 6, "luckyspin", "citygarden" * 10_000]
 
     found = {row.host: row for row in judge(spark, enumerate(f"http://{host}.net/" for host in hosts)).collect()}
 
     assert found["royalspinpoker.net"].words == ["royal", "spin", "poker", "net"]
-    assert found[f"{hosts[-1]}.net"].words == ["city", "garden"] * 2000 + ["net"]
+    assert found[f"{hosts[-1]}.net"].words == ["city", "garden"] * 10_000 + ["net"]
     blocked = {host.removesuffix(".net") for host, row in found.items() if row.verdict == "block"}
     assert blocked == {*unwanted, "luckyspin"}
 
