@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidledger.llm.rows import or_empty
+from bidledger.llm.rows import or_empty, row_key
 from bidledger.operators.joins import sized_join
 from bidledger.storage.workspace import intermediates, materialize
 
@@ -34,23 +34,21 @@ def remove_boilerplate(
     have any length. Other columns pass through, unless they have the name of a count, which replaces them.
     No rows give no rows.
     """
-    # Two documents with one key would merely share a list of hashes that are all boilerplate.
-    key = F.xxhash64(doc_id, text).alias("key")
-    hashes = F.array_distinct(F.array_compact(F.transform(_lines(F.col(text)), _line_hash)))
+    key = row_key(doc_id, text).alias("key")
     with intermediates(docs.sparkSession) as keep:
-        sightings = docs.select(key, F.col(site).alias("site"), hashes.alias("lines"))
-        sightings = sightings.select("key", "site", F.explode_outer("lines").alias("line"))
+        hashes = F.transform(_lines(F.col(text)), _line_hash)
+        hashed = docs.select(key, F.col(site).alias("site"), hashes.alias("lines"))
+        sightings = hashed.select("key", "site", F.posexplode_outer("lines").alias("place", "line"))
         sightings = materialize(sightings.where(F.col("line").isNotNull()))
         boilerplate = widespread_lines(sightings, min_sites, sketch_bits).select("line")
         found = sized_join(sightings, boilerplate, ["line"], "left_semi")
-        removals = keep(found.groupBy("key").agg(F.collect_set("line").alias("unwanted")))
+        removals = keep(found.groupBy("key").agg(F.collect_set("place").alias("unwanted")))
 
-    def is_wanted(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("unwanted", _line_hash(line)), F.lit(False))
-
-    before = F.col("doc")[text]
+    before, lines = F.col("doc")[text], F.col("lines")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "unwanted")
+    wanted = F.coalesce(F.transform(places, lambda place: lines[place]), lines)
     marked = sized_join(docs.select(F.struct("*").alias("doc"), key), removals, ["key"], "left")
-    marked = marked.withColumn("lines", _lines(before)).withColumn("wanted", F.filter("lines", is_wanted))
+    marked = marked.withColumn("lines", _lines(before)).withColumn("wanted", wanted)
     cleaned = F.col("doc").withField(text, F.when(before.isNotNull(), F.array_join("wanted", "\n")))
     if counts:
         cleaned = cleaned.withField("n_lines", F.when(before != "", F.size("lines")).otherwise(0))

@@ -46,6 +46,13 @@ def test_only_lines_of_enough_sites_go_and_other_columns_stay(spark, request, jo
     assert {row[3:-2] for row in cleaned} == {CLASHING}
 
 
+def test_a_very_long_text_that_many_sites_carry_keeps_only_its_own_lines(spark):
+    shared = "\n".join(map(str, range(100_000)))
+    docs = documents(spark, [(None, f"{shared}\nby {site}", site) for site in "ab"])
+    cleaned = remove_boilerplate(docs, min_sites=2).select("text", "n_removed")
+    assert_same_rows(cleaned, [("by a", 100_000), ("by b", 100_000)])
+
+
 def test_coarse_sketches_still_decide_exactly_because_near_lines_are_recounted(spark):
     spreads = [1, 40, *range(280, 320), 2000]
     sightings = table(spark, [(n, f"{n} {site}") for n in spreads for site in range(n)] * 2, "line long, site string")
