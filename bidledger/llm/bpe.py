@@ -173,6 +173,10 @@ class Codec:
         self._token_bytes = tokens["bytes"].combine_chunks()
         self._token_ids = tokens["id"].to_numpy()
         self._byte_ids = self._whole_tokens(pa.array([bytes([value]) for value in range(256)]))
+        self._joinable = np.zeros((256, 256), bool)
+        data, token = _bytes_and_owners(self._token_bytes)
+        inside = np.flatnonzero(token[:-1] == token[1:])
+        self._joinable[data[inside], data[inside + 1]] = True
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         # Sizes inside a recursion cannot be estimated, so the joins run as they are written.
         self._db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
@@ -216,21 +220,31 @@ class Codec:
         return np.where(places >= 0, self._token_ids[places], -1).astype(np.int32)
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        """A word enters the recursion as one row per byte, or as a single row if it is a token already."""
-        lengths = pc.binary_length(words).to_numpy()
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        """A word enters the recursion as one row per byte, or as a single row if it is a token already.
+
+        No merge can cross two bytes that are neighbours in no token, so the word enters in pieces cut there.
+        """
+        data, word = _bytes_and_owners(words)
+        starts_piece = np.append(True, (word[:-1] != word[1:]) | ~self._joinable[data[:-1], data[1:]])
+        piece = np.cumsum(starts_piece, dtype=np.int32) - 1
         whole = self._whole_tokens(words)[word]
-        ids = np.where(whole >= 0, whole, self._byte_ids[np.frombuffer(b"".join(words.to_pylist()), np.uint8)])
-        symbols = pa.table({"word": word, "start": np.arange(len(word), dtype=np.int32) + word, "id": ids})
-        enters = (whole < 0) | (np.diff(word, prepend=-1) > 0)
-        is_long = lengths[word] > LONG_WORD_BYTES
+        ids = np.where(whole >= 0, whole, self._byte_ids[data])
+        symbols = pa.table({"word": piece, "start": np.arange(len(data), dtype=np.int32) + piece, "id": ids})
+        enters = (whole < 0) | starts_piece
+        is_long = np.bincount(piece)[piece] > LONG_WORD_BYTES
         results = []
         for statement, rows in ((CONTRACT_WORDS, enters & ~is_long), (CONTRACT_LONG_WORDS, enters & is_long)):
             if rows.any():
                 self._db.register("symbols", symbols.filter(rows))
                 results.append(self._db.sql(statement).to_arrow_table())
-        owners, ids = (column.to_numpy() for column in pa.concat_tables(results).sort_by("word").columns)
-        return pa.ListArray.from_arrays(_offsets(np.bincount(owners, minlength=len(words))), ids)
+        pieces, ids = (column.to_numpy() for column in pa.concat_tables(results).sort_by("word").columns)
+        return pa.ListArray.from_arrays(_offsets(np.bincount(word[starts_piece][pieces])), ids)
+
+
+def _bytes_and_owners(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes in a row, and for each the index of its string."""
+    data = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
+    return data, np.repeat(np.arange(len(strings)), pc.binary_length(strings).to_numpy())
 
 
 def _offsets(lengths) -> np.ndarray:

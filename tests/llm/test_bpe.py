@@ -1,5 +1,6 @@
 import hashlib
 import random
+import string
 from itertools import product
 
 import numpy as np
@@ -17,6 +18,7 @@ ODD_TEXTS = [
     "aaaaa " + "a" * 50_001 + " " * 3000 + "=-" * 900,
     prose(1, 300).replace(" ", ""),
     prose(2, 100_000),
+    "".join(random.Random(3).choices(string.ascii_letters, k=100_000)),
     "",
     None,
 ]
