@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from bidledger.concurrency import side_by_side
 from bidledger.operators.entities import BID_KEY, LOT_KEY, TENDER_KEY, collapse
-from bidledger.operators.joins import sized_join
+from bidledger.operators.joins import lookup_join
 from bidledger.operators.totals import filter_not_null
 from bidledger.schema import columns_with_prefix
-from bidledger.storage.workspace import intermediates, materialize, stored
+from bidledger.storage.workspace import stored
 
 # Each table's column prefix and key. A key extends its parent's, so a stored child always has its parent.
 HIERARCHY = {
@@ -34,19 +34,14 @@ def split_hierarchy(rows: DataFrame, folder: str) -> dict[str, DataFrame]:
     Rows without a tender id belong to none of them, and are set aside whole as ``unidentified``. The table
     ``source_rows`` tells how many rows each tender came from.
     """
-
-    def store(name: str) -> dict[str, DataFrame]:
-        if name == "unidentified":
-            tables = {name: rows.where(F.col("tender_id").isNull())}
-        elif name == "tenders":
-            tables = _tender_tables(rows)
-        else:
-            tables = {name: collapse(rows, HIERARCHY[name][1], *_attributes(name))}
-        return {name: stored(table, f"{folder}/{name}") for name, table in tables.items()}
-
-    with intermediates(rows.sparkSession):
-        results = side_by_side(rows.sparkSession, store, [*HIERARCHY, "unidentified"])
-    return {name: table for tables in results.values() for name, table in tables.items()}
+    children = {name: key for name, (_, key) in HIERARCHY.items() if key != TENDER_KEY}
+    tables = {
+        "tenders": merged_tenders(rows),
+        **{name: collapse(rows, key, *_attributes(name)) for name, key in children.items()},
+        "source_rows": filter_not_null(rows, *TENDER_KEY).groupBy(*TENDER_KEY).agg(F.count("*").alias("source_rows")),
+        "unidentified": rows.where(F.col("tender_id").isNull()),
+    }
+    return side_by_side(rows.sparkSession, lambda name: stored(tables[name], f"{folder}/{name}"), tables)
 
 
 def hierarchy_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,18 +57,17 @@ def hierarchy_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def tender_variants(rows: DataFrame) -> DataFrame:
-    """Each distinct way in which rows describe a tender, with its number of ``copies``. Nothing is sorted."""
-    return drop_repeated_rows(filter_not_null(rows, *TENDER_KEY).select(*TENDER_KEY, *_attributes("tenders")))
-
-
-def _tender_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """Taking the greatest of texts needs a sort, which is spared the many tenders whose rows all agree."""
-    variants = materialize(tender_variants(rows))
-    counts = variants.groupBy(*TENDER_KEY).agg(F.sum("copies").alias("source_rows"), F.count("*").alias("variants"))
-    marked = sized_join(variants, counts.where(F.col("variants") > 1).drop("source_rows"), TENDER_KEY, "left")
-    agreed = marked.where(F.col("variants").isNull()).drop("copies", "variants")
-    disputed = collapse(filter_not_null(marked, "variants"), TENDER_KEY, *_attributes("tenders"))
-    return {"tenders": agreed.unionByName(disputed), "source_rows": counts.drop("variants")}
+    """Each distinct way in which rows describe a tender, packed as one ``variant``. Nothing is sorted."""
+    variant = F.struct(*_attributes("tenders")).alias("variant")
+    return filter_not_null(rows, *TENDER_KEY).select(*TENDER_KEY, variant).distinct()
+
+
+def merged_tenders(rows: DataFrame) -> DataFrame:
+    """One row per tender. Taking the greatest of texts needs a sort, which tenders whose rows agree are spared."""
+    variants = tender_variants(rows)
+    marked = lookup_join(variants, variants.groupBy(*TENDER_KEY).count(), TENDER_KEY)
+    agreed, disputed = (marked.where(test).select(*TENDER_KEY, "variant.*") for test in ("count = 1", "count > 1"))
+    return agreed.union(collapse(disputed, TENDER_KEY, *_attributes("tenders")))
 
 
 def _attributes(table: str) -> list[str]:

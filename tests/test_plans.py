@@ -17,6 +17,8 @@ def test_prices_meet_their_quantiles_without_a_shuffle(spark, odd_dir, configure
 def test_the_rows_of_a_tender_are_merged_by_hashing(spark, odd_dir):
     plan = initial_plan(normalize.tender_variants(tender_rows(spark, odd_dir)))
     assert "Sort" not in plan and plan.count("HashAggregate") == 2
+    merged = final_plan(normalize.merged_tenders(tender_rows(spark, odd_dir)))
+    assert merged.count("FileScan") == 1
 
 
 def test_only_disputed_tenders_take_their_greatest_values(spark, tmp_path):
