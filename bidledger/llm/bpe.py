@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PACKED_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
 REMEMBERED_IDS = 4_000_000
-BYTES_PER_QUERY = 512 * 1024
+BYTES_PER_QUERY = 256 * 1024
 LONG_WORD_BYTES = 64
 
 # A row is a token that covers the positions from start up to stop. Words lie one position apart, so tokens

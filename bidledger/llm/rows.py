@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from bidledger.operators.joins import SizedTable
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -38,7 +38,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def map_texts(text: Column, start_task: Callable[[], Callable[[list[str]], Sequence]], returns: str) -> Column:
-    """A column of type ``returns`` that Python computes from texts, a few megabytes of them at a time.
+    """A column of type ``returns`` that Python computes from texts, a megabyte of them at a time.
 
     Each task calls ``start_task`` once, and then the function that it gives on lists of texts. A null
     arrives as the empty text, and bytes that are not UTF-8 as the replacement character.
