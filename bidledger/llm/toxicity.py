@@ -1,12 +1,14 @@
 """Toxicity scores: texts are restored from disguise, then scored by terms learned from labelled documents.
 
 A few words make a document toxic, however long it is. So the model first finds the *terms*, whole words or
-their beginnings, that occur almost only in toxic documents. A logistic regression on a document's hits then
-gives the score.
+their beginnings, that occur almost only in toxic documents. An example says more about a beginning if it has it
+in several word forms, which lets a language with few examples be learned too. A logistic regression on a
+document's hits then gives the score.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import Decimal
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,18 +25,21 @@ STEM_LENGTHS = range(4, 8)
 # Before the labels are seen one term in a thousand is toxic, and then 95% of its documents are marked.
 TERM_PRIOR = 1e-3
 TERM_PRECISION = 0.95
+# An example has one vote on a term, and half a vote more for a second and for a third word form with it.
+COUNTED_FORMS = 3
+FURTHER_FORM_VOTE = Decimal("0.5")
 MOST_TERMS = 200_000
 FAMILY_HASHES = 3
 FAMILY_SHINGLE_WORDS = 3
 RIDGE = 0.1
 
-_HITS = "hits array<struct<toxic: double, clean: double, count: long>>, words long"
+_HITS = "hits array<struct<toxic: double, clean: double, forms: int, count: long>>, words long"
 
 Terms = dict[str, tuple[float, float]]
 
 
 class ToxicityModel(NamedTuple):
-    """``terms`` holds the toxic and the clean examples that have each term, ``base_rate`` the toxic share for
+    """``terms`` holds the votes of toxic and of clean examples on each term, ``base_rate`` the toxic share for
     a harmless word, and ``weights`` those of the regression.
     """
 
@@ -87,17 +92,23 @@ class Lexicon:
     def __init__(self, terms: Terms):
         self._automaton = ahocorasick.Automaton()
         for term, (toxic, clean) in terms.items():
-            self._automaton.add_word(f" {term}", (len(term), ((toxic + 1) / (clean + 1), toxic, clean)))
+            self._automaton.add_word(f" {term}", ((toxic + 1) / (clean + 1), toxic, clean, term))
         self._automaton.make_automaton()
 
     def read(self, restored: str) -> tuple[list[tuple], int]:
-        """Each distinct word with a term, as its purest term's examples and its count; and all words' count."""
-        padded, purest = f" {restored} ", {}
-        for end, (length, term) in self._automaton.iter(padded) if len(self._automaton) else ():
-            start = end + 1 - length
-            purest[start] = max(term, purest.get(start, term))
-        words = Counter((padded[start : padded.index(" ", start)], term) for start, term in purest.items())
-        return [(*term[1:], count) for (_, term), count in words.items()], restored.count(" ") + 1
+        """A hit for each distinct word with a term, and the number of all words.
+
+        A hit holds the votes on the word's purest term, that term's word forms in the text, and the word's count.
+        """
+        padded, terms, starts = f" {restored} ", defaultdict(set), defaultdict(set)
+        for end, term in self._automaton.iter(padded) if len(self._automaton) else ():
+            start = end + 1 - len(term[-1])
+            word = padded[start : padded.index(" ", start)]
+            terms[word].add(term)
+            starts[word].add(start)
+        forms = Counter(term for found in terms.values() for term in found)
+        purest = {word: max(found) for word, found in terms.items()}
+        return [(*term[1:3], forms[term], len(starts[word])) for word, term in purest.items()], restored.count(" ") + 1
 
 
 def _judged(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
@@ -116,7 +127,7 @@ def _judged(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
 
 
 def _log_odds(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """That a term is toxic, given the toxic and the clean examples that have it."""
+    """That a term is toxic, given the votes of the toxic and the clean examples that have it."""
     for_it, against = math.log(TERM_PRECISION / base_rate), math.log((1 - TERM_PRECISION) / (1 - base_rate))
     return math.log(TERM_PRIOR) + toxic * for_it + clean * against
 
@@ -178,13 +189,20 @@ def _example_weights(examples: DataFrame) -> DataFrame:
 
 def _candidate_terms(examples: DataFrame, base_rate: float) -> Terms:
     """The terms that are likely toxic, or would be with one clean example less."""
-    padded = F.concat(F.lit(" "), "restored", F.lit(" "))
-    stems = (F.regexp_extract_all(padded, F.lit(f" ([^ ]{{{length}}})"), 1) for length in STEM_LENGTHS)
-    terms = F.array_distinct(F.concat(F.regexp_extract_all(padded, F.lit("[^ ]++ "), 0), *stems))
-    counts = examples.select("toxic", "weight", F.explode_outer(terms).alias("term")).groupBy("term")
+    forms = F.array_join(F.array_distinct(F.split("restored", " ")), " ")
+    stems = (F.regexp_extract_all("forms", F.lit(f" ([^ ]{{{length}}})"), 1) for length in STEM_LENGTHS)
+    terms = F.concat(F.regexp_extract_all("forms", F.lit("[^ ]++ "), 0), *map(F.sort_array, stems))
+    listed = examples.withColumn("forms", F.concat(F.lit(" "), forms, F.lit(" "))).withColumn("terms", terms)
+    # Equal stems are neighbours, so looking ahead tells how many more forms the example has.
+    ahead = F.arrays_zip(*(F.slice("terms", skip + 1, F.size("terms")) for skip in (0, 1, COUNTED_FORMS)))
+    listed = listed.select("toxic", "weight", F.inline_outer(ahead).alias("term", "next", "beyond"))
+    term = F.col("term")
+    share = F.when(term == F.col("beyond"), 0).when(term == F.col("next"), FURTHER_FORM_VOTE).otherwise(1)
+    vote = F.col("weight") * share
+    counts = listed.select("term", "toxic", vote.cast("decimal(8,7)").alias("vote")).groupBy("term")
     counts = counts.agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("weight"))).cast("double").alias("toxic"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("weight"))).cast("double").alias("clean"),
+        F.sum(F.when(F.col("toxic") == 1, F.col("vote"))).cast("double").alias("toxic"),
+        F.sum(F.when(F.col("toxic") == 0, F.col("vote"))).cast("double").alias("clean"),
     ).fillna(0.0)
     odds = _log_odds(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0.0)), base_rate)
     likeliest = counts.where(F.col("term").isNotNull() & (odds > 0)).orderBy(odds.desc(), "term")
@@ -192,7 +210,7 @@ def _candidate_terms(examples: DataFrame, base_rate: float) -> Terms:
 
 
 def _calibrate(examples: DataFrame, terms: Terms, base_rate: float) -> np.ndarray:
-    """Fit the logistic regression. Each example is taken out of its own hits' counts, as if it were unseen."""
+    """Fit the logistic regression. Each example is taken out of its own hits' votes, as if it were unseen."""
     shared = examples.sparkSession.sparkContext.broadcast(terms)
 
     def start_task():
@@ -200,8 +218,9 @@ def _calibrate(examples: DataFrame, terms: Terms, base_rate: float) -> np.ndarra
         return lambda texts: [lexicon.read(text) for text in texts]
 
     def unseen(hit: Column) -> Column:
+        vote = F.col("weight") * (1 + (F.least(hit["forms"], F.lit(COUNTED_FORMS)) - 1) * FURTHER_FORM_VOTE)
         for name, share in (("toxic", F.col("toxic")), ("clean", 1 - F.col("toxic"))):
-            hit = hit.withField(name, F.greatest(hit[name] - F.col("weight") * share, F.lit(0.0)))
+            hit = hit.withField(name, F.greatest(hit[name] - vote * share, F.lit(0.0)))
         return hit
 
     read = examples.withColumn("reading", map_texts(F.col("restored"), start_task, _HITS))

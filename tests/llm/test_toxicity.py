@@ -69,6 +69,21 @@ def test_without_examples_of_both_kinds_all_texts_score_alike(spark, rows, marks
     assert len(scores) == len(rows) and len(set(scores)) <= 1
 
 
+def test_a_stem_is_learned_from_few_examples_with_several_forms_but_not_from_one(spark):
+    def inflected(stem, endings):
+        return " ".join(stem + ending for ending in endings.split())
+
+    extras = {n: "idiot loser" for n in range(0, 300, 10)}
+    extras |= {1: inflected("zorg", "a el um"), 2: inflected("zorg", "i on us"), 3: inflected("zorg", "y ben ra")}
+    extras[10] += " " + inflected("quilt", "a el um i on us y ben ra")
+    docs = documents(spark, [(n, f"{prose(n, 60)} {extras.get(n, '')}") for n in range(300)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n in extras)) for n in range(300)]))
+    unseen = [(n, f"{prose(-5, 60)} {inflected(stem, 'ta mi')}") for n, stem in enumerate(["zorg", "quilt"])]
+
+    assert model.terms["zorg"] == (6, 0)
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model, 0.7).collect()] == [1]
+
+
 def test_held_out_labels_never_reach_the_model(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(recipe, "fit_toxicity", lambda _, marks: [row.doc_id for row in marks.collect()])
     seen = recipe.toxicity_model(documents(spark, []), sample_dir)
