@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidledger.llm.rows import or_empty, slices, spread
+from bidledger.llm.rows import or_empty, slices, spread, use_small_batches
 
 # The letters that digits and signs commonly stand for.
 LEETSPEAK = {
@@ -52,6 +52,7 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     Tasks count runs of symbols and Spark adds up the counts. The table has a fixed size, 4 MB.
     """
+    use_small_batches(docs.sparkSession)
     texts = spread(docs.select(F.make_valid_utf8(or_empty(F.col(text))).alias("text")))
     totals = texts.mapInArrow(_count_grams, "gram long, count long").groupBy("gram").sum("count").toArrow()
     counts = np.zeros(GRAMS)

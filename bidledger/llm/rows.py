@@ -5,13 +5,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from bidledger.operators.joins import SizedTable
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 SLICE_BYTES = 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -29,6 +31,15 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of ``BATCH_BYTES``, unless it names a size of its own.
+
+    Every running task holds a batch several times over, outside the executor's heap. A longer text is sent whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole strings, of about ``limit`` bytes each."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -43,6 +54,7 @@ def map_texts(text: Column, start_task: Callable[[], Callable[[list[str]], Seque
     Each task calls ``start_task`` once, and then the function that it gives on lists of texts. A null
     arrives as the empty text, and bytes that are not UTF-8 as the replacement character.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
