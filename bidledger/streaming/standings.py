@@ -16,7 +16,7 @@ class Standings:
     """The first ``n`` names by total, and up to ``reserve`` more behind them, stored below ``folder``.
 
     Every other name ranks below the last of these, and can overtake it only by changing. Totals can also fall,
-    which uses up the reserve; only when none is left is the ranking rebuilt from the log of all changes.
+    which uses up the reserve; only when none is left is the ranking rebuilt from all names' totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int, reserve: int):
@@ -30,22 +30,33 @@ class Standings:
         changed = stored(changed.toDF("name", "total"), f"{self._folder}/changes/batch_id={batch_id}")
         if not folders.exists(self._spark, self._record_of(batch_id)):
             earlier = self._read(batch_id - 1) if batch_id else ([], True)
-            head, has_everyone = self._advance(*earlier, changed)
+            head, has_everyone = self._advance(*earlier, changed, batch_id)
             record = {"head": [(name, total if total is None else str(total)) for name, total in head]}
             folders.write_marker(self._spark, self._record_of(batch_id), record | {"all": has_everyone})
         return self._read(batch_id)[0][: self._n]
 
-    def _advance(self, head: list[Total], has_everyone: bool, changed: DataFrame) -> tuple[list[Total], bool]:
+    def _advance(
+        self, head: list[Total], has_everyone: bool, changed: DataFrame, batch_id: int
+    ) -> tuple[list[Total], bool]:
         news = self._top(changed).union(changed.where(F.col("name").isin([name for name, _ in head])))
         ranking = sorted((dict(head) | dict(news.collect())).items(), key=_place)
         if not has_everyone:
             ranking = [entry for entry in ranking if _place(entry) <= _place(head[-1])]
             if len(ranking) < self._n:
-                log = self._spark.read.parquet(f"{self._folder}/changes")
-                current = log.groupBy("name").agg(F.max_by("total", "batch_id").alias("total"))
-                ranking = [tuple(row) for row in self._top(current).collect()]
+                ranking = [tuple(row) for row in self._top(self._all_totals(batch_id)).collect()]
         return ranking[: self._size], has_everyone and len(ranking) < self._size
 
+    def _all_totals(self, batch_id: int) -> DataFrame:
+        """Every name's total, stored so that the next rebuild needs only the changes after this batch."""
+        rebuilds = map(int, folders.child_names(self._spark, f"{self._folder}/totals"))
+        last = max((rebuild for rebuild in rebuilds if rebuild < batch_id), default=None)
+        log = self._spark.read.parquet(f"{self._folder}/changes")
+        if last is not None:
+            totals = self._spark.read.parquet(f"{self._folder}/totals/{last}").withColumn("batch_id", F.lit(last))
+            log = totals.unionByName(log.where(F.col("batch_id") > last))
+        current = log.groupBy("name").agg(F.max_by("total", "batch_id").alias("total"))
+        return stored(current, f"{self._folder}/totals/{batch_id}")
+
     def _top(self, totals: DataFrame) -> DataFrame:
         return top_rows(totals, "total", self._size, ["name"])
 

@@ -120,11 +120,14 @@ def test_standings_stay_exact_when_leaders_fall_below_the_reserve(spark, tmp_pat
         ({"b": 2}, "cd"),
         ({"c": 5, "h": 3}, "de"),
         ({"a": 6, "d": 0}, "ae"),
+        ({"a": 0, "e": 0}, "fc"),
+        ({"f": 1, "c": None}, "hb"),
     ]
     for batch_id, (changes, leaders) in enumerate(batches):
         rows = [(name, total if total is None else Decimal(total)) for name, total in changes.items()]
         changed = spark.createDataFrame(rows, "name string, total decimal(28,2)").coalesce(1)
         assert "".join(name for name, _ in standings.after(changed, batch_id)) == leaders
+    assert sorted(rebuild.name for rebuild in (tmp_path / "totals").iterdir()) == ["3", "5", "6"]
 
 
 def test_a_batch_is_checked_against_only_the_exports_that_it_draws_on(spark):
