@@ -3,6 +3,7 @@
 A source's documents are laid end to end in a seeded order, over again for each repeat, and that stream is cut
 into blocks. Sources compete for the mix's blocks as parties do for seats. The seats, in the order in which
 they are won, fill one shard after another, so every shard and every run of shards is itself a fair mix.
+A source that is too small or too near its limit to be rounded to whole blocks ends in one short block.
 """
 
 import math
@@ -23,6 +24,8 @@ from bidledger.storage.workspace import intermediates
 
 # Sources and their weights are the recipe of a mix, which is planned in one process and broadcast.
 MOST_SOURCES = 1_000_000
+# From so many blocks on, rounding to whole ones moves a source by about half a percent at most.
+FEWEST_ROUNDED_BLOCKS = 200
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
@@ -54,8 +57,9 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times the words in ``text``, by ``source``, with no word over ``max_repeats`` times.
 
-    Blocks have ``longest_block`` words, or fewer if that would leave under ``fewest_blocks``. A source misses
-    its target only by the rounding to blocks, its documents are repeated evenly, and at most one is cut.
+    Blocks have ``longest_block`` words, or fewer if that would leave under ``fewest_blocks``. A small or capped
+    source meets its target to the word, and any other misses it only by the rounding to blocks. A source's
+    documents are repeated evenly, and at most one is cut.
 
     Words are split at ASCII white space; a null or blank text has size 0 and is not taken. Long texts span
     blocks. Null is a source like any other, and a source without a weight gets nothing. Repeated rows each
@@ -73,10 +77,11 @@ def mix_sources(
         limits = [max_repeats * size for size in sizes.values()]
         targets = capped_targets([weights.get(name, 0) for name in sizes], limits, share * sum(sizes.values()))
         block = int(min(max(sum(targets) // fewest_blocks, 1), longest_block))
-        election = Election(np.array(targets), -(-np.array(limits, np.int64) // block))
-        house = round(sum(targets) / block)
+        lengths = _stream_lengths(np.array(targets), np.array(limits, np.int64), block)
+        blocks = -(-lengths // block)
+        election, house = Election(np.array(targets), blocks), int(blocks.sum())
 
-        plan = _plan(spark, sizes, targets, election.seats(house).tolist(), seed)
+        plan = _plan(spark, sizes, targets, lengths.tolist(), blocks.tolist(), seed)
         rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
         seats = _seats(shard_quotas(spark, election, house, blocks_per_shard).join(plan, "party"))
         pieces = _pieces(rows, block, seed).join(seats, ["party", "block"])
@@ -167,13 +172,25 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))
 
 
-def _plan(spark: SparkSession, sizes: dict, targets: list[float], blocks: list[int], seed: int) -> DataFrame:
+def _stream_lengths(targets: np.ndarray, limits: np.ndarray, block: int) -> np.ndarray:
+    """The words that each source gives: the whole blocks that it wins or, if it cannot be rounded, its target."""
+    most_blocks = np.ceil(targets / block).astype(np.int64)
+    is_rounded = (targets >= FEWEST_ROUNDED_BLOCKS * block) & (most_blocks * block <= limits)
+    votes = np.where(is_rounded, targets, 0.0)
+    won = Election(votes, most_blocks).seats(round(votes.sum() / block))
+    return np.where(is_rounded, won * block, np.rint(targets).astype(np.int64))
+
+
+def _plan(
+    spark: SparkSession, sizes: dict, targets: list[float], lengths: list[int], blocks: list[int], seed: int
+) -> DataFrame:
     """One row per source. ``stride`` and ``shift`` define its seeded permutation of the blocks that it won."""
     draw = random.Random(seed).randrange
     numbers = {
         "party": range(len(sizes)),
         "source_size": sizes.values(),
         "source_stop": accumulate(sizes.values()),
+        "stream_stop": lengths,
         "blocks": blocks,
         "stride": [next(step for step in count(draw(1, 2**20)) if math.gcd(step, won or 1) == 1) for won in blocks],
         "shift": [draw(won or 1) for won in blocks],
@@ -197,7 +214,7 @@ def _pieces(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
     placed = running_sums(rows, ["party", "draw", "key", "row"], reached=size)
 
     first = F.col("reached") - size - (F.col("source_stop") - F.col("source_size"))
-    stream_stop = F.col("blocks") * block_words
+    stream_stop = F.col("stream_stop")
     repeats = placed.where(first < stream_stop)
     repeats = repeats.withColumn("start", F.explode(F.sequence(first, stream_stop - 1, "source_size")))
     repeats = repeats.withColumn("stop", F.least(start + size, stream_stop))

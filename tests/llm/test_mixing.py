@@ -66,6 +66,30 @@ def test_blocks_are_equal_shards_are_fair_and_odd_rows_all_count(spark):
     assert (copies[301], copies[None], copies[302], copies[300]) == (6, 3, 0, 1)
 
 
+def test_capped_sources_beside_a_hot_one_are_taken_exactly_to_their_limit(spark):
+    # Three times these sources are 0.4, 0.6, 14.6 and 300.6 blocks of 30 words.
+    sizes = {"a": 4, "b": 6, "c": 146, "d": 3006}
+    small = [(n, prose(n, sizes[name] // 2), name) for n, name in enumerate([*sizes] * 2)]
+    docs = documents(spark, [*small, *((n, prose(n, 500), "hot") for n in range(100, 200))])
+    mix = mix_sources(docs, cycling_weights(1), longest_block=30, fewest_blocks=1000, blocks_per_shard=100)
+
+    repeats = {(row.source, row.taken / row.size) for row in mix.documents.where("source != 'hot'").collect()}
+    assert sorted(repeats) == [(name, 3) for name in sizes]
+    copies = Counter(row.doc_id for row in mixed_documents(docs, mix).where("source != 'hot'").collect())
+    assert copies == {doc_id: 3 for doc_id, _, _ in small}
+    blocks = mix.pieces.groupBy("source", "shard", "seat").sum("words").collect()
+    uneven = [(row.source, row[-1]) for row in blocks if row[-1] != 30]
+    assert sorted(uneven) == [("a", 12), ("b", 18), ("c", 18), ("d", 18)]
+    assert abs(sum(row[-1] for row in blocks) - (50_000 + sum(sizes.values()))) <= 15
+
+
+def test_small_targets_below_the_limit_are_met_to_the_word(spark):
+    targets = {"a": 12, "b": 18, "c": 42, "d": 438, "hot": 39_990, "unwanted": 0}
+    rows = [(n, prose(n, 40_000 if name == "hot" else 100), name) for n, name in enumerate(targets)]
+    mix = mix_sources(documents(spark, rows), targets, max_repeats=5, longest_block=30, fewest_blocks=1000)
+    assert {row.source: row.taken for row in mix.documents.collect()} == targets
+
+
 def test_the_seed_alone_decides_which_documents_are_taken(spark):
     def taken(rows, seed):
         return mix_of(documents(spark, rows), seed=seed).documents.select("doc_id", "taken").collect()
