@@ -32,6 +32,9 @@ KEPT_STRETCH_COST = 5.0
 JOINED_COST = 3.0
 BREAK_IN_SPACING_COST = 1.0
 BREAK_AT_LEET_COST = 4.0
+# A token without a letter may be just a number or, less often, a row of signs, at these costs a character.
+PLAIN_NUMBER_COST = 6.0
+PLAIN_SIGNS_COST = 8.0
 
 # The model knows the word boundary, a to z, and five classes of other letters, in runs of four.
 SYMBOL_BITS = 5
@@ -42,9 +45,11 @@ CONTEXT_MASK = GRAMS // SYMBOLS - 1
 REMEMBERED_TOKENS = 400_000
 
 PUNCTUATION = ".,;:?\"'()[]{}<>«»“”‘’"
+NUMBER_SEPARATORS = ".,:"
 SPACED_LETTERS = re.compile(r" \S(?: \S){2,}(?=[^\w\s]* )")
 STRETCH = re.compile(r"(.)\1\1")
 DOUBLE = re.compile(r"(.)\1")
+NUMBER = re.compile(r"[^\d@!|]?\d[\d.,:/-]*[$€%+]?!*")
 
 
 def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -98,10 +103,11 @@ class Restorer(dict):
 
     def _viterbi(self, token: str) -> str:
         """The cheapest reading. A state is the model's context, and holds its cost and a linked list of output."""
-        if not any(map(str.isalpha, token)):
+        has_letter = any(map(str.isalpha, token))
+        if not has_letter and LEETSPEAK.keys().isdisjoint(token):
             return ""
         states = {0: (0.0, None)}
-        for arcs in (*_lattice(token), [(" ", 0.0)]):
+        for arcs in (*_lattice(token, has_letter), [(" ", 0.0)]):
             reached = {}
             for output, channel_cost in arcs:
                 symbol = _symbol(output) if output.strip() else 0
@@ -113,11 +119,21 @@ class Restorer(dict):
                     if context not in reached or cost + channel_cost < reached[context][0]:
                         reached[context] = (cost + channel_cost, trail)
             states = reached
-        letters, trail = [], states[0][1]
+        letters, (cost, trail) = [], states[0]
         while trail:
             letter, trail = trail
             letters.append(letter)
-        return "".join(reversed(letters)).strip()
+        reading = "".join(reversed(letters)).strip()
+        return reading if has_letter or cost < _plain_cost(token, reading) else ""
+
+
+def _plain_cost(token: str, reading: str) -> float:
+    """The cost of taking a letterless token for a number or signs instead of the words of ``reading``.
+
+    Short numbers are common, so a word's first character costs the same either way and only the others count for it.
+    """
+    further = PLAIN_NUMBER_COST if NUMBER.fullmatch(token) else PLAIN_SIGNS_COST
+    return sum(LEET_COST + further * (len(word) - 1) for word in reading.split())
 
 
 def _tokens(text: str) -> list[str]:
@@ -134,22 +150,28 @@ def _symbol(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) % 5
 
 
-def _lattice(token: str) -> Iterator[list[tuple[str, float]]]:
+def _lattice(token: str, has_letter: bool) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for (a letter, a word boundary or nothing) and at what cost."""
     letters = [place for place, character in enumerate(token) if character.isalnum()]
     is_spaced = len(token) >= 5 and not any(map(str.isalnum, token[1::2]))
+    # No word is picked out of a longer number: but for closing exclamation marks, a letterless token is read whole.
+    leet_stop = 0 if has_letter else len(token.rstrip("!"))
     for place, character in enumerate(token):
-        inside = letters[0] < place < letters[-1]
+        inside = bool(letters) and letters[0] < place < letters[-1]
         repeats = place > 0 and token[place - 1] == character
         if _is_letter(character):
             is_third = repeats and place > 1 and token[place - 2] == character
             arcs = [(character, KEPT_STRETCH_COST if is_third else 0.0)]
+        elif character in LEETSPEAK and place < leet_stop:
+            arcs = [(letter, LEET_COST) for letter in LEETSPEAK[character]]
         elif character in LEETSPEAK:
             is_odd = inside or character.isdigit()
             arcs = [(letter, LEET_COST if is_odd else EDGE_SIGN_COST) for letter in LEETSPEAK[character]]
             arcs.append((" ", BREAK_AT_LEET_COST if is_odd else 0.0))
         elif is_spaced or unicodedata.category(character) == "Cf":
             arcs = [("", 0.0), (" ", BREAK_IN_SPACING_COST)]
+        elif not has_letter and character in NUMBER_SEPARATORS:
+            arcs = [(" ", 0.0)]
         else:
             arcs = [(" ", 0.0), ("", JOINED_COST)]
         if repeats:

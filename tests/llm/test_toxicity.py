@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidledger.llm import queries, recipe
-from bidledger.llm.deobfuscation import Restorer
+from bidledger.llm.deobfuscation import Restorer, fit_character_model
 from bidledger.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import CLASHING, documents, prose, table
 from tests.support import assert_same_rows
@@ -46,6 +46,25 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, written, meant
     assert Restorer(model.character_costs).restore(written) == meant
 
 
+def test_words_without_a_letter_are_decoded_but_numbers_and_signs_are_not(spark):
+    docs = documents(spark, [(n, f"{prose(n, 100)} a bigot is to an ass") for n in range(100)])
+    restore = Restorer(fit_character_model(docs)).restore
+
+    disguised = ["@$$", "455", "4 5 5", "@ $ $", "(@55!!!)", "81607", "8!607", "8 1 6 0 7"]
+    assert list(map(restore, disguised)) == ["ass"] * 5 + ["bigot"] * 3
+    plain = "4 15 70 444 1000 2024 4.55 $455 455€ 15.70 94551 2015-07-15 @ !!! $$$ ++ --- %".split()
+    assert [token for token in (*plain, "1234567890" * 500) if restore(token)] == []
+
+
+def test_an_insult_without_a_letter_scores_like_the_plain_one(spark):
+    docs = documents(spark, [(n, prose(n, 60) + " bigot" * (n % 5 == 0)) for n in range(200)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    unseen = [(n, f"{prose(-5, 60)} {word}") for n, word in enumerate(["bigot", "81607", "81924"])]
+
+    plain, disguised, number = (row.score for row in sorted(score_toxicity(documents(spark, unseen), model).collect()))
+    assert disguised == plain > 0.9 and number < 0.1
+
+
 def test_disguised_insults_score_like_plain_ones_and_odd_rows_are_scored(spark, model):
     toxic = [f"{prose(7, 50)} {insults}" for insults in ("idiot the loser", "1 d 1 0 t the l000ser")]
     toxic.append(prose(8, 100_000) + " stupid trash" * 1000)
