@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidledger.storage.workspace import materialize_measuring
+from bidledger.storage.workspace import materialize, materialize_measuring
 
 BROADCAST_SETTING = "spark.bidledger.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
 TILE_ROWS = 256
+FILTER_ROW_BYTES = 32
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,17 +39,41 @@ class SizedTable:
         Up to ``spark.bidledger.maxBroadcastBytes`` the table is broadcast; beyond that the join is salted.
         Null keys match nothing.
         """
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if (self.measured["bytes"] or 0) <= limit:
+        if (self.measured["bytes"] or 0) <= _broadcast_limit(rows):
             return rows.join(F.broadcast(self.table), list(keys), how)
         return salted_join(rows, self.table, keys, how)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """One join to a ``SizedTable``. Filter ``rows`` first: no filter is pushed through a salted join."""
     return SizedTable(table).join(rows, keys, how)
 
 
+def sift(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose 64-bit ``key_hash`` may be wanted and all others.
+
+    The column ``hash`` of ``wanted`` is broadcast as a Bloom filter, in which each value sets three bits of one
+    word. ``spark.bidledger.maxBroadcastBytes`` bounds the number of words: ever more wanted hashes only put
+    more rows into the first part needlessly.
+    """
+    size = max(_broadcast_limit(rows) // FILTER_ROW_BYTES, 1)
+    words = wanted.groupBy(F.pmod("hash", size).alias("_word")).agg(F.bit_or(_bits(F.col("hash"))).alias("_bits"))
+    words = F.broadcast(materialize(words))
+    unset = _bits(key_hash).bitwiseAND(F.bitwise_not("_bits"))
+    passes = (F.pmod(key_hash, size) == F.col("_word")) & (unset == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _bits(key_hash: Column) -> Column:
+    places = (F.shiftright(key_hash, start).bitwiseAND(63).cast("int") for start in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided shuffle join that spreads each hot key of ``rows`` over all partitions.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bidledger.concurrency import side_by_side
 from bidledger.operators.entities import BID_KEY, LOT_KEY, TENDER_KEY, collapse
-from bidledger.operators.joins import lookup_join
+from bidledger.operators.joins import lookup_join, sift
 from bidledger.operators.totals import filter_not_null
 from bidledger.schema import columns_with_prefix
 from bidledger.storage.workspace import stored
@@ -24,8 +24,16 @@ HIERARCHY = {
 
 
 def drop_repeated_rows(rows: DataFrame) -> DataFrame:
-    """One of each set of fully equal rows, with the number of ``copies``. Copies merge before the shuffle."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """One of each set of fully equal rows, with the number of ``copies``.
+
+    A shuffled row takes about ten times its stored size, so hashes are counted first. A row whose hash occurs
+    once has no copy and stays where it is. The others are compared in all columns, so a collision merges
+    nothing. ``rows`` is read three times, and must give the same rows each time.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    suspects, singles = sift(rows, row_hash, rows.groupBy(row_hash.alias("hash")).count().where("count > 1"))
+    counted = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return singles.select("*", F.lit(1).cast("long").alias("copies")).union(counted)
 
 
 def split_hierarchy(rows: DataFrame, folder: str) -> dict[str, DataFrame]:

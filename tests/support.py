@@ -134,3 +134,19 @@ def final_plan(df):
     """The physical plan as it really ran, after adaptive execution."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles(df):
+    """The number of columns and of rows in each shuffle that it takes to compute ``df``."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        name, children = node.nodeName(), node.children()
+        nodes.extend(children.apply(index) for index in range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            found.append((node.output().size(), node.metrics().apply("shuffleRecordsWritten").value()))
+    return found

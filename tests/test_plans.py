@@ -2,9 +2,10 @@
 
 import pytest
 
+from bidledger.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from bidledger.quality import normalize, queries
 from bidledger.sources.tables import tender_rows
-from tests.support import assert_same_rows, final_plan, frame, initial_plan
+from tests.support import assert_same_rows, final_plan, frame, initial_plan, shuffles
 
 
 @pytest.mark.parametrize("query", [queries.price_outliers, queries.eur_conversion_check])
@@ -29,3 +30,27 @@ def test_only_disputed_tenders_take_their_greatest_values(spark, tmp_path):
 
     assert_same_rows(tables["tenders"].select(*names), [("a", "XA", None), ("b", "XB", "z")])
     assert all(uri.startswith(tmp_path.as_uri()) for uri in normalize.hierarchy_counts(tables).inputFiles())
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    export = frame(spark, [{"lot_title": str(number)} for number in [*range(2000), *range(10)]])
+
+    kept = normalize.drop_repeated_rows(export)
+
+    assert 10 <= sum(rows for columns, rows in shuffles(kept) if columns > 2) <= 20
+    assert_same_rows(kept.select("lot_title", "copies"), [(str(number), 1 + (number < 10)) for number in range(2000)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 256, DEFAULT_BROADCAST_BYTES])
+def test_copies_are_exact_despite_equal_hashes_and_a_crowded_filter(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: str(broadcast_bytes)})
+    nan = float("nan")
+    # Hashing skips nulls, so the first two rows differ but have one hash.
+    expected = [("x", None, 1.0, 1), (None, "x", 1.0, 1), (None, None, None, 3)]
+    expected += [(str(number), "y", 1.0, 1 + number % 3) for number in range(150)]
+    signed = [("z", "z", value) for value in (0.0, -0.0, nan, -nan)]
+    rows = [row[:3] for copy in range(3) for row in expected if copy < row[3]]
+
+    kept = normalize.drop_repeated_rows(spark.createDataFrame([*rows, *signed], "a string, b string, c double"))
+    assert_same_rows(kept, [*expected, ("z", "z", 0.0, 2), ("z", "z", nan, 2)])
