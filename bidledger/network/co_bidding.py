@@ -1,6 +1,6 @@
 """Firms that appear on the same lots, as rivals or in a consortium."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidledger.functions.fields import is_winning
@@ -8,16 +8,33 @@ from bidledger.operators.communities import find_communities
 from bidledger.operators.entities import LOT_KEY, collapse
 from bidledger.operators.graph import degrees, k_core
 from bidledger.operators.joins import TILE_ROWS, every_slot, lookup_join, slots_for, tiled_join
+from bidledger.operators.ordering import ranked
+from bidledger.operators.totals import filter_not_null
 from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
 CROWDED_LOT = 64
+HUGE_LOT_ROWS = 100_000
 _PAIR = ("bidder_a", "bidder_b")
 _COUNTS = ("shared_tenders", "shared_lots", "a_wins", "b_wins")
 
 
-def lot_entries(rows: DataFrame) -> DataFrame:
-    """Each bidder on each lot that has at least two: whether it ``won``, and the ``lot_size``."""
-    return _with_lot_size(collapse(rows, [*LOT_KEY, "bidder_id"], won=is_winning()))
+def lot_entries(rows: DataFrame, huge_rows: int = HUGE_LOT_ROWS) -> DataFrame:
+    """Each bidder on each lot that has at least two: whether it ``won``, the ``lot_size`` and a number per ``lot``.
+
+    The numbers can differ between evaluations, so store the result. A lot is counted and numbered by one task,
+    in a single shuffle, unless it has over ``huge_rows`` rows; those few stay spread, and get negative numbers.
+    """
+    key, lot = [*LOT_KEY, "bidder_id"], Window.partitionBy(*LOT_KEY)
+    bids = filter_not_null(rows, *key).select(*key, is_winning().alias("won"))
+    huge = bids.groupBy(*LOT_KEY).count().where(F.col("count") > huge_rows)
+    huge = materialize(huge.select(*LOT_KEY, (-1 - F.monotonically_increasing_id()).alias("lot")))
+    spread = _with_lot_size(collapse(bids.join(huge, list(LOT_KEY)), [*key, "lot"], "won"))
+    gathered = (
+        collapse(bids.join(huge, list(LOT_KEY), "left_anti").repartition(*LOT_KEY), key, "won")
+        .withColumn("lot", F.monotonically_increasing_id())
+        .withColumns({"lot": F.min("lot").over(lot), "lot_size": F.count("*").over(lot)})
+    )
+    return gathered.where(F.col("lot_size") > 1).unionByName(spread)
 
 
 def _with_lot_size(entries: DataFrame) -> DataFrame:
@@ -141,16 +158,8 @@ def bidding_communities(rows: DataFrame) -> DataFrame:
     lots, and ``inside_share`` is the part of them from its own community. Large communities are markets; a
     small one whose ``community_inside_share`` is near 1 over many encounters is a candidate bidding ring.
     """
-    entries = materialize(lot_entries(rows).withColumn("member", F.xxhash64("bidder_id")))
-    # The search shuffles hashes instead of long ids. At worst a collision puts two firms together.
-    memberships = entries.select(F.xxhash64(*LOT_KEY).alias("group"), "member")
-    labelled = lookup_join(entries, find_communities(memberships), ["member"])
-    faction = [*LOT_KEY, "community"]
-    firms = materialize(
-        lookup_join(labelled, labelled.groupBy(*faction).count(), faction)
-        .groupBy("bidder_id", "community")
-        .agg(F.sum(F.col("lot_size") - 1).alias("encounters"), F.sum(F.col("count") - 1).alias("inside"))
-    )
+    with intermediates(rows.sparkSession) as keep:
+        firms = keep(_firms_in_communities(rows))
     communities = firms.groupBy("community").agg(
         F.min("bidder_id").alias("community_id"),
         F.count("*").alias("community_size"),
@@ -164,3 +173,22 @@ def bidding_communities(rows: DataFrame) -> DataFrame:
         (F.col("inside") / F.col("encounters")).alias("inside_share"),
         "community_inside_share",
     )
+
+
+def _firms_in_communities(rows: DataFrame) -> DataFrame:
+    """Each ``bidder_id`` with its ``community``, its ``encounters``, and how many of them are ``inside``."""
+    entries = materialize(lot_entries(rows).selectExpr("lot AS group", "bidder_id", "lot_size"))
+    # The search shuffles serial numbers, which compress better than ids or hashes. It also breaks ties by
+    # them, so their order is that of a hash, which favours no country's ids.
+    numbered = ranked(entries.select("bidder_id").distinct(), [F.xxhash64("bidder_id"), "bidder_id"])
+    members = materialize(numbered.withColumnRenamed("place", "member"))
+    entries = materialize(lookup_join(entries, members, ["bidder_id"]).drop("bidder_id"))
+
+    labelled = materialize(lookup_join(entries, find_communities(entries.drop("lot_size")), ["member"]))
+    faction = ["group", "community"]
+    firms = (
+        lookup_join(labelled, labelled.groupBy(*faction).count(), faction)
+        .groupBy("member", "community")
+        .agg(F.sum(F.col("lot_size") - 1).alias("encounters"), F.sum(F.col("count") - 1).alias("inside"))
+    )
+    return firms.join(members, "member").drop("member")

@@ -3,41 +3,64 @@
 Labels spread over the two-sided graph: each group takes the leading label of its members, and each member
 that of its groups. Spreading alone stalls at small fragments, so communities that gain from it are then
 merged. This follows Liu and Murata, "An Efficient Algorithm for Optimizing Bipartite Modularity in
-Bipartite Networks" (2010). All work is linear in the number of memberships, and ties are broken by rule.
+Bipartite Networks" (2010). Each pass is linear in the number of memberships, and ties are broken by rule.
+
+The memberships are shuffled into place once for each side, and stay there; only labels and votes move after that.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import ExitStack, closing
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidledger.operators.graph import both_ways
-from bidledger.operators.joins import lookup_join
+from bidledger.operators.graph import EDGES_PER_SHARD, both_ways
+from bidledger.operators.joins import deal, every_slot, lookup_join, slots_for
 from bidledger.storage.workspace import intermediates, materialize, materialize_measuring
 
+_OTHER_SIDE = {"member": "group", "group": "member"}
+
 
-def find_communities(memberships: DataFrame) -> DataFrame:
+def find_communities(memberships: DataFrame, links_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """Label each ``member`` with a ``community``, which is named after some member.
 
-    ``memberships`` is a stored table of distinct (``group``, ``member``) rows. The search ends only when no two
-    communities would gain from merging. No pass lowers modularity, so the last is also the best.
+    ``memberships`` is a stored table of distinct (``group``, ``member``) rows without nulls. The search ends only
+    when no two communities would gain from merging. No pass lowers modularity, so the last is also the best.
     """
     with intermediates(memberships.sparkSession) as keep:
-        search = CommunitySearch(memberships)
-        while search.advance():
-            pass
+        with closing(CommunitySearch(memberships, links_per_shard)) as search:
+            while search.advance():
+                pass
         return keep(search.members.selectExpr("member", "label AS community"))
 
 
 class CommunitySearch:
-    """The labelled ``members`` and ``groups`` so far, and a ``modularity`` that they have at least."""
+    """The labelled ``members`` and ``groups`` so far, and a ``modularity`` that they have at least.
 
-    def __init__(self, memberships: DataFrame):
+    A member or group with over ``links_per_shard`` links is a hub. Its links are cut into shards that each get a
+    copy of its label, and the votes for it are added up before they are shuffled.
+    """
+
+    def __init__(self, memberships: DataFrame, links_per_shard: int = EDGES_PER_SHARD):
         groups = memberships.groupBy("group").agg(F.count("*").alias("group_degree"))
-        members = memberships.groupBy("member").agg(F.count("*").alias("member_degree"))
+        members = materialize(memberships.groupBy("member").agg(F.count("*").alias("member_degree")))
         links = lookup_join(lookup_join(memberships, groups, ["group"]), members, ["member"])
-        self._links, measured = materialize_measuring(links, links=F.count("*"))
+        hubs = {side: F.bool_or(F.col(f"{side}_degree") > links_per_shard) for side in _OTHER_SIDE}
+        links, measured = materialize_measuring(links, links=F.count("*"), **hubs)
         self._total = max(measured["links"], 1)
-        alone = members.selectExpr("member", "member AS label", "member_degree AS degree")
-        self.members, self.groups, self.modularity = self._spread(alone)
+        self._links_per_shard = links_per_shard
+        self._sides_with_hubs = {side for side in hubs if measured[side]}
+        self._links = {voter: self._placed(links, voter) for voter in _OTHER_SIDE}
+        with ExitStack() as cached:
+            for placed in self._links.values():
+                cached.callback(placed.unpersist)
+                placed.persist().count()
+            alone = members.selectExpr("member", "member AS label", "member_degree AS degree")
+            self.members, self.groups, self._crossings, self.modularity = self._spread(alone)
+            self._cached = cached.pop_all()
+
+    def close(self) -> None:
+        """Release the cached links. The labels stay readable."""
+        self._cached.close()
 
     def advance(self) -> int:
         """Merge communities, then let labels spread if that gains more. Returns how many were merged away."""
@@ -48,39 +71,62 @@ class CommunitySearch:
         self.members = materialize(_relabelled(self.members, mergers))
         self.modularity += measured["gain"] / self._total
 
-        members, groups, modularity = self._spread(self.members)
+        members, groups, crossings, modularity = self._spread(self.members)
         if modularity > self.modularity:
-            self.members, self.groups, self.modularity = members, groups, modularity
+            self.members, self.groups, self._crossings, self.modularity = members, groups, crossings, modularity
         else:
             self.groups = materialize(_relabelled(self.groups, mergers))
+            ends = _relabelled(_relabelled(self._crossings, mergers, "a"), mergers, "b")
+            self._crossings = materialize(_added_up(ends.where("a <> b"), "a", "b"))
         return measured["count"]
 
-    def _spread(self, members: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-        groups = materialize(self._vote(members, "member", "group"))
-        members, measured = materialize_measuring(self._vote(groups, "group", "member"), gain=F.sum("gain"))
-        return members, groups, float(measured["gain"] or 0) / self._total
+    def _placed(self, links: DataFrame, voter: str) -> DataFrame:
+        """The links dealt out by ``voter``. Ordering them by their other end makes the votes compress well."""
+        chooser = _OTHER_SIDE[voter]
+        shard = F.pmod(F.hash(chooser), slots_for(F.col(f"{voter}_degree"), self._links_per_shard))
+        sharded = links.select(voter, shard.alias("shard"), chooser, F.col(f"{chooser}_degree").alias("degree"))
+        return deal(sharded, voter, "shard").sortWithinPartitions(chooser)
 
-    def _vote(self, labelled: DataFrame, voter: str, chooser: str) -> DataFrame:
-        """Give each ``chooser`` the label with the most votes beyond what the label's size alone would bring.
+    def _spread(self, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+        """The members, groups, crossings and modularity after both sides have voted.
 
-        That allowance keeps a member who turns up everywhere from joining everything into one community. It
-        is taken in quarter votes, and ties go to the larger label so that fragments coalesce quickly.
+        The crossings ``count`` the links from members labelled ``a`` to groups with another label ``b``.
+        """
+        groups = materialize(_chosen(self._vote(members, "member"), "group"))
+        gain = F.when(F.col("candidate") == F.col("label"), F.col("count") - self._votes_by_chance())
+        tallies, measured = materialize_measuring(self._vote(groups, "group"), gain=F.sum(gain))
+        crossings = tallies.selectExpr("label AS a", "candidate AS b", "count").where("a <> b")
+        return _chosen(tallies, "member"), groups, crossings, float(measured["gain"] or 0) / self._total
+
+    def _vote(self, labelled: DataFrame, voter: str) -> DataFrame:
+        """For each chooser on the other side, the ``count`` of votes per ``candidate``, and the winning ``label``.
+
+        The winner has the most votes beyond what the label's size alone would bring. That allowance keeps a
+        member who turns up everywhere from joining everything into one community. It is taken in quarter votes,
+        and ties go to the larger label so that fragments coalesce quickly.
         """
-        voters = lookup_join(labelled, _volumes(labelled, "volume"), ["label"]).select(voter, "label", "volume")
-        degree = F.col(f"{chooser}_degree").alias("degree")
-        votes = lookup_join(self._links, voters, [voter]).groupBy(chooser, degree, "label", "volume").count()
-        by_chance = F.col("degree") * F.col("volume") / self._total
-        standing = F.col("count") - F.floor(4 * by_chance) / 4
-        best = F.max(F.struct(standing, "volume", "label", (F.col("count") - by_chance).alias("gain")))
-        return votes.groupBy(chooser, "degree").agg(best["label"].alias("label"), best["gain"].alias("gain"))
+        chooser = _OTHER_SIDE[voter]
+        shard = every_slot(slots_for(F.col("degree"), self._links_per_shard))
+        voters = lookup_join(labelled, materialize(_volumes(labelled, "volume")), ["label"])
+        voters = voters.select(voter, shard.alias("shard"), F.col("label").alias("candidate"), "volume")
+        votes = self._links[voter].join(voters.hint("shuffle_hash"), [voter, "shard"]).drop(voter, "shard")
+
+        standing = F.col("count") - F.floor(4 * self._votes_by_chance()) / 4
+        best = F.max(F.struct(standing, "volume", "candidate"))
+        is_hub = F.col("degree") > self._links_per_shard
+        tallies = votes.where(~is_hub).repartition(chooser).groupBy(*votes.columns).count()
+        tallies = tallies.withColumn("label", best.over(Window.partitionBy(chooser))["candidate"])
+        if chooser not in self._sides_with_hubs:
+            return tallies
+        hubs = materialize(votes.where(is_hub).groupBy(*votes.columns).count())
+        return tallies.union(lookup_join(hubs, hubs.groupBy(chooser).agg(best["candidate"].alias("label")), [chooser]))
+
+    def _votes_by_chance(self) -> Column:
+        return F.col("degree") * F.col("volume") / self._total
 
     def _favourites(self) -> DataFrame:
         """Each community that gains from joining a larger one, with the ``host`` that it gains most from."""
-        ends = lookup_join(self._links, self.members.selectExpr("member", "label AS a"), ["member"])
-        ends = lookup_join(ends, self.groups.selectExpr("group", "label AS b"), ["group"])
-        between = both_ways(ends.where("a <> b").select("a", "b")).toDF("label", "host")
-        between = between.groupBy("label", "host").count()
-
+        between = _added_up(both_ways(self._crossings).toDF("label", "host", "count"), "label", "host")
         volumes = _volumes(self.members, "members").join(_volumes(self.groups, "groups"), "label")
         between = lookup_join(between, volumes, ["label"])
         between = lookup_join(between, volumes.toDF("host", "other_members", "other_groups"), ["host"])
@@ -115,6 +161,14 @@ def _volumes(labelled: DataFrame, name: str) -> DataFrame:
     return labelled.groupBy("label").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _relabelled(labelled: DataFrame, mergers: DataFrame) -> DataFrame:
-    joined = lookup_join(labelled, mergers.select("label", "host"), ["label"], "left")
-    return joined.withColumn("label", F.coalesce("host", "label")).drop("host")
+def _chosen(tallies: DataFrame, chooser: str) -> DataFrame:
+    return tallies.where("candidate = label").select(chooser, "degree", "label")
+
+
+def _added_up(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def _relabelled(labelled: DataFrame, mergers: DataFrame, column: str = "label") -> DataFrame:
+    joined = lookup_join(labelled, mergers.select(F.col("label").alias(column), "host"), [column], "left")
+    return joined.withColumn(column, F.coalesce("host", column)).drop("host")
