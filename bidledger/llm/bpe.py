@@ -5,7 +5,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count, islice
+from itertools import chain, count
 from typing import NamedTuple
 
 import duckdb
@@ -188,17 +188,20 @@ class Codec:
         """The packed ids of each text. Only words that the task has not met yet are contracted."""
         if len(self._known) > REMEMBERED_WORDS or len(self._known.values) > REMEMBERED_IDS:
             self._forget()
-        numbered = [list(map(self._numbers.__getitem__, self._split(text))) for text in texts]
-        new_words = pa.array(islice(self._numbers, len(self._known), None), pa.string()).cast(pa.binary())
-        self._known = pa.concat_arrays([self._known, *map(self._encode_words, slices(new_words, BYTES_PER_QUERY))])
+        numbering = defaultdict(count().__next__)
+        numbered = [list(map(numbering.__getitem__, self._split(text))) for text in texts]
+        places = self._remember(pa.array(numbering, pa.string()).cast(pa.binary()))
 
-        words = self._known.take(np.fromiter(chain.from_iterable(numbered), np.int32))
+        words = self._known.take(places[np.fromiter(chain.from_iterable(numbered), np.int32)])
         ids = words.flatten().to_numpy().astype(PACKED_ID)
         bounds = words.offsets.to_numpy()[_offsets([len(numbers) for numbers in numbered])]
         return pa.array([ids[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.BinaryArray:
         """The bytes that each row of packed ids stands for, or null if an id is unknown."""
+        return pa.array([text for part in slices(packed, BYTES_PER_QUERY) for text in self._spell(part)], pa.binary())
+
+    def _spell(self, packed: pa.Array) -> list[bytes | None]:
         lengths = pc.binary_length(packed).to_numpy() // PACKED_ID.itemsize
         ids = np.frombuffer(b"".join(packed.to_pylist()), PACKED_ID).astype(np.int32)
         texts = np.repeat(np.arange(len(packed), dtype=np.int32), lengths)
@@ -208,10 +211,24 @@ class Codec:
         for text, spelled, known_ids in self._db.execute(JOIN_TOKEN_BYTES).fetchall():
             if known_ids == lengths[text]:
                 decoded[text] = spelled
-        return pa.array(decoded, pa.binary())
+        return decoded
+
+    def _remember(self, words: pa.BinaryArray) -> np.ndarray:
+        """The place of each of the distinct ``words`` among the known ones, to which the new ones are added.
+
+        Known words are kept in an Arrow array, which takes a fraction of the memory of as many Python strings.
+        """
+        met = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1, np.int32)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._known = pa.concat_arrays([self._known, *map(self._encode_words, slices(new_words, BYTES_PER_QUERY))])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return places
 
     def _forget(self) -> None:
-        self._numbers = defaultdict(count().__next__)
+        self._words = pa.array([], pa.binary())
         self._known = pa.array([], pa.list_(pa.int32()))
 
     def _whole_tokens(self, words: pa.BinaryArray) -> np.ndarray:

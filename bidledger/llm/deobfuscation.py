@@ -10,6 +10,7 @@ import unicodedata
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ SYMBOLS = 2**SYMBOL_BITS
 GRAMS = SYMBOLS**ORDER
 CONTEXT_MASK = GRAMS // SYMBOLS - 1
 REMEMBERED_TOKENS = 400_000
+REMEMBERED_CHARACTERS = 4_000_000
+GRAMS_PER_STEP = 65_536
 
 PUNCTUATION = ".,;:?\"'()[]{}<>«»“”‘’"
 NUMBER_SEPARATORS = ".,:"
@@ -73,18 +76,21 @@ def fit_character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 class Restorer(dict):
-    """Restores texts under one character model, remembering a bounded number of decoded tokens."""
+    """Restores texts under one character model, remembering decoded tokens up to a number and a total length."""
 
     def __init__(self, costs: np.ndarray):
         self._costs = array("f", costs.tobytes())
+        self._characters = 0
 
     def restore(self, text: str) -> str:
         """The words of ``text`` in lower case and without disguise, separated by single spaces."""
         return " ".join(filter(None, map(self.__getitem__, _tokens(text))))
 
     def __missing__(self, token: str) -> str:
-        if len(self) >= REMEMBERED_TOKENS:
+        if len(self) >= REMEMBERED_TOKENS or self._characters >= REMEMBERED_CHARACTERS:
             self.clear()
+            self._characters = 0
+        self._characters += len(token)
         word = token.strip(PUNCTUATION)
         if not word.isalpha() or DOUBLE.search(word) and self._may_be_stretched(word):
             word = self._viterbi(word)
@@ -181,26 +187,25 @@ def _lattice(token: str, has_letter: bool) -> Iterator[list[tuple[str, float]]]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, tokens = np.zeros(GRAMS, np.int64), Counter()
+    """Only the table of counts lasts from one slice of texts to the next, however many words a task meets."""
+    counts = np.zeros(GRAMS, np.int64)
     for texts in (texts for batch in batches for texts in slices(batch["text"])):
-        for text in texts.to_pylist():
-            tokens.update(_tokens(text))
-        if len(tokens) >= REMEMBERED_TOKENS:
-            counts += _grams_of(tokens)
-            tokens.clear()
-    counts += _grams_of(tokens)
+        _add_grams(counts, Counter(chain.from_iterable(map(_tokens, texts.to_pylist()))))
     grams = np.flatnonzero(counts)
     yield pa.record_batch({"gram": grams, "count": counts[grams]})
 
 
-def _grams_of(tokens: Counter) -> np.ndarray:
-    """How often each run of symbols occurs in the tokens that are plain words. Each starts from no context."""
+def _add_grams(counts: np.ndarray, tokens: Counter) -> None:
+    """Add how often each run of symbols occurs in the tokens that are plain words. Each starts from no context."""
     words = ((token.strip(PUNCTUATION), count) for token, count in tokens.items())
     plain = [(word, count) for word, count in words if word.isalpha() and not STRETCH.search(word)]
     gap = " " * (ORDER - 1)
-    codes = np.frombuffer((gap + "".join([word + gap for word, _ in plain])).encode("utf-32-le"), "<i4")
-    symbols = np.select([codes == 32, (codes >= 97) & (codes <= 122)], [0, codes - 96], 27 + codes % 5)
-    grams = sum(symbols[len(gap) - back : len(symbols) - back] << SYMBOL_BITS * back for back in range(ORDER))
-    weights = np.repeat([count for _, count in plain], [len(word) + len(gap) for word, _ in plain])
-    in_word = grams % SYMBOLS**2 > 0
-    return np.bincount(grams[in_word], weights[in_word], GRAMS).astype(np.int64)
+    spelled = gap + "".join([word + gap for word, _ in plain])
+    weights = np.array([count for _, count in plain], np.int32).repeat([len(word) + len(gap) for word, _ in plain])
+    for start in range(0, len(weights), GRAMS_PER_STEP):
+        stop = start + GRAMS_PER_STEP
+        codes = np.frombuffer(spelled[start : stop + len(gap)].encode("utf-32-le"), "<i4")
+        symbols = np.select([codes == 32, (codes >= 97) & (codes <= 122)], [0, codes - 96], 27 + codes % 5)
+        grams = sum(symbols[len(gap) - back : len(symbols) - back] << SYMBOL_BITS * back for back in range(ORDER))
+        in_word = grams % SYMBOLS**2 > 0
+        np.add.at(counts, grams[in_word], weights[start:stop][in_word].astype(counts.dtype))

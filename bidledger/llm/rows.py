@@ -63,6 +63,8 @@ def map_texts(text: Column, start_task: Callable[[], Callable[[list[str]], Seque
         for batch in batches:
             for texts in slices(batch):
                 yield pa.array(compute(texts.to_pylist()), arrow_type)
+                # Arrow keeps freed buffers, and Spark keeps the worker, so later stages would go short of them.
+                pa.default_memory_pool().release_unused()
 
     # The flag only keeps the optimizer from evaluating the column again for a filter on it.
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.make_valid_utf8(or_empty(text)))
