stream_drop_redelivered_rows: shuffle only possible copies

Symptom: Each batch shuffled about nine times the bytes that it read, although few rows are copies.
Evidence: On 117,991 rows (12 MB), one stage sorted all 140 columns of every row by fingerprint and wrote 109 MB of shuffle.
Fix: Count hashes of each row's position in its export first. Rows with a position to themselves are written where they are; a Bloom filter of bounded size sends the rest to the same fingerprint comparison as before. The stream now keeps per-batch scratch tables in spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 466 s, shuffle 1.08 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.42 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 239 -> 75 MB; at 6 GB of input CPU 1214 -> 1299 s, shuffle 6.58 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.48 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 755 -> 202 MB; with hot keys, at 1 GB of input CPU 347 -> 438 s, shuffle 1.10 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.41 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 239 -> 75 MB.

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidledger.operators.curation import curate
-from bidledger.schema import AMOUNT, RAW_COLUMNS, UPDATE_SCHEMA
+from bidledger.operators.joins import sift
+from bidledger.schema import AMOUNT, RAW_COLUMNS, ROW_POSITION, UPDATE_SCHEMA
 from bidledger.storage import folders
+from bidledger.storage.workspace import intermediates, materialize
 from bidledger.streaming.feeds import start
 from bidledger.updates.deliveries import curate_stamped
 from bidledger.updates.merged_snapshot import MergedSnapshot
@@ -67,7 +69,8 @@ def append_first_copies(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         earlier = read_first_copies(batch.sparkSession, table).where(F.col("batch_id") < batch_id)
-        _first_copies(batch, earlier).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        with intermediates(batch.sparkSession):
+            _first_copies(batch, earlier).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return start(updates.writeStream.foreachBatch(append), checkpoint, every)
 
@@ -78,11 +81,30 @@ def read_first_copies(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _first_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each distinct row of ``batch`` that ``earlier`` lacks. Copies merge before the one shuffle."""
-    seen = earlier.where(of_same_exports(batch)).select("fingerprint")
+    """Each distinct row of ``batch`` that ``earlier`` lacks.
+
+    Copies have the same position in the same export, so hashes of positions are counted first. A row that has
+    its position to itself is new and stays where it is. Only the others are shuffled and compared by fingerprint.
+    """
+    position = F.xxhash64("exported_at", *ROW_POSITION)
+    # Spark prunes no columns from a stream's batch, so these two are read out of it once.
+    arrived = materialize(batch.select("exported_at", position.alias("hash")))
+    earlier = earlier.where(of_same_exports(arrived))
+    hashes = arrived.select("hash", F.lit(True).alias("arrived")).union(earlier.select(position, F.lit(False)))
+    contested = hashes.groupBy("hash").agg((F.bool_or("arrived") & (F.count("*") > 1)).alias("contested"))
+    contested = materialize(contested.where("contested").select("hash"))
+
+    suspects, singles = sift(batch, position, contested)
+    seen, _ = sift(earlier, position, contested)
+    unseen = _distinct_unseen(suspects, seen.select("fingerprint"))
+    return singles.withColumn("fingerprint", _fingerprint()).union(unseen)
+
+
+def _distinct_unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first row to land of each fingerprint that is not in ``seen``. Copies merge before the one shuffle."""
     # Spark would push an anti join below the aggregate and compute every fingerprint twice.
     return (
-        batch.select(_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
+        rows.select(_fingerprint().alias("fingerprint"), F.struct("*").alias("row"))
         .groupBy("fingerprint")
         .agg(F.min_by("row", "row.landed_at").alias("row"))
         .join(seen.withColumn("seen", F.lit(True)), "fingerprint", "left")

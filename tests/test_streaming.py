@@ -8,9 +8,11 @@ from decimal import Decimal
 import pytest
 
 from bidledger.functions.money import amounts_as_doubles
+from bidledger.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from bidledger.schema import RAW_NAMES, RAW_SCHEMA, ROW_POSITION, UPDATE_SCHEMA
 from bidledger.sinks.catalog import read_published
 from bidledger.sources.tables import tender_rows
+from bidledger.storage.workspace import materialize
 from bidledger.streaming import duckdb_sql, ingest, totals
 from bidledger.streaming.feeds import csv_feed, parquet_feed
 from bidledger.streaming.standings import Standings
@@ -23,6 +25,7 @@ from tests.support import (
     duckdb_result,
     frame,
     read_table,
+    shuffles,
     write_csv,
     write_parquet,
     year,
@@ -153,6 +156,43 @@ def test_redelivered_rows_are_recognised_across_batches(spark, odd_dir, tmp_path
     assert set(RAW_NAMES) < set(kept.columns)
 
 
+def test_only_rows_that_may_have_a_copy_are_shuffled_whole(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def lots(*numbers):
+        common = {"exported_at": year(2021), "landed_at": year(2022), "tender_id": "t"}
+        return frame(spark, [common | {"lot_row_nr": str(number)} for number in numbers], UPDATES)
+
+    nothing = spark.createDataFrame([], f"{UPDATE_SCHEMA}, fingerprint binary")
+    earlier = materialize(ingest._first_copies(lots(*range(1990, 3000)), nothing))
+    kept = ingest._first_copies(lots(*range(2000), *range(10)), earlier)
+
+    assert 20 <= sum(rows for _, rows in shuffles(kept)) <= 40
+    assert_same_rows(kept.select("lot_row_nr"), [(str(number),) for number in range(1990)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, DEFAULT_BROADCAST_BYTES])
+def test_rows_in_one_position_are_told_apart_by_their_content(spark, tmp_path, shared_dir, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: str(broadcast_bytes)})
+    names = ("exported_at", "landed_at", "tender_id", "lot_row_nr", "bid_price")
+    old, new, first, later = map(year, range(2020, 2024))
+    nan = float("nan")
+    # Hashing skips nulls, so the first two rows differ in position but have one hash.
+    early = [(old, first, "x", None, None), (old, first, None, "x", None), (old, later, "alone", "1", 1.0)]
+    early += [(old, first, None, None, price) for price in (None, 0.0, nan)]
+    copies = [(old, later, None, None, price) for price in (None, -0.0, -nan)]
+    late = [(old, later, "alone", "1", 2.0), (new, later, "alone", "1", 1.0)]
+    batches = [[*copies, *early, early[0]], [], [*copies, *late, (old, first, "alone", "1", 1.0)]]
+
+    for number, batch in enumerate(batches):
+        write_parquet(tmp_path / f"feed/{number}.parquet", [dict(zip(names, row)) for row in batch], UPDATES)
+        feed = parquet_feed(spark, str(tmp_path / "feed"), UPDATE_SCHEMA)
+        ingest.append_first_copies(feed, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+
+    assert_same_rows(ingest.read_first_copies(spark, str(tmp_path / "table")).select(*names), [*early, *late])
+    assert not any(shared_dir.iterdir())
+
+
 def test_each_csv_file_is_appended_once_however_old(spark, tmp_path):
     def catch_up():
         feed = csv_feed(spark, str(tmp_path / "raw"), batch_bytes=1)
