winning_supplier_revenue: gather each bid in one shuffle

Symptom: The query shuffled nearly twice the size of the table, although it reads only seven columns of it.
Evidence: On 778,745 rows (60 MB), members were grouped twice and sort-merge joined to their own bids: 6 exchanges, five of them carrying the bid key, and 107 MB of shuffle.
Fix: Take a bid's amount, year and members in one aggregation. A count of key hashes finds crowded bids first; only those are still grouped per member, and their totals, 1,000 rows at most, are broadcast back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 234 -> 205 s, shuffle 1.13 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 159 -> 42 MB; at 6 GB of input CPU 543 -> 480 s, shuffle 6.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 277 -> 203 s, shuffle 1.11 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 155 -> 42 MB.

@@ -1,6 +1,6 @@
 """Who the suppliers are, what they win, and how long they stay."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidledger.functions.fields import award_date, is_winning, tender_year
@@ -12,6 +12,9 @@ from bidledger.operators.ordering import running_sums
 from bidledger.operators.totals import filter_not_null, largest_first, most_frequent, sum_by, top_per_group
 from bidledger.storage.workspace import materialize
 
+CROWDED_BID_ROWS = 10_000
+MOST_CROWDED_BIDS = 1000
+
 
 def supplier_directory(rows: DataFrame) -> DataFrame:
     """One record per bidder id: its usual name and country, its years, and the tenders it bid on and won."""
@@ -46,23 +49,43 @@ def supplier_directory(rows: DataFrame) -> DataFrame:
 
 
 def winning_supplier_revenue(rows: DataFrame) -> DataFrame:
-    """What each supplier really won per year: winning bids only, each once, shared within a consortium."""
+    """What each supplier really won per year: winning bids only, each once, shared within a consortium.
+
+    One shuffle gathers a bid's amount, year and members. A crowded bid would overload its task, so it is grouped
+    per member instead, and its year and share are joined back.
+    """
+    wins = winning_rows(rows, *BID_KEY)
+    crowded = _in_crowded_bid(wins)
     # A row without a name is no member, but still counts for the bid's amount and year.
-    members = (
-        winning_rows(rows, *BID_KEY)
-        .groupBy(*BID_KEY, "bidder_name")
-        .agg(F.max(money("bid_price_eur")).alias("price"), F.max(tender_year()).alias("year"))
+    groups = wins.groupBy(*BID_KEY, F.when(crowded, F.col("bidder_name")).alias("member")).agg(
+        F.max(money("bid_price_eur")).alias("price"),
+        F.max(tender_year()).alias("year"),
+        F.collect_set("bidder_name").alias("members"),
     )
-    bids = members.groupBy(*BID_KEY).agg(
-        F.max("year").alias("tender_year"), ratio(F.max("price"), F.count("bidder_name")).alias("share")
+    crowded_bids = (
+        groups.where(crowded)
+        .groupBy(*BID_KEY)
+        .agg(F.max("year").alias("bid_year"), ratio(F.max("price"), F.count("member")).alias("bid_share"))
     )
     return (
-        lookup_join(filter_not_null(members, "bidder_name"), bids, BID_KEY)
+        lookup_join(groups, F.broadcast(crowded_bids), BID_KEY, "left")
+        .select(
+            F.explode("members").alias("bidder_name"),
+            F.coalesce("bid_year", "year").alias("tender_year"),
+            F.coalesce("bid_share", ratio(F.col("price"), F.size("members"))).alias("share"),
+        )
         .groupBy("bidder_name", "tender_year")
         .agg(F.count("*").alias("bids_won"), F.sum("share").alias("revenue"))
     )
 
 
+def _in_crowded_bid(rows: DataFrame) -> Column:
+    """Whether a row's bid has over ``CROWDED_BID_ROWS`` of ``rows``, and is among the ``MOST_CROWDED_BIDS`` largest."""
+    bid_hash = F.xxhash64(*BID_KEY)
+    sizes = rows.groupBy(bid_hash.alias("hash")).count().where(F.col("count") > CROWDED_BID_ROWS)
+    return bid_hash.isin([bid.hash for bid in sizes.orderBy(F.desc("count")).take(MOST_CROWDED_BIDS)])
+
+
 def top_suppliers_per_country_year(rows: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` largest suppliers of every country and year, by row-weighted total."""
     keys = [*COUNTRY_YEAR, "bidder_name"]

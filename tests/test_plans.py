@@ -2,10 +2,11 @@
 
 import pytest
 
+from bidledger.analytics import suppliers
 from bidledger.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from bidledger.quality import normalize, queries
 from bidledger.sources.tables import tender_rows
-from tests.support import assert_same_rows, final_plan, frame, initial_plan, shuffles
+from tests.support import assert_same_rows, final_plan, frame, initial_plan, shuffles, year
 
 
 @pytest.mark.parametrize("query", [queries.price_outliers, queries.eur_conversion_check])
@@ -54,3 +55,47 @@ def test_copies_are_exact_despite_equal_hashes_and_a_crowded_filter(spark, confi
 
     kept = normalize.drop_repeated_rows(spark.createDataFrame([*rows, *signed], "a string, b string, c double"))
     assert_same_rows(kept, [*expected, ("z", "z", 0.0, 2), ("z", "z", nan, 2)])
+
+
+def winning_bids(spark, rows, tender, bidder):
+    """``rows`` winning rows priced at 1, whose tender and bidder are SQL expressions of the row's ``id``."""
+    return spark.range(rows, numPartitions=2).selectExpr(
+        f"string({tender}) AS tender_id",
+        f"string({bidder}) AS bidder_name",
+        *("'1' AS lot_row_nr", "'1' AS bid_row_nr", "'yes' AS bid_iswinning"),
+        *("1D AS bid_price_eur", "TIMESTAMP_NTZ '2020-01-01' AS tender_year"),
+    )
+
+
+def test_a_winning_bid_is_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    revenue = suppliers.winning_supplier_revenue(winning_bids(spark, 2000, tender="id DIV 2", bidder="id % 2"))
+
+    assert sum(rows for _, rows in shuffles(revenue)) <= 1010
+    assert_same_rows(revenue, [("0", 2020, 1000, 500.0), ("1", 2020, 1000, 500.0)])
+
+
+def test_the_members_of_a_crowded_bid_are_not_gathered_in_one_row(spark):
+    members = suppliers.CROWDED_BID_ROWS + 1
+
+    revenue = suppliers.winning_supplier_revenue(winning_bids(spark, members, tender="'t'", bidder="id"))
+
+    assert sorted(rows for _, rows in shuffles(revenue))[1:] == [members] * 3
+    assert_same_rows(revenue, [(str(number), 2020, 1, 1 / members) for number in range(members)])
+
+
+@pytest.mark.parametrize("crowded_bids", [0, 1, 100])
+def test_revenue_is_the_same_whichever_bids_count_as_crowded(spark, monkeypatch, crowded_bids):
+    monkeypatch.setattr(suppliers, "CROWDED_BID_ROWS", 0)
+    monkeypatch.setattr(suppliers, "MOST_CROWDED_BIDS", crowded_bids)
+    names = ("tender_id", "bidder_name", "bid_price_eur", "tender_year")
+    fields = [("shared", "a", 8.0, year(2019)), ("shared", "", None, None), ("shared", None, 9.995, year(2020))]
+    fields += [("sole", "a", 1.0, year(2020)), ("unpriced", "a", float("nan"), None), ("unpriced", "A", 1e16, None)]
+    fields += [("nameless", None, 7.0, year(2020)), (None, "a", 7.0, year(2020))]
+    common = {"lot_row_nr": "1", "bid_row_nr": "1", "bid_iswinning": "yes"}
+
+    revenue = suppliers.winning_supplier_revenue(frame(spark, [common | dict(zip(names, row)) for row in fields * 2]))
+
+    assert_same_rows(revenue, [("a", 2020, 2, 6.0), ("", 2020, 1, 5.0), ("a", None, 1, None), ("A", None, 1, None)])
+    assert_same_rows(suppliers.winning_supplier_revenue(frame(spark, [])), [])
