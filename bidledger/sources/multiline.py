csv_multiline_read: join a record's lines where they lie

Symptom: All raw text was scanned and traced for quotes three times.
Evidence: Three stages of 100 tasks each read the same 198,842 lines; one of them did so only to find 660 records of several lines.
Fix: The scan that returns single lines now also joins the longer records of its split. Only files in which such a record reaches the edge of a split are read again and go through the shuffle; if they hold most lines, the read works as before.
Effect: at 1 GB of input CPU 562 -> 450 s, shuffle 0.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2312 -> 1389 s, shuffle 2.31 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 29.55 -> 20.48 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 582 -> 495 s, shuffle 0.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -1,23 +1,25 @@
 """Records whose quoted fields span several lines, assembled without giving a whole file to one task.
 
 Spark's ``multiLine`` reader cannot split a file, because a line's meaning depends on whether a quote is
-open before it. Here each file split is traced for both cases, a pass over one summary per split tells each
-which case holds, and only the lines of records that span several are shuffled.
+open before it. Here each file split is traced for both cases, and a pass over one summary per split tells each
+which case holds. A second scan then puts the records together where they lie. Only *ragged* files, in which a
+record of several lines reaches the edge of a split, are read again, to shuffle their records of several lines.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidledger.functions.csv_text import ends_inside_quotes, is_blank, split_fields
-from bidledger.operators.joins import sized_join
+from bidledger.operators.joins import SizedTable, sized_join
 from bidledger.sources.line_tables import bind_fields
 from bidledger.sources.raw_zone import scan_raw_zone, split_id
 
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _BEFORE_SPLIT = -1
+_ENTRY = ("split", "open", "record")
 
 
 def read_multiline(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -33,68 +35,110 @@ def assemble_records(spark: SparkSession, raw_zone: str) -> DataFrame:
     executor is lost, so this fixes the session's ``spark.sql.files.minPartitionNum`` if it is unset.
     """
     spark.conf.set(_FEWEST_SPLITS, spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    lines, text = scan_raw_zone(spark, raw_zone), F.col("line_text")
+    entries, ragged_files = _entries_and_ragged_files(lines)
+    if ragged_files is None:
+        placed = ragged = entries.join(_traced(lines), ["split"], "left")
+    else:
+        is_ragged = F.col("file_uri").isin(ragged_files)
+        placed = entries.join(_traced(lines, join_where=~is_ragged), ["split"], "left")
+        # A scan of fewer files may cut them elsewhere, so it needs entries of its own.
+        traced = _traced(lines.where(is_ragged))
+        ragged = sized_join(traced, _split_entries(traced).select(*_ENTRY), ["split"], "left")
+
+    entered_open = F.coalesce("open", F.raise_error("The files or the size of splits changed during the read"))
+    first = F.when(entered_open, F.col("if_open")).otherwise(F.col("if_closed"))
+    stands_alone = (first == F.col("line")) & ~F.col("opens")
+    in_place = placed.where((stands_alone & ~is_blank(text)) | F.col("joined").isNotNull())
+
+    record = F.when(first == _BEFORE_SPLIT, F.col("record")).otherwise(F.struct("split", first.alias("first")))
+    pieces = F.sort_array(F.collect_list(F.struct("part", "split_start", "line", "line_text")))
+    gathered = ragged.where(~stands_alone).groupBy("file_path", record.alias("record"))
+    gathered = gathered.agg(F.array_join(pieces["line_text"], "\n").alias("record_text")).drop("record")
+    return gathered.union(in_place.select("file_path", F.coalesce(F.col("joined").cast("string"), text)))
+
+
+def _entries_and_ragged_files(lines: DataFrame) -> tuple[SizedTable, list[str] | None]:
+    """From one scan, the entry of each split and the URIs of the ragged files, or parts of files.
+
+    Reading those apart takes two scans of them. If they hold most of the lines, one scan of all files is
+    cheaper, and the list is None.
+    """
+    found, ragged = Observation(), F.col("ragged")
+    observed = _split_entries(_traced(lines)).observe(
+        found,
+        F.collect_set(F.when(ragged, F.col("file_uri"))).alias("files"),
+        (2 * F.sum(F.when(ragged, F.col("lines"))) > F.sum("lines")).alias("hold_most"),
+    )
+    entries = SizedTable(observed.select(*_ENTRY))
+    return entries, None if found.get["hold_most"] else found.get["files"]
+
+
+def _traced(lines: DataFrame, join_where: Column | bool = False) -> DataFrame:
+    """Scanned lines with their ``split``, quote flags and trace. Records are ``joined`` only under ``join_where``."""
     text = F.col("line_text")
-    steps = scan_raw_zone(spark, raw_zone).withColumns(
+    steps = lines.withColumns(
         {
             "split": split_id(),
             "opens": ends_inside_quotes(text, starts_inside=False),
             "stays_open": ends_inside_quotes(text, starts_inside=True),
         }
     )
-    trace = F.arrow_udf(_trace, "line long, if_closed long, if_open long").asNondeterministic()
-    traced = steps.withColumn("trace", trace("split", "split_start", "opens", "stays_open"))
-    traced = traced.select("*", "trace.*").where((F.col("line") > 0) | (F.col("split_start") > 0))
-
-    entered_open = F.coalesce("open", F.raise_error("The files or the size of splits changed during the read"))
-    first_line = F.when(entered_open, F.col("if_open")).otherwise(F.col("if_closed"))
-    placed = sized_join(traced, _split_entries(traced), ["split"], "left").withColumn("first", first_line)
-
-    stands_alone = (F.col("first") == F.col("line")) & ~F.col("opens")
-    record = F.when(F.col("first") == _BEFORE_SPLIT, F.col("record")).otherwise(F.struct("split", "first"))
-    pieces = F.sort_array(F.collect_list(F.struct("part", "split_start", "line", "line_text")))
-    joined = placed.where(~stands_alone).groupBy("file_path", record.alias("record"))
-    joined = joined.agg(F.array_join(pieces["line_text"], "\n").alias("record_text")).drop("record")
-    return joined.union(placed.where(stands_alone & ~is_blank(text)).select("file_path", text))
+    # As bytes, because a file need not be valid UTF-8.
+    piece = F.when(F.lit(join_where), text.cast("binary"))
+    trace = F.arrow_udf(_trace, "line long, if_closed long, if_open long, joined binary").asNondeterministic()
+    traced = steps.withColumn("trace", trace("split", "split_start", "opens", "stays_open", piece))
+    return traced.select("*", "trace.*").where((F.col("line") > 0) | (F.col("split_start") > 0))
 
 
-def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each line's number in its split, and that of its record's first line for both ways of entering the split.
 
-    Only a line's two quote flags come here. A file's header leaves the state as it is.
+    A file's header leaves the state as it is. Texts come only for splits that hold whole records. There, the last
+    line of a record of several also gets them all, ``joined``.
     """
     current = None
-    for batch in batches:
-        lines, if_closed, if_open = [], [], []
-        for split, split_start, opens, stays_open in zip(*(column.to_pylist() for column in batch)):
+    for *steps, texts in batches:
+        lines, if_closed, if_open, joined = [], [], [], [None] * len(texts)
+        for row, (split, split_start, opens, stays_open) in enumerate(zip(*(step.to_pylist() for step in steps))):
             if split != current:
-                current, line, open_since = split, 0, [None, _BEFORE_SPLIT]
+                current, line, open_since, pieces = split, 0, [None, _BEFORE_SPLIT], []
             lines.append(line)
             for case, firsts in enumerate((if_closed, if_open)):
                 continues = open_since[case] is not None
                 firsts.append(open_since[case] if continues else line)
                 if line or split_start:
                     open_since[case] = firsts[-1] if (stays_open if continues else opens) else None
+            goes_on = open_since[0] is not None
+            if (pieces or goes_on) and texts[row].is_valid:
+                pieces.append(texts[row].as_py())
+                if not goes_on:
+                    joined[row], pieces = b"\n".join(pieces), []
             line += 1
         columns = [pa.array(numbers, pa.int64()) for numbers in (lines, if_closed, if_open)]
-        yield pa.StructArray.from_arrays(columns, ["line", "if_closed", "if_open"])
+        columns.append(pa.array(joined, texts.type))
+        yield pa.StructArray.from_arrays(columns, ["line", "if_closed", "if_open", "joined"])
 
 
 def _split_entries(traced: DataFrame) -> DataFrame:
     """Per ``split``, whether a quote is ``open`` at its start, and if so the ``record`` that runs into it.
 
     A split can only leave the state, flip it, or settle it whatever it was. The state is thus that after the
-    last split that settled it, inverted once for each split that flipped it since.
+    last split that settled it, inverted once for each split that flipped it since. Each entry also has the split's
+    number of ``lines``, its ``file_uri``, and whether that file is ``ragged``.
     """
 
     def open_at_end(first: str) -> Column:
         starts_record = F.col(first) == F.col("line")
         return F.max_by(F.when(starts_record, F.col("opens")).otherwise(F.col("stays_open")), "line")
 
-    summaries = traced.groupBy("split", "file_path", "part", "split_start").agg(
+    summaries = traced.groupBy("split", "file_uri", "file_path", "part", "split_start").agg(
         open_at_end("if_closed").alias("opens"),
         open_at_end("if_open").alias("stays_open"),
         F.max("if_closed").alias("last_if_closed"),
         F.max("if_open").alias("last_if_open"),
+        F.max("line").alias("last_line"),
+        F.count("*").alias("lines"),
     )
     in_file = Window.partitionBy("file_path").orderBy("part", "split_start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -106,4 +150,6 @@ def _split_entries(traced: DataFrame) -> DataFrame:
     last_record = F.when(last != _BEFORE_SPLIT, F.struct("split", last.alias("first")))
     record = F.when(is_open, F.last(last_record, ignorenulls=True).over(earlier))
     entries = summaries.withColumn("open", F.coalesce(settled, F.lit(False)) != flipped)
-    return entries.select("split", "open", record.alias("record"))
+    reaches_edge = is_open | opens | (last != F.col("last_line"))
+    ragged = F.bool_or(reaches_edge).over(Window.partitionBy("file_path", "part"))
+    return entries.select("split", "open", record.alias("record"), "lines", "file_uri", ragged.alias("ragged"))

@@ -138,8 +138,19 @@ def final_plan(df):
 
 def shuffles(df):
     """The number of columns and of rows in each shuffle that it takes to compute ``df``."""
+    exchanges = (node for node in _executed_nodes(df) if node.nodeName() == "Exchange")
+    return [(node.output().size(), node.metrics().apply("shuffleRecordsWritten").value()) for node in exchanges]
+
+
+def lines_read(df):
+    """The number of lines that are read from text files to compute ``df``."""
+    scans = (node for node in _executed_nodes(df) if node.nodeName().startswith("Scan text"))
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
+
+
+def _executed_nodes(df):
     df.collect()
-    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    nodes = [df._jdf.queryExecution().executedPlan()]
     for node in nodes:
         name, children = node.nodeName(), node.children()
         nodes.extend(children.apply(index) for index in range(children.size()))
@@ -147,6 +158,4 @@ def shuffles(df):
             nodes.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
-        elif name == "Exchange":
-            found.append((node.output().size(), node.metrics().apply("shuffleRecordsWritten").value()))
-    return found
+    return nodes

@@ -28,6 +28,7 @@ from tests.support import (
     final_plan,
     frame,
     line_records,
+    lines_read,
     read_table,
     write_csv,
     zip_of,
@@ -205,6 +206,47 @@ def test_only_records_of_several_lines_are_shuffled_and_no_text_is_stored(spark,
     assert spark.read.parquet(str(table)).columns == ["split", "open", "record"]
 
 
+def test_only_files_with_a_record_across_a_cut_are_read_again(spark, tmp_path, configure):
+    whole = ['1;"two', "", 'lines"', "", "2;alone"] * 4
+    files = {f"country_data/xa/{number}.csv": whole for number in range(40)}
+    cut = files["country_data/x b/ä+100%.csv"] = [*whole, '3;"long', *["more text"] * 60, 'end"', *whole, '4;"open']
+    raw_zone = str(tmp_path / "raw zone")
+    write_line_files(line_table(spark, {path: ["header", *body] for path, body in files.items()}), raw_zone)
+    # Read by itself, the long file is cut into shorter splits than it is among the others.
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.files.minPartitionNum": "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
+    records = assemble_records(spark, raw_zone).select("file_path", split_fields(F.col("record_text")))
+
+    assert lines_read(records) == sum(1 + len(body) for body in (*files.values(), cut))
+    expected = [(path, fields) for path in files for fields in brute_force.multiline_records(files[path])]
+    assert_same_rows(records, expected)
+
+
+@pytest.mark.parametrize("part_lines, split_bytes", [(4, 10**6), (25, 400)])
+def test_odd_records_are_assembled_alike_among_sound_files(spark, tmp_path, configure, part_lines, split_bytes):
+    files = {f"country_data/xa/{seed}.csv": random_lines(seed, 5 * seed) for seed in range(10)}
+    files |= {"country_data/xb/long.csv": ['1;"a', *["b" * 30] * 60, 'c"', "2"], "country_data/xb/a.csv": ["1;a"] * 400}
+    lines = line_table(spark, {path: ['"header', *body] for path, body in files.items()})
+    write_line_files(lines, str(tmp_path), part_lines)
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"})
+
+    records = assemble_records(spark, str(tmp_path)).select("file_path", split_fields(F.col("record_text")))
+
+    expected = [(path, fields) for path in files for fields in brute_force.multiline_records(files[path])]
+    assert_same_rows(records, expected)
+
+
+def test_a_record_of_several_lines_keeps_bytes_that_are_not_utf8(spark, tmp_path):
+    (tmp_path / "country_data/xa").mkdir(parents=True)
+    # A file in Latin-1 with mixed line ends, made up for the test.
+    (tmp_path / "country_data/xa/a.csv").write_bytes(b'header\n1;"caf\xe9\n\r\nb\xe4r"\n2;alone\r\n')
+
+    records = assemble_records(spark, str(tmp_path)).select(F.hex("record_text"))
+
+    assert {bytes.fromhex(text) for (text,) in records.collect()} == {b'1;"caf\xe9\n\nb\xe4r"', b"2;alone"}
+
+
 def test_multiline_read_agrees_with_python(spark, data_dir):
     shown = ("tender_id", "tender_title", "year", "bidder_name", "final_price")
     expected = [
